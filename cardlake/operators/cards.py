@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import mean_of
+from cardlake.operators.cleaning import CLEAN_COMPAT_CTES_SQL, CLEAN_CTES_SQL
 from cardlake.operators.reports import entry_method_split
 
 CARD_KEY = ["card_id", "client_id"]
@@ -252,3 +253,96 @@ def brand_type_cube(cards: DataFrame) -> DataFrame:
         F.count("*").alias("cards"),
         F.sum("credit_limit").cast(MONEY_SUM).alias("credit_limit"),
     ).select("card_brand", "card_type", "brand_total", "type_total", "cards", "credit_limit")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+CARD_TYPE_CREDIT_METRICS_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT card_type, count(credit_limit) AS total_card_value,
+       CAST(sum(credit_limit) AS DECIMAL(22,2)) AS total_credit_limit,
+       CAST(sum(credit_limit) AS DOUBLE) / nullif(count(credit_limit), 0) AS avg_credit_value
+FROM clean_cards WHERE card_type IS NOT NULL GROUP BY card_type
+ORDER BY total_card_value DESC, card_type"""
+
+_TYPE_SPEND_SELECT = """
+SELECT c.card_type, count(*) AS transaction_count, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_transaction_amount,
+       CAST(sum(t.amount) AS DOUBLE) / count(*) AS avg_transaction_value
+FROM clean_cards c JOIN clean_transactions t ON c.{key} = t.{key}
+WHERE c.card_type IS NOT NULL GROUP BY c.card_type
+ORDER BY total_transaction_amount DESC NULLS LAST, card_type"""
+
+CARD_TYPE_SPEND_METRICS_SQL = f"WITH {CLEAN_CTES_SQL} {_TYPE_SPEND_SELECT.format(key='card_id')}"
+CARD_TYPE_SPEND_METRICS_COMPAT_SQL = f"WITH {CLEAN_COMPAT_CTES_SQL} {_TYPE_SPEND_SELECT.format(key='client_id')}"
+
+MOST_USED_CARD_TYPE_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT c.card_type, count(*) AS transaction_count, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_transaction_amount
+FROM clean_cards c JOIN clean_transactions t ON c.card_id = t.card_id
+WHERE c.card_type IS NOT NULL GROUP BY c.card_type
+ORDER BY transaction_count DESC, card_type"""
+
+CHIP_VS_NON_CHIP_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT c.card_id, c.client_id,
+       count(t.transaction_id) FILTER (WHERE t.use_chip = 'Yes') AS chip_count,
+       CAST(sum(t.amount) FILTER (WHERE t.use_chip = 'Yes') AS DECIMAL(22,2)) AS chip_spend,
+       count(t.transaction_id) FILTER (WHERE t.use_chip = 'No') AS non_chip_count,
+       CAST(sum(t.amount) FILTER (WHERE t.use_chip = 'No') AS DECIMAL(22,2)) AS non_chip_spend,
+       count(t.transaction_id) FILTER (WHERE t.transaction_id IS NOT NULL AND t.use_chip IS NULL) AS unknown_count,
+       CAST(sum(t.amount) FILTER (WHERE t.use_chip IS NULL) AS DECIMAL(22,2)) AS unknown_spend
+FROM clean_cards c LEFT JOIN clean_transactions t ON c.card_id = t.card_id
+GROUP BY c.card_id, c.client_id"""
+
+EXPIRED_CARD_USAGE_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT c.card_id, c.client_id, c.expires, count(*) AS transactions_after_expiry,
+       CAST(sum(t.amount) AS DECIMAL(22,2)) AS spend_after_expiry, max(t.transaction_date) AS last_use_after_expiry
+FROM clean_cards c JOIN clean_transactions t ON c.card_id = t.card_id
+WHERE t.transaction_date > c.expires
+GROUP BY c.card_id, c.client_id, c.expires"""
+
+CARD_BRAND_METRICS_SQL = f"""WITH {CLEAN_CTES_SQL},
+per_card AS (SELECT card_id, count(*) AS n, sum(amount) AS spend FROM clean_transactions GROUP BY card_id)
+SELECT c.card_brand, count(*) AS cards, count(*) FILTER (WHERE c.has_chip) AS chip_cards,
+       count(*) FILTER (WHERE c.card_on_dark_web) AS dark_web_cards, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS transactions,
+       CAST(sum(p.spend) AS DECIMAL(22,2)) AS spend
+FROM clean_cards c LEFT JOIN per_card p ON c.card_id = p.card_id
+GROUP BY c.card_brand"""
+
+DARK_WEB_CARD_EXPOSURE_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT c.card_id, c.client_id, c.is_expired, count(t.transaction_id) AS transactions,
+       CAST(sum(t.amount) AS DECIMAL(22,2)) AS spend,
+       count(t.transaction_id) FILTER (WHERE t.has_error) AS error_transactions,
+       max(t.transaction_date) AS last_transaction_date
+FROM clean_cards c LEFT JOIN clean_transactions t ON c.card_id = t.card_id
+WHERE c.card_on_dark_web
+GROUP BY c.card_id, c.client_id, c.is_expired"""
+
+CARD_EXPIRY_CALENDAR_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT expires, count(*) AS cards,
+       count(*) FILTER (WHERE card_id IN (SELECT card_id FROM clean_transactions WHERE card_id IS NOT NULL))
+           AS used_cards,
+       CAST(sum(credit_limit) AS DECIMAL(22,2)) AS credit_limit
+FROM clean_cards WHERE expires IS NOT NULL GROUP BY expires"""
+
+CARD_ACTIVATION_LAG_SQL = f"""WITH {CLEAN_CTES_SQL},
+first_use AS (SELECT card_id, min(transaction_date) AS first_use_date FROM clean_transactions
+              WHERE transaction_date IS NOT NULL GROUP BY card_id)
+SELECT c.card_id, c.client_id, c.acct_open_date, f.first_use_date,
+       CAST(f.first_use_date - c.acct_open_date AS INTEGER) AS days_to_first_use
+FROM clean_cards c LEFT JOIN first_use f ON c.card_id = f.card_id
+WHERE c.acct_open_date IS NOT NULL"""
+
+STALE_PIN_CARDS_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT c.card_id, c.client_id, c.year_pin_last_changed,
+       CAST(year(current_date) - c.year_pin_last_changed AS INTEGER) AS pin_age_years, c.card_on_dark_web,
+       (SELECT count(*) FROM clean_transactions t WHERE t.card_id = c.card_id
+          AND t.transaction_date BETWEEN current_date - 89 AND current_date) AS transactions_last_90d
+FROM clean_cards c
+WHERE c.is_expired = false AND c.year_pin_last_changed <= year(current_date) - 5"""
+
+SHARED_CARD_IDS_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT card_id, count(DISTINCT client_id) AS client_count, list_sort(list(DISTINCT client_id)) AS client_ids
+FROM clean_cards GROUP BY card_id HAVING count(DISTINCT client_id) >= 2"""
+
+BRAND_TYPE_CUBE_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT card_brand, card_type, grouping(card_brand) = 1 AS brand_total, grouping(card_type) = 1 AS type_total,
+       count(*) AS cards, CAST(sum(credit_limit) AS DECIMAL(22,2)) AS credit_limit
+FROM clean_cards GROUP BY CUBE (card_brand, card_type)"""

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.dates import expiry_flag, month_end, month_name, month_start, parse_event_date
+from cardlake.functions.dates import MONTH_NAMES, expiry_flag, month_end, month_name, month_start, parse_event_date
 from cardlake.functions.money import parse_money
 from cardlake.functions.text import chip_usage, normalize_text, parse_yes_no, postal_code
 from cardlake.operators.dedup import keep_first, smallest_row_order
@@ -239,3 +239,131 @@ __all__ = [
     "valid_transactions",
     "valid_users",
 ]
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+#
+# Independent statements of the processed tables over the raw tables
+# registered as views, used by the tests as an oracle. DuckDB upper-cases
+# 'ß' to 'ẞ' where Spark (like Java and Python) gives 'SS', hence the
+# replace before upper.
+
+
+def _sql_upper_trim(c: str) -> str:
+    return f"upper(replace(trim({c}), 'ß', 'SS'))"
+
+
+def _sql_money(c: str, compat: bool = False) -> str:
+    digits = f"regexp_replace({c}, '[^0-9.]', '', 'g')"
+    if compat:
+        return f"TRY_CAST({digits} AS DECIMAL(12,2))"
+    ok = (
+        f"regexp_full_match({digits}, '[0-9]*\\.?[0-9]*') AND regexp_matches({digits}, '[0-9]') "
+        f"AND length(split_part({digits}, '.', 1)) <= 10"
+    )
+    sign = f"CASE WHEN strpos({c}, '-') > 0 OR strpos({c}, '(') > 0 THEN -1 ELSE 1 END"
+    return f"CASE WHEN {ok} THEN {sign} * TRY_CAST({digits} AS DECIMAL(12,2)) END"
+
+
+def _sql_event_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({c}, '%Y-%m-%d %H:%M:%S') AS DATE) END"
+    )
+
+
+def _sql_card_month(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '(0[1-9]|1[0-2])/[0-9]{{4}}') "
+        f"THEN make_date(CAST(split_part({c}, '/', 2) AS INTEGER), CAST(split_part({c}, '/', 1) AS INTEGER), 1) END"
+    )
+
+
+def _sql_order(columns: Sequence[str]) -> str:
+    return ", ".join(f"{c} ASC NULLS LAST" for c in columns)
+
+
+def _typed_transactions_sql(compat: bool) -> str:
+    if compat:
+        chip = (
+            "CASE WHEN upper(use_chip) IN ('SWIPE TRANSACTION', 'ONLINE TRANSACTION') THEN 'Yes' "
+            "WHEN upper(use_chip) = 'NULL' THEN 'No' END"
+        )
+        zip_code = "coalesce(zip, 'ONLINE')"
+    else:
+        chip = (
+            "CASE WHEN upper(use_chip) = 'CHIP TRANSACTION' THEN 'Yes' "
+            "WHEN upper(use_chip) IN ('SWIPE TRANSACTION', 'ONLINE TRANSACTION') THEN 'No' END"
+        )
+        z = "regexp_replace(zip, '\\.0$', '')"
+        zip_code = f"coalesce(CASE WHEN regexp_full_match({z}, '[0-9]{{1,4}}') THEN lpad({z}, 5, '0') ELSE {z} END, 'ONLINE')"
+    return f"""SELECT id AS transaction_id, client_id, card_id, {_sql_money('amount', compat)} AS amount,
+        {chip} AS use_chip, merchant_id, {_sql_upper_trim('merchant_city')} AS merchant_city,
+        coalesce({_sql_upper_trim('merchant_state')}, 'ONLINE') AS merchant_state, {zip_code} AS zip_code, mcc,
+        {_sql_event_date('date')} AS transaction_date, errors IS NOT NULL AS has_error, received_at,
+        errors AS raw_errors, date AS raw_date
+    FROM card_txns"""
+
+
+def _clean_transactions_sql(compat: bool) -> str:
+    rest = [c for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "received_at")] + ["raw_errors", "raw_date"]
+    return f"""SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, {_sql_order(rest)}) AS rn
+    FROM ({_typed_transactions_sql(compat)})
+    WHERE transaction_id IS NOT NULL AND client_id IS NOT NULL AND amount > 0
+) WHERE rn = 1"""
+
+
+def _clean_users_sql(compat: bool) -> str:
+    names = " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(MONTH_NAMES, start=1))
+    rest = [c for c in USER_COLUMNS if c != "client_id"]
+    return f"""SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY {_sql_order(rest)}) AS rn
+    FROM (SELECT id AS client_id, current_age, retirement_age, birth_year, birth_month, gender, address,
+            latitude, longitude, {_sql_money('per_capita_income', compat)} AS per_capita_income,
+            {_sql_money('yearly_income', compat)} AS yearly_income, {_sql_money('total_debt', compat)} AS total_debt,
+            credit_score, num_credit_cards, CASE birth_month {names} END AS birth_month_name
+          FROM card_holders)
+    WHERE client_id IS NOT NULL AND credit_score BETWEEN 300 AND 850 AND current_age > 0 AND current_age <= 100
+) WHERE rn = 1"""
+
+
+def _clean_cards_sql(compat: bool) -> str:
+    rest = [c for c in CARD_COLUMNS if c not in ("card_id", "client_id")]
+    expires = f"last_day({_sql_card_month('expires')})"
+    return f"""SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY card_id, client_id ORDER BY {_sql_order(rest)}) AS rn
+    FROM (SELECT id AS card_id, client_id, {_sql_upper_trim('card_brand')} AS card_brand,
+            {_sql_upper_trim('card_type')} AS card_type, {expires} AS expires,
+            CASE upper(has_chip) WHEN 'YES' THEN true WHEN 'NO' THEN false END AS has_chip, num_cards_issued,
+            {_sql_money('credit_limit', compat)} AS credit_limit, {_sql_card_month('acct_open_date')} AS acct_open_date,
+            year_pin_last_changed,
+            CASE upper(card_on_dark_web) WHEN 'YES' THEN true WHEN 'NO' THEN false END AS card_on_dark_web,
+            coalesce({expires} < current_date, false) AS is_expired
+          FROM payment_cards)
+    WHERE card_id IS NOT NULL AND client_id IS NOT NULL
+) WHERE rn = 1"""
+
+
+# Processed tables as common table expressions, for composing other statements.
+# The transaction expression also carries the survivor's raw error text and
+# purchase time (raw_errors, raw_date).
+CLEAN_CTES_SQL = (
+    f"clean_transactions AS ({_clean_transactions_sql(compat=False)}), "
+    f"clean_users AS ({_clean_users_sql(compat=False)}), "
+    f"clean_cards AS ({_clean_cards_sql(compat=False)})"
+)
+CLEAN_COMPAT_CTES_SQL = (
+    f"clean_transactions AS ({_clean_transactions_sql(compat=True)}), "
+    f"clean_users AS ({_clean_users_sql(compat=True)}), "
+    f"clean_cards AS ({_clean_cards_sql(compat=True)})"
+)
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {CLEAN_CTES_SQL} SELECT {', '.join(TRANSACTION_COLUMNS)} FROM clean_transactions"
+CLEAN_TRANSACTIONS_COMPAT_SQL = (
+    f"WITH {CLEAN_COMPAT_CTES_SQL} SELECT {', '.join(TRANSACTION_COLUMNS)} FROM clean_transactions"
+)
+CLEAN_USERS_SQL = f"WITH {CLEAN_CTES_SQL} SELECT {', '.join(USER_COLUMNS)} FROM clean_users"
+CLEAN_USERS_COMPAT_SQL = f"WITH {CLEAN_COMPAT_CTES_SQL} SELECT {', '.join(USER_COLUMNS)} FROM clean_users"
+CLEAN_CARDS_SQL = f"WITH {CLEAN_CTES_SQL} SELECT {', '.join(CARD_COLUMNS)} FROM clean_cards"
+CLEAN_CARDS_COMPAT_SQL = f"WITH {CLEAN_COMPAT_CTES_SQL} SELECT {', '.join(CARD_COLUMNS)} FROM clean_cards"

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import mean_of, safe_ratio
 from cardlake.functions.text import normalize_text
+from cardlake.operators.cleaning import CLEAN_CTES_SQL
+from cardlake.operators.marts import CUSTOMER_METRICS_SELECT_SQL
 
 # Debt-to-income bands: (label, lower bound inclusive); a ratio below the
 # first bound, negative ones included, falls in the first band.
@@ -224,3 +226,73 @@ def customer_lifetime_value(customers: DataFrame) -> DataFrame:
         days.cast("int").alias("active_days"),
         safe_ratio(value, months).alias("value_per_active_month"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_WITH_CUSTOMERS = f"WITH {CLEAN_CTES_SQL}, customers AS ({CUSTOMER_METRICS_SELECT_SQL})"
+
+SPENDING_BY_AGE_SQL = f"""{_WITH_CUSTOMERS}
+SELECT current_age, count(*) AS customers, CAST(sum(total_transactions) AS BIGINT) AS transactions,
+       sum(total_spent) AS total_spent, CAST(sum(total_spent) AS DOUBLE) / count(*) AS spend_per_customer,
+       CAST(sum(total_spent) AS DOUBLE) / nullif(sum(total_transactions), 0) AS spend_per_transaction
+FROM customers GROUP BY current_age"""
+
+AGE_BAND_SPENDING_SQL = f"""{_WITH_CUSTOMERS}
+SELECT CAST(floor(current_age / 10) * 10 AS INTEGER) AS age_band, count(*) AS customers,
+       sum(total_spent) AS total_spent, CAST(sum(total_spent) AS DOUBLE) / count(*) AS spend_per_customer,
+       avg(credit_score) AS avg_credit_score
+FROM customers GROUP BY 1"""
+
+GENDER_SPEND_SUMMARY_SQL = f"""{_WITH_CUSTOMERS}
+SELECT upper(trim(gender)) AS gender, count(*) AS customers, CAST(sum(total_transactions) AS BIGINT) AS transactions,
+       sum(total_spent) AS total_spent,
+       CAST(sum(total_spent) AS DOUBLE) / nullif(sum(total_transactions), 0) AS avg_transaction_value,
+       avg(credit_score) AS avg_credit_score
+FROM customers GROUP BY 1"""
+
+CREDIT_INCOME_RATIOS_SQL = f"""{_WITH_CUSTOMERS}
+SELECT client_id, yearly_income, total_debt, total_credit_limit, total_spent,
+       CAST(total_debt AS DOUBLE) / nullif(CAST(yearly_income AS DOUBLE), 0) AS debt_to_income,
+       CAST(total_credit_limit AS DOUBLE) / nullif(CAST(yearly_income AS DOUBLE), 0) AS credit_to_income,
+       CAST(total_spent AS DOUBLE) / nullif(CAST(yearly_income AS DOUBLE), 0) AS spend_to_income
+FROM customers"""
+
+DEBT_TO_INCOME_BANDS_SQL = f"""{_WITH_CUSTOMERS},
+ratios AS (SELECT *, CAST(total_debt AS DOUBLE) / nullif(CAST(yearly_income AS DOUBLE), 0) AS r FROM customers)
+SELECT CASE WHEN r IS NULL THEN 'unknown' WHEN r >= 2 THEN '>=2' WHEN r >= 1 THEN '1-2'
+            WHEN r >= 0.5 THEN '0.5-1' ELSE '<0.5' END AS band,
+       count(*) AS customers, avg(credit_score) AS avg_credit_score, sum(total_credit_limit) AS total_credit_limit
+FROM ratios GROUP BY 1"""
+
+INCOME_BAND_CREDIT_SCORES_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT CAST(floor(yearly_income / 25000) * 25000 AS BIGINT) AS income_band, count(*) AS customers,
+       avg(credit_score) AS avg_credit_score, avg(CAST(total_debt AS DOUBLE)) AS avg_total_debt
+FROM clean_users GROUP BY 1"""
+
+CREDIT_SCORE_BY_AGE_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT current_age, CAST(sum(credit_score) AS BIGINT) AS total_credit_score, avg(credit_score) AS avg_credit_score
+FROM clean_users GROUP BY current_age ORDER BY total_credit_score, current_age"""
+
+CUSTOMER_MONTHLY_SPEND_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT client_id, CAST(date_trunc('month', transaction_date) AS DATE) AS txn_month, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS spend
+FROM clean_transactions WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+
+CREDIT_UTILIZATION_SQL = f"""WITH {CLEAN_CTES_SQL},
+monthly AS (SELECT client_id, CAST(date_trunc('month', transaction_date) AS DATE) AS txn_month,
+                   sum(amount) AS spend
+            FROM clean_transactions WHERE transaction_date IS NOT NULL GROUP BY 1, 2),
+credit AS (SELECT client_id, sum(credit_limit) AS lim FROM clean_cards WHERE card_type = 'CREDIT' GROUP BY 1)
+SELECT m.client_id, m.txn_month, CAST(m.spend AS DECIMAL(22,2)) AS month_spend,
+       CAST(c.lim AS DECIMAL(22,2)) AS credit_limit,
+       CAST(m.spend AS DOUBLE) / nullif(CAST(c.lim AS DOUBLE), 0) AS utilization
+FROM monthly m LEFT JOIN credit c ON m.client_id = c.client_id
+WHERE m.client_id IN (SELECT client_id FROM clean_users)"""
+
+CUSTOMERS_WITHOUT_ACTIVITY_SQL = f"""WITH {CLEAN_CTES_SQL},
+flags AS (SELECT client_id,
+                 client_id IN (SELECT client_id FROM clean_cards) AS has_cards,
+                 client_id IN (SELECT client_id FROM clean_transactions) AS has_transactions
+          FROM clean_users)
+SELECT * FROM flags WHERE NOT has_cards OR NOT has_transactions"""

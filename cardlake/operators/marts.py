@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import mean_of, safe_ratio
+from cardlake.operators.cleaning import CLEAN_COMPAT_CTES_SQL, CLEAN_CTES_SQL
 
 CUSTOMER_COLUMNS = [
     "client_id",
@@ -182,3 +183,75 @@ def merchant_geography_metrics(transactions: DataFrame) -> DataFrame:
         )
         .withColumn("error_rate", safe_ratio("error_count", "transaction_count"))
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+#
+# Stated independently of the DataFrame code: the compat customer statement
+# multiplies through the plain two-table join, as the original pipeline did,
+# so it also checks the multiplication shortcut above.
+
+CUSTOMER_METRICS_SELECT_SQL = """
+SELECT u.client_id,
+       coalesce(t.n, 0) AS total_transactions,
+       CAST(t.spent AS DECIMAL(22,2)) AS total_spent,
+       CAST(t.spent AS DOUBLE) / t.n AS avg_transaction_value,
+       u.current_age, u.gender, u.credit_score,
+       CAST(c.lim AS DECIMAL(22,2)) AS total_credit_limit,
+       coalesce(c.cards, 0) AS num_cards,
+       c.dark AS card_on_dark_web,
+       u.yearly_income, u.per_capita_income, u.total_debt,
+       t.first_date AS first_transaction_date, t.last_date AS last_transaction_date
+FROM clean_users u
+LEFT JOIN (SELECT client_id, count(DISTINCT transaction_id) AS n, sum(amount) AS spent,
+                  min(transaction_date) AS first_date, max(transaction_date) AS last_date
+           FROM clean_transactions GROUP BY client_id) t ON u.client_id = t.client_id
+LEFT JOIN (SELECT client_id, sum(credit_limit) AS lim, count(DISTINCT card_id) AS cards,
+                  bool_or(card_on_dark_web) AS dark
+           FROM clean_cards GROUP BY client_id) c ON u.client_id = c.client_id
+"""
+
+CUSTOMER_FINANCIAL_METRICS_SQL = f"WITH {CLEAN_CTES_SQL} {CUSTOMER_METRICS_SELECT_SQL}"
+
+CUSTOMER_FINANCIAL_METRICS_COMPAT_SQL = f"""WITH {CLEAN_COMPAT_CTES_SQL},
+inflated AS (
+    SELECT u.client_id, sum(t.amount) AS spent, sum(c.credit_limit) AS lim
+    FROM clean_users u
+    LEFT JOIN clean_transactions t ON u.client_id = t.client_id
+    LEFT JOIN clean_cards c ON u.client_id = c.client_id
+    GROUP BY u.client_id
+),
+base AS ({CUSTOMER_METRICS_SELECT_SQL})
+SELECT b.client_id, b.total_transactions, CAST(i.spent AS DECIMAL(22,2)) AS total_spent, b.avg_transaction_value,
+       b.current_age, b.gender, b.credit_score, CAST(i.lim AS DECIMAL(22,2)) AS total_credit_limit, b.num_cards,
+       b.card_on_dark_web, b.yearly_income, b.per_capita_income, b.total_debt,
+       b.first_transaction_date, b.last_transaction_date
+FROM base b JOIN inflated i ON b.client_id = i.client_id
+"""
+
+_CARD_SELECT = """
+SELECT c.card_id, c.client_id, c.card_brand, c.card_type, c.is_expired,
+       count(t.transaction_id) AS transaction_count,
+       CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spend,
+       count(*) FILTER (WHERE t.use_chip = 'Yes') AS chip_transactions,
+       count(t.transaction_id) AS total_transactions,
+       count(*) FILTER (WHERE t.has_error) AS error_transactions,
+       coalesce(CAST(count(*) FILTER (WHERE t.has_error) AS DOUBLE) / nullif(count(t.transaction_id), 0), 0.0)
+           AS error_rate
+FROM clean_cards c LEFT JOIN clean_transactions t ON c.card_id = t.card_id
+GROUP BY c.card_id, c.client_id, c.card_brand, c.card_type, c.is_expired
+"""
+
+CARD_USAGE_RISK_METRICS_SQL = f"WITH {CLEAN_CTES_SQL} {_CARD_SELECT}"
+CARD_USAGE_RISK_METRICS_COMPAT_SQL = f"WITH {CLEAN_COMPAT_CTES_SQL} {_CARD_SELECT}"
+
+_MERCHANT_SELECT = """
+SELECT merchant_city, merchant_state, mcc, count(*) AS transaction_count,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_spend,
+       count(*) FILTER (WHERE has_error) AS error_count,
+       CAST(count(*) FILTER (WHERE has_error) AS DOUBLE) / count(*) AS error_rate
+FROM clean_transactions GROUP BY merchant_city, merchant_state, mcc
+"""
+
+MERCHANT_GEOGRAPHY_METRICS_SQL = f"WITH {CLEAN_CTES_SQL} {_MERCHANT_SELECT}"
+MERCHANT_GEOGRAPHY_METRICS_COMPAT_SQL = f"WITH {CLEAN_COMPAT_CTES_SQL} {_MERCHANT_SELECT}"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import mean_of, safe_ratio
+from cardlake.operators.cleaning import CLEAN_COMPAT_CTES_SQL, CLEAN_CTES_SQL
 
 ONLINE = "ONLINE"
 
@@ -209,3 +210,80 @@ def error_type_breakdown(transactions_with_errors: DataFrame) -> DataFrame:
     )
     total = transactions_with_errors.select(F.count("*")).scalar()
     return per_type.withColumn("share", safe_ratio("transactions", total))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_CITY_SELECT = """
+SELECT merchant_city, count(*) AS total_transactions, CAST(sum(amount) AS DECIMAL(22,2)) AS total_spent,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS avg_transaction_value
+FROM clean_transactions WHERE merchant_city IS NOT NULL GROUP BY merchant_city
+"""
+CITY_TRANSACTION_METRICS_SQL = f"WITH {CLEAN_CTES_SQL} {_CITY_SELECT} ORDER BY total_transactions DESC, merchant_city"
+CITY_TRANSACTION_METRICS_COMPAT_SQL = (
+    f"WITH {CLEAN_COMPAT_CTES_SQL} {_CITY_SELECT} ORDER BY total_transactions DESC, merchant_city"
+)
+TOP_CITIES_BY_VOLUME_SQL = f"{CITY_TRANSACTION_METRICS_SQL} LIMIT 10"
+
+CITY_ERROR_RANKING_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT merchant_city, count(*) FILTER (WHERE has_error) AS error_transactions, count(*) AS total_transactions,
+       CAST(count(*) FILTER (WHERE has_error) AS DOUBLE) / count(*) AS error_rate
+FROM clean_transactions WHERE merchant_city IS NOT NULL GROUP BY merchant_city
+ORDER BY error_transactions DESC, merchant_city"""
+
+STATE_SPEND_SUMMARY_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT merchant_state, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22,2)) AS total_spend,
+       count(DISTINCT merchant_city) AS cities, count(DISTINCT client_id) AS clients,
+       CAST(sum(amount) AS DOUBLE) / (SELECT CAST(sum(amount) AS DOUBLE) FROM clean_transactions) AS spend_share
+FROM clean_transactions GROUP BY merchant_state"""
+
+MERCHANT_CATEGORY_SPEND_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT t.mcc, m.description, m.category_group, count(*) AS transactions,
+       CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spend, count(DISTINCT t.merchant_id) AS merchants,
+       CAST(count(*) FILTER (WHERE t.has_error) AS DOUBLE) / count(*) AS error_rate
+FROM clean_transactions t LEFT JOIN mcc_codes m ON t.mcc = m.mcc
+GROUP BY t.mcc, m.description, m.category_group"""
+
+SPEND_ROLLUP_STATE_CITY_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT 0 AS level, merchant_state, merchant_city, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS spend
+FROM clean_transactions GROUP BY merchant_state, merchant_city
+UNION ALL
+SELECT 1, merchant_state, NULL, count(*), CAST(sum(amount) AS DECIMAL(22,2))
+FROM clean_transactions GROUP BY merchant_state
+UNION ALL
+SELECT 2, NULL, NULL, count(*), CAST(sum(amount) AS DECIMAL(22,2)) FROM clean_transactions"""
+
+MCC_CHIP_PIVOT_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT mcc,
+       count(*) FILTER (WHERE use_chip = 'Yes') AS chip_count,
+       CAST(sum(amount) FILTER (WHERE use_chip = 'Yes') AS DECIMAL(22,2)) AS chip_spend,
+       count(*) FILTER (WHERE use_chip = 'No') AS other_count,
+       CAST(sum(amount) FILTER (WHERE use_chip = 'No') AS DECIMAL(22,2)) AS other_spend,
+       count(*) FILTER (WHERE use_chip IS NULL) AS unknown_count,
+       CAST(sum(amount) FILTER (WHERE use_chip IS NULL) AS DECIMAL(22,2)) AS unknown_spend
+FROM clean_transactions GROUP BY mcc"""
+
+MONTHLY_TRANSACTION_VOLUME_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS txn_month, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_spend, CAST(sum(amount) AS DOUBLE) / count(*) AS avg_amount,
+       count(*) FILTER (WHERE has_error) AS error_transactions, count(DISTINCT client_id) AS active_clients
+FROM clean_transactions WHERE transaction_date IS NOT NULL GROUP BY 1"""
+
+ONLINE_SHARE_BY_MONTH_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS txn_month, count(*) AS transactions,
+       count(*) FILTER (WHERE merchant_city = 'ONLINE') AS online_transactions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS spend,
+       CAST(coalesce(sum(amount) FILTER (WHERE merchant_city = 'ONLINE'), 0) AS DECIMAL(22,2)) AS online_spend,
+       CAST(count(*) FILTER (WHERE merchant_city = 'ONLINE') AS DOUBLE) / count(*) AS online_share
+FROM clean_transactions WHERE transaction_date IS NOT NULL GROUP BY 1"""
+
+ERROR_TYPE_BREAKDOWN_SQL = f"""WITH {CLEAN_CTES_SQL},
+pieces AS (
+    SELECT DISTINCT transaction_id, amount, trim(piece) AS error_type
+    FROM clean_transactions, unnest(string_split(raw_errors, ',')) AS u(piece)
+    WHERE raw_errors IS NOT NULL AND trim(piece) <> ''
+)
+SELECT error_type, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22,2)) AS spend,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM clean_transactions) AS share
+FROM pieces GROUP BY error_type"""
