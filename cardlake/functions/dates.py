@@ -40,7 +40,7 @@ def event_time_utc(c: Column | str, spark: SparkSession | None = None) -> Column
     ts = _wall_clock(c)
     spark = spark or SparkSession.getActiveSession()
     if spark is not None and not session_is_utc(spark):
-        ts = F.to_utc_timestamp(ts, spark.conf.get("spark.sql.session.timeZone"))
+        ts = F.from_utc_timestamp(ts, spark.conf.get("spark.sql.session.timeZone"))
     return ts
 
 
@@ -74,3 +74,12 @@ def month_name(c: Column | str) -> Column:
     """Birth month 1-12 -> ``JAN``..``DEC``; any other value gives NULL."""
     pairs = [x for i, name in enumerate(MONTH_NAMES, start=1) for x in (F.lit(i), F.lit(name))]
     return F.try_element_at(F.create_map(*pairs), _col(c))
+
+
+def utc_date(c: Column | str, spark: SparkSession | None = None) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = _col(c)
+    spark = spark or SparkSession.getActiveSession()
+    if spark is not None and not session_is_utc(spark):
+        ts = F.to_utc_timestamp(ts, spark.conf.get("spark.sql.session.timeZone"))
+    return F.to_date(ts)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import cards as card_reports
-from cardlake.operators import cleaning, marts, reports
+from cardlake.operators import approx, behavior, cleaning, graph, marts, quality, reports
 from cardlake.operators import customers as customer_reports
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet
@@ -273,3 +273,122 @@ def credit_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
 def customers_without_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return customer_reports.customers_without_activity(inp.users(), inp.cards(), inp.transactions())
+
+
+# --------------------------------------------------------------------------- quality
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts per raw table, written as Parquet next to a processed layer and read back."""
+    raw = RawTables(spark, source_dir)
+    report = quality.data_quality_report(raw.transactions, raw.users, raw.cards)
+    return _publish(spark, report, "quality-data-quality-report")
+
+
+def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined raw records, written as Parquet and read back."""
+    raw = RawTables(spark, source_dir)
+    return _publish(spark, quality.rejected_rows(raw.transactions, raw.users, raw.cards), "quality-rejected-rows")
+
+
+def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.profile_raw_tables(raw.transactions, raw.users, raw.cards)
+
+
+def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.row_count_reconciliation(raw.transactions, raw.users, raw.cards)
+
+
+def curated_spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    inp = Inputs(spark, source_dir)
+    txns, users, cards = inp.transactions(), inp.users(), inp.cards()
+    return quality.curated_spend_reconciliation(
+        txns,
+        marts.merchant_geography_metrics(txns),
+        marts.customer_financial_metrics(users, txns, cards),
+        users,
+        cards,
+    )
+
+
+def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    inp = Inputs(spark, source_dir)
+    return quality.orphan_transactions(inp.transactions(), inp.users(), inp.cards())
+
+
+def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.conflicting_duplicates(RawTables(spark, source_dir).transactions)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrivals(RawTables(spark, source_dir).transactions)
+
+
+def enforce_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw transactions bound to their declared schema by name; bad values become NULL."""
+    return RawTables(spark, source_dir).transactions
+
+
+# --------------------------------------------------------------------------- behaviour
+
+
+def card_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.card_running_spend(Inputs(spark, source_dir).transactions())
+
+
+def transaction_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.transaction_gaps(Inputs(spark, source_dir).transactions())
+
+
+def rolling_30day_client_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.rolling_30day_client_spend(Inputs(spark, source_dir).transactions())
+
+
+def card_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.card_velocity_alerts(Inputs(spark, source_dir).transactions(keep_raw=("date",)))
+
+
+def card_usage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.card_usage_sessions(Inputs(spark, source_dir).transactions(keep_raw=("date",)))
+
+
+def client_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.client_amount_outliers(Inputs(spark, source_dir).transactions())
+
+
+def first_month_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.first_month_cohorts(Inputs(spark, source_dir).transactions())
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.customer_rfm_segments(Inputs(spark, source_dir).transactions())
+
+
+def card_spend_rank_within_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.card_spend_rank_within_client(Inputs(spark, source_dir).transactions())
+
+
+# --------------------------------------------------------------------------- sketches, samples, graph
+
+
+def approx_distinct_clients_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_clients_per_merchant(Inputs(spark, source_dir).transactions())
+
+
+def approx_amount_quantiles_by_mcc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_mcc(Inputs(spark, source_dir).transactions())
+
+
+def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_merchants(Inputs(spark, source_dir).transactions())
+
+
+def stratified_state_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stratified_state_sample(Inputs(spark, source_dir).transactions())
+
+
+def linked_client_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    inp = Inputs(spark, source_dir)
+    return graph.linked_client_groups(inp.cards(), inp.transactions())
