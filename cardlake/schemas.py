@@ -129,3 +129,21 @@ CARD_COLUMNS = [
     "card_on_dark_web",
     "is_expired",
 ]
+
+PROCESSED_TRANSACTIONS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("client_id", T.LongType()),
+        T.StructField("card_id", T.LongType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+        T.StructField("use_chip", T.StringType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("merchant_city", T.StringType()),
+        T.StructField("merchant_state", T.StringType()),
+        T.StructField("zip_code", T.StringType()),
+        T.StructField("mcc", T.IntegerType()),
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("has_error", T.BooleanType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
