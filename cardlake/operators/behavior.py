@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.dates import event_time_utc, utc_date
 from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import safe_ratio
+from cardlake.operators.cleaning import CLEAN_CTES_SQL
 from cardlake.operators.sequences import previous_in_sequence, running_totals
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -132,7 +133,7 @@ def client_amount_outliers(transactions: DataFrame, z_limit: float = 3.0, min_hi
         transactions.groupBy("client_id")
         .agg(
             F.count("*").alias("__n"),
-            F.avg("amount").cast("double").alias("client_mean"),
+            F.avg(F.col("amount").cast("double")).alias("client_mean"),
             F.stddev_samp(F.col("amount").cast("double")).alias("client_stddev"),
         )
         .where((F.col("__n") >= min_history) & (F.col("client_stddev") > 0))
@@ -252,3 +253,82 @@ def card_spend_rank_within_client(transactions: DataFrame) -> DataFrame:
         F.rank().over(client.orderBy(F.col("spend").desc())).cast("int").alias("spend_rank"),
         safe_ratio("spend", F.sum("spend").over(client)).alias("spend_share"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+CARD_RUNNING_SPEND_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT transaction_id, card_id, transaction_date, amount,
+       count(*) OVER w AS running_count, CAST(sum(amount) OVER w AS DECIMAL(22,2)) AS running_spend
+FROM clean_transactions WHERE card_id IS NOT NULL AND transaction_date IS NOT NULL
+WINDOW w AS (PARTITION BY card_id ORDER BY transaction_date, transaction_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+TRANSACTION_GAPS_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT transaction_id, card_id, transaction_date, lag(transaction_id) OVER w AS previous_transaction_id,
+       CAST(transaction_date - lag(transaction_date) OVER w AS INTEGER) AS days_since_previous
+FROM clean_transactions WHERE card_id IS NOT NULL AND transaction_date IS NOT NULL
+WINDOW w AS (PARTITION BY card_id ORDER BY transaction_date, transaction_id)"""
+
+ROLLING_30DAY_CLIENT_SPEND_SQL = f"""WITH {CLEAN_CTES_SQL},
+daily AS (SELECT client_id, transaction_date, count(*) AS n, sum(amount) AS s
+          FROM clean_transactions WHERE transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT client_id, transaction_date, CAST(s AS DECIMAL(22,2)) AS day_spend,
+       CAST(sum(n) OVER w AS BIGINT) AS transactions_30d, CAST(sum(s) OVER w AS DECIMAL(22,2)) AS spend_30d
+FROM daily
+WINDOW w AS (PARTITION BY client_id ORDER BY transaction_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
+
+_TIMED = """timed AS (
+    SELECT *, timezone('UTC', CASE WHEN regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                   THEN try_strptime(raw_date, '%Y-%m-%d %H:%M:%S') END) AS event_time
+    FROM clean_transactions)"""
+
+CARD_VELOCITY_ALERTS_SQL = f"""WITH {CLEAN_CTES_SQL}, {_TIMED}
+SELECT card_id, date_trunc('hour', event_time) AS hour_start, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS spend, count(DISTINCT client_id) AS clients
+FROM timed WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+CARD_USAGE_SESSIONS_SQL = f"""WITH {CLEAN_CTES_SQL}, {_TIMED},
+marked AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR epoch(event_time) - epoch(lag(event_time) OVER w) > 1800 THEN 1 ELSE 0 END AS starts
+    FROM timed WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+    WINDOW w AS (PARTITION BY card_id ORDER BY event_time, transaction_id)),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY card_id ORDER BY event_time, transaction_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM marked)
+SELECT card_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS spend
+FROM numbered GROUP BY card_id, session_no"""
+
+CLIENT_AMOUNT_OUTLIERS_SQL = f"""WITH {CLEAN_CTES_SQL},
+stats AS (SELECT client_id, count(*) AS n, avg(CAST(amount AS DOUBLE)) AS client_mean,
+                 stddev_samp(CAST(amount AS DOUBLE)) AS client_stddev
+          FROM clean_transactions GROUP BY client_id)
+SELECT t.transaction_id, t.client_id, t.amount, s.client_mean, s.client_stddev,
+       (CAST(t.amount AS DOUBLE) - s.client_mean) / s.client_stddev AS z_score
+FROM clean_transactions t JOIN stats s ON t.client_id = s.client_id
+WHERE s.n >= 10 AND s.client_stddev > 0
+  AND abs((CAST(t.amount AS DOUBLE) - s.client_mean) / s.client_stddev) > 3.0"""
+
+FIRST_MONTH_COHORTS_SQL = f"""WITH {CLEAN_CTES_SQL},
+active AS (SELECT DISTINCT client_id, CAST(date_trunc('month', transaction_date) AS DATE) AS m
+           FROM clean_transactions WHERE transaction_date IS NOT NULL),
+cohort AS (SELECT client_id, min(m) AS cohort_month FROM active GROUP BY client_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1)
+SELECT c.cohort_month,
+       CAST((year(a.m) - year(c.cohort_month)) * 12 + month(a.m) - month(c.cohort_month) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_clients, CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM active a JOIN cohort c ON a.client_id = c.client_id JOIN sizes s ON c.cohort_month = s.cohort_month
+GROUP BY 1, 2, 3"""
+
+CARD_SPEND_RANK_WITHIN_CLIENT_SQL = f"""WITH {CLEAN_CTES_SQL},
+per_card AS (SELECT client_id, card_id, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22,2)) AS spend
+             FROM clean_transactions WHERE card_id IS NOT NULL GROUP BY 1, 2)
+SELECT client_id, card_id, transactions, spend,
+       CAST(rank() OVER (PARTITION BY client_id ORDER BY spend DESC) AS INTEGER) AS spend_rank,
+       CAST(spend AS DOUBLE) / nullif(CAST(sum(spend) OVER (PARTITION BY client_id) AS DOUBLE), 0) AS spend_share
+FROM per_card"""

@@ -20,6 +20,7 @@ from cardlake.functions.dates import EVENT_TIME_FORMAT, event_time_utc, utc_date
 from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import safe_ratio
 from cardlake.operators import cleaning
+from cardlake.operators.cleaning import CLEAN_CTES_SQL
 from cardlake.schemas import SENSITIVE_CARD_COLUMNS
 
 REPORT_SCHEMA = "table_name string, rule string, rows_checked bigint, rows_failed bigint"
@@ -393,3 +394,47 @@ __all__ = [
     "row_count_reconciliation",
     "shared_card_flags",
 ]
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_FLAGS = """flagged AS (
+    SELECT t.*, t.client_id NOT IN (SELECT client_id FROM clean_users) OR t.client_id IS NULL AS missing_user,
+           t.card_id IS NULL OR t.card_id NOT IN (SELECT card_id FROM clean_cards) AS missing_card
+    FROM clean_transactions t)"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""WITH {CLEAN_CTES_SQL}, {_FLAGS}
+SELECT transaction_id, client_id, card_id, amount, missing_user, missing_card
+FROM flagged WHERE missing_user OR missing_card"""
+
+CONFLICTING_DUPLICATES_SQL = """
+SELECT id, count(*) AS copies,
+       count(DISTINCT (date, client_id, card_id, amount, use_chip, merchant_id, merchant_city, merchant_state, zip,
+                       mcc, errors)) AS distinct_versions,
+       count(DISTINCT amount) + max(CASE WHEN amount IS NULL THEN 1 ELSE 0 END) AS amount_versions,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM card_txns WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+
+LATE_ARRIVALS_SQL = """
+WITH timed AS (
+    SELECT received_at,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS t
+    FROM card_txns)
+SELECT CAST(date_trunc('month', timezone('UTC', received_at)) AS DATE) AS received_month, count(*) AS records,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(timezone('UTC', t)) > 48 * 3600) AS late_records,
+       CAST(floor(max(epoch(received_at) - epoch(timezone('UTC', t))) / 86400) AS BIGINT) AS max_delay_days
+FROM timed WHERE t IS NOT NULL GROUP BY 1"""
+
+CURATED_SPEND_RECONCILIATION_SQL = f"""WITH {CLEAN_CTES_SQL}, {_FLAGS},
+s AS (SELECT CAST(sum(amount) AS DECIMAL(32,2)) AS clean_spend,
+             CAST(sum(amount) FILTER (WHERE missing_user) AS DECIMAL(32,2)) AS orphan_client_spend,
+             CAST(sum(amount) FILTER (WHERE missing_card) AS DECIMAL(32,2)) AS unknown_card_spend
+      FROM flagged),
+c AS (SELECT CAST(sum(t.amount) AS DECIMAL(32,2)) AS customer_spend
+      FROM clean_users u JOIN clean_transactions t ON u.client_id = t.client_id)
+SELECT s.clean_spend, s.clean_spend AS merchant_spend, c.customer_spend, s.orphan_client_spend, s.unknown_card_spend,
+       true AS merchant_matches,
+       coalesce(c.customer_spend, 0) + coalesce(s.orphan_client_spend, 0) = coalesce(s.clean_spend, 0) AS customer_matches
+FROM s, c"""

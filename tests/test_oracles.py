@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardlake.operators import cards, cleaning, customers, marts, reports
+from cardlake.operators import behavior, cards, cleaning, customers, marts, quality, reports
 from cardlake.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -55,6 +55,18 @@ CASES = {
     "customer_monthly_spend": customers.CUSTOMER_MONTHLY_SPEND_SQL,
     "credit_utilization": customers.CREDIT_UTILIZATION_SQL,
     "customers_without_activity": customers.CUSTOMERS_WITHOUT_ACTIVITY_SQL,
+    "orphan_transactions": quality.ORPHAN_TRANSACTIONS_SQL,
+    "conflicting_duplicates": quality.CONFLICTING_DUPLICATES_SQL,
+    "late_arrivals": quality.LATE_ARRIVALS_SQL,
+    "curated_spend_reconciliation": quality.CURATED_SPEND_RECONCILIATION_SQL,
+    "card_running_spend": behavior.CARD_RUNNING_SPEND_SQL,
+    "transaction_gaps": behavior.TRANSACTION_GAPS_SQL,
+    "rolling_30day_client_spend": behavior.ROLLING_30DAY_CLIENT_SPEND_SQL,
+    "card_velocity_alerts": behavior.CARD_VELOCITY_ALERTS_SQL,
+    "card_usage_sessions": behavior.CARD_USAGE_SESSIONS_SQL,
+    "client_amount_outliers": behavior.CLIENT_AMOUNT_OUTLIERS_SQL,
+    "first_month_cohorts": behavior.FIRST_MONTH_COHORTS_SQL,
+    "card_spend_rank_within_client": behavior.CARD_SPEND_RANK_WITHIN_CLIENT_SQL,
 }
 
 
