@@ -31,7 +31,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, int):
         return float(value)
     if isinstance(value, dt.datetime):
@@ -43,8 +43,20 @@ def _norm(value):
     return value
 
 
+def _sortable(v):
+    return float(f"{v:.6g}") if isinstance(v, float) else v
+
+
 def _key(row: tuple):
-    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+    return tuple((v is None, type(v).__name__, _sortable(v) if v is not None else 0) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalized(rows) -> list[tuple]:
@@ -57,5 +69,5 @@ def assert_same_rows(spark_df, folder: str, sql: str) -> None:
     actual = normalized(tuple(r) for r in spark_df.collect())
     wanted = normalized(expected)
     assert len(actual) == len(wanted), (len(actual), len(wanted))
-    mismatches = [(a, b) for a, b in zip(actual, wanted) if a != b]
+    mismatches = [(a, b) for a, b in zip(actual, wanted) if not _same(a, b)]
     assert not mismatches, mismatches[:5]
