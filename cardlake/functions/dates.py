@@ -62,12 +62,12 @@ def month_start(c: Column | str) -> Column:
 def expiry_flag(expires: Column | str, as_of: dt.date | str | Column | None = None) -> Column:
     """True when the expiry date is strictly before ``as_of`` (default today); NULL gives false."""
     if as_of is None:
-        reference = F.current_date()
+        cutoff = F.current_date()
     elif isinstance(as_of, Column):
-        reference = as_of
+        cutoff = as_of
     else:
-        reference = F.lit(as_of).cast("date")
-    return F.coalesce(_col(expires) < reference, F.lit(False))
+        cutoff = F.lit(as_of).cast("date")
+    return F.coalesce(_col(expires) < cutoff, F.lit(False))
 
 
 def month_name(c: Column | str) -> Column:

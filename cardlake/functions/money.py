@@ -24,7 +24,7 @@ def parse_money(c: Column | str, compat: bool = False) -> Column:
     rounds half-up to cents.
 
     ``compat=True`` drops the sign instead (``$-5.00`` becomes 5.00), matching
-    the original pipeline's arithmetic.
+    the legacy arithmetic.
     """
     text = _col(c)
     digits = F.regexp_replace(text, r"[^0-9.]", "")

@@ -42,7 +42,7 @@ def chip_usage(c: Column | str, compat: bool = False) -> Column:
 
     Matching ignores case but not spaces. By default a chip payment is
     ``'Yes'`` and swipe or online payments are ``'No'``. ``compat=True``
-    reproduces the original pipeline: swipe and online are ``'Yes'``, the
+    reproduces the legacy mapping: swipe and online are ``'Yes'``, the
     text ``null`` is ``'No'`` and chip payments are NULL.
     """
     label = F.upper(_col(c))

@@ -255,7 +255,7 @@ def card_spend_rank_within_client(transactions: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 
 CARD_RUNNING_SPEND_SQL = f"""WITH {CLEAN_CTES_SQL}

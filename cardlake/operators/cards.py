@@ -28,7 +28,7 @@ def card_type_credit_metrics(cards: DataFrame) -> DataFrame:
     """Per non-NULL card type: count, sum and mean of credit limits.
 
     ``total_card_value`` is the number of cards with a known limit (a count,
-    as the original report names it). Sorted by that count descending, ties
+    as the legacy report names it). Sorted by that count descending, ties
     by type.
     """
     return (
@@ -64,7 +64,7 @@ def card_type_spend_metrics(cards: DataFrame, transactions: DataFrame, compat: b
 
     A transaction counts once per processed card row with its ``card_id``
     (a card id held by two clients counts twice). ``compat=True`` reproduces
-    the original report, which matched on the client instead, crediting each
+    the legacy report, which matched on the client instead, crediting each
     transaction to every card its client holds. Either way transactions are
     first summed per join key, so the join never builds transaction × card
     pairs. Sorted by amount descending, ties by type.
@@ -255,7 +255,7 @@ def brand_type_cube(cards: DataFrame) -> DataFrame:
     ).select("card_brand", "card_type", "brand_total", "type_total", "cards", "credit_limit")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 CARD_TYPE_CREDIT_METRICS_SQL = f"""WITH {CLEAN_CTES_SQL}
 SELECT card_type, count(credit_limit) AS total_card_value,

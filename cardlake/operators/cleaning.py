@@ -8,7 +8,7 @@ Each table has three steps that other modules reuse:
   when the record fails it (a rule that cannot be evaluated fails);
 * ``clean_*`` keeps the valid records and one survivor per key.
 
-``compat=True`` reproduces the original pipeline's arithmetic where it
+``compat=True`` reproduces the legacy arithmetic where it
 differs from its documentation: money loses its minus sign, the chip flag
 marks swipe and online payments, and postal codes stay as delivered.
 """
@@ -241,7 +241,7 @@ __all__ = [
 ]
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 #
 # Independent statements of the processed tables over the raw tables
 # registered as views, used by the tests as an oracle. DuckDB upper-cases

@@ -228,7 +228,7 @@ def customer_lifetime_value(customers: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 _WITH_CUSTOMERS = f"WITH {CLEAN_CTES_SQL}, customers AS ({CUSTOMER_METRICS_SELECT_SQL})"
 

@@ -92,7 +92,7 @@ def customer_financial_metrics(
 
     With no transactions the count is 0 and spend, mean and dates are NULL;
     with no cards ``num_cards`` is 0 and the limit NULL. ``compat=True``
-    reproduces the original pipeline, which joined transactions and cards
+    reproduces the legacy computation, which joined transactions and cards
     before summing: spend is multiplied by the number of cards and the limit
     by the number of transactions (computed, never materialised as pairs).
     """
@@ -149,7 +149,7 @@ def card_usage_risk_metrics(cards: DataFrame, transactions: DataFrame) -> DataFr
     two clients gives two rows that each carry all of the id's transactions.
     An unused card has counts 0, spend NULL and an error rate of 0.0. With
     compat inputs ``use_chip = 'Yes'`` marks swipe and online payments, as in
-    the original pipeline.
+    the legacy arithmetic.
     """
     usage = transactions_by_card(transactions)
     joined = cards.select("card_id", "client_id", "card_brand", "card_type", "is_expired").join(
@@ -185,10 +185,10 @@ def merchant_geography_metrics(transactions: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 #
 # Stated independently of the DataFrame code: the compat customer statement
-# multiplies through the plain two-table join, as the original pipeline did,
+# multiplies through the plain two-table join, as the legacy computation did,
 # so it also checks the multiplication shortcut above.
 
 CUSTOMER_METRICS_SELECT_SQL = """

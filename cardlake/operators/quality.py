@@ -396,7 +396,7 @@ __all__ = [
 ]
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 
 _FLAGS = """flagged AS (

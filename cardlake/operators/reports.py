@@ -212,7 +212,7 @@ def error_type_breakdown(transactions_with_errors: DataFrame) -> DataFrame:
     return per_type.withColumn("share", safe_ratio("transactions", total))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 _CITY_SELECT = """
 SELECT merchant_city, count(*) AS total_transactions, CAST(sum(amount) AS DECIMAL(22,2)) AS total_spent,

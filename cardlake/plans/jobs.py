@@ -57,7 +57,7 @@ def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_transactions_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Processed transactions with the original pipeline's arithmetic, written as Parquet."""
+    """Processed transactions with the legacy arithmetic, written as Parquet."""
     return _publish(spark, Inputs(spark, source_dir, compat=True).transactions(), "processed-transactions-compat")
 
 
@@ -67,7 +67,7 @@ def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_users_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Processed users with unsigned money, as the original pipeline computes them."""
+    """Processed users with unsigned money, in the legacy arithmetic."""
     return Inputs(spark, source_dir, compat=True).users()
 
 
@@ -77,7 +77,7 @@ def clean_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_cards_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Processed cards with unsigned credit limits, as the original pipeline computes them."""
+    """Processed cards with unsigned credit limits, in the legacy arithmetic."""
     return Inputs(spark, source_dir, compat=True).cards()
 
 
@@ -90,7 +90,7 @@ def customer_financial_metrics(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customer_financial_metrics_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer table with the original pipeline's join inflation."""
+    """Customer table with the legacy join inflation."""
     return Inputs(spark, source_dir, compat=True).customers()
 
 
