@@ -32,8 +32,6 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return value
-    if isinstance(value, int):
-        return float(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cardlake.operators import behavior, cards, cleaning, customers, marts, quality, reports
@@ -70,7 +72,9 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, CASES[name])
+def test_matches_duckdb(spark, data_dir, folder, name):
+    path = os.path.join(data_dir, folder)
+    df = getattr(jobs, name)(spark, path)
+    assert_same_rows(df, path, CASES[name])
