@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.decontaminate import contamination
+from cardlake.llm.nearest import nearest
 from cardlake.llm.url_rules import judge_urls
 
 #: Sections that are wanted or unwanted, as (host, path, verdict).
@@ -45,3 +46,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("positions") > 0).alias("contaminated"),
     )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every 20th vector, searched in all of them."""
+    return nearest(table(spark, folder, "embeddings"), "id % 20 = 0", k=20)
