@@ -7,9 +7,12 @@ return identifiers, counts and digests that are small enough to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm.byte_bpe import decode, encode, read_ranks
 from cardlake.llm.decontaminate import contamination
 from cardlake.llm.nearest import nearest
 from cardlake.llm.url_rules import judge_urls
@@ -30,6 +33,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+    """Ranks of the many-language vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page."""
     return judge_urls(table(spark, folder, "pages"), spark.sql(SECTION_RULES))
@@ -51,3 +59,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th vector, searched in all of them."""
     return nearest(table(spark, folder, "embeddings"), "id % 20 = 0", k=20)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to."""
+    ranks = vocabulary()
+    docs = decode(encode(table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    return docs.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
