@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.byte_bpe import decode, encode, read_ranks
 from cardlake.llm.decontaminate import contamination
+from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.nearest import nearest
+from cardlake.llm.suffix_dedup import repeated_passages
 from cardlake.llm.url_rules import judge_urls
 
 #: Sections that are wanted or unwanted, as (host, path, verdict).
@@ -71,3 +73,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: at least 80 % of the pair's four-word shingles in common."""
+    return near_duplicates(table(spark, folder, "documents"), size=4, similarity=0.8)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes that start earlier, and a digest of what remains."""
+    found = repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), length=100)
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (sum, s) -> sum + s.stop - s.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
