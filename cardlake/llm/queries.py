@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.byte_bpe import decode, encode, read_ranks
+from cardlake.llm.chat_template import format_conversations, read_back
 from cardlake.llm.decontaminate import contamination
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.nearest import nearest
@@ -90,3 +91,16 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def formatted_digests(turns: DataFrame) -> DataFrame:
+    """Size of every formatted conversation, with digests of the turns and learned text read back from it."""
+    read = read_back(format_conversations(turns))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.expr("array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')"), 256).alias("turns_sha256"),
+        F.length("learned_text").cast("long").alias("loss_chars"),
+        F.sha2("learned_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
