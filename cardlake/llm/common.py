@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.session import scratch_dir
@@ -24,3 +24,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sample_per_label(labels: DataFrame, id_col: str, label_col: str, most: int) -> DataFrame:
+    """``(id, label)`` of at most ``most`` rows of each label, chosen by a hash of the id.
+
+    Only ids and labels are shuffled, and few enough rows remain to broadcast
+    them when the texts are fetched.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
+    return rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most).drop("turn")

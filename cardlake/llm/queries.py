@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.byte_bpe import decode, encode, read_ranks
 from cardlake.llm.chat_template import format_conversations, read_back
 from cardlake.llm.decontaminate import contamination
+from cardlake.llm.language_id import fit_on_documents, identify_language
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.nearest import nearest
 from cardlake.llm.suffix_dedup import repeated_passages
+from cardlake.llm.toxicity import fit_on_labels, score_toxicity
 from cardlake.llm.url_rules import judge_urls
 
 #: Sections that are wanted or unwanted, as (host, path, verdict).
@@ -41,6 +43,11 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
+def fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page."""
     return judge_urls(table(spark, folder, "pages"), spark.sql(SECTION_RULES))
@@ -104,3 +111,23 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
         F.sha2("learned_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents never teaches the model and shows how good it is."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(5) == 0
+    tagger = fit_on_labels(docs, table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, tagger).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the documents never teaches the models and shows how good they are."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(3) == 1
+    languages = fit_on_documents(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), languages, reject=False).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
