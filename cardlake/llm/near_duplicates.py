@@ -178,6 +178,20 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSket
     return both.where(similar("src_registers", "src_shingles", "dst_registers", "dst_shingles")).select("src", "dst")
 
 
+def pairs_apart(placed: DataFrame) -> int:
+    """How many pairs share a band but not yet a component."""
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = parts.groupBy("band").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return int(bands.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def lowered(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after each node took the smallest label among itself and what it is linked with."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    near = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("near"))
+    return labels.join(near, "node", "left").select("node", F.least("component", "near").alias("component"))
+
+
 def near_duplicates(
     docs: DataFrame,
     size: int = 5,
@@ -196,10 +210,11 @@ def near_duplicates(
     nothing. Repeated rows are kept; rows with a null id take the group's
     smallest id, or null. Other columns are not read.
 
-    Copies share one set and are compared once. In each round every band
-    compares its sets with one of them, drawn anew, so a large group costs one
-    comparison per set. Once sets are in one group they need no further
-    comparison. What is still apart after ``rounds`` is compared pair by pair.
+    Copies share one set and are compared once. Sets in one band and different
+    groups are compared pair by pair once these pairs are few for the number of
+    sets. Until then, and for ``rounds`` rounds at most, every band compares its
+    sets with one of them, drawn anew, so a large group costs one comparison
+    per set.
     """
     sketch = sketch or SetSketch()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -208,29 +223,27 @@ def near_duplicates(
     sets = shingle_sets(docs, rows, members.select("node").distinct(), size)
     sets = stored(sets, "distinct-sets")
 
-    labels, links, tested = members.select("node", F.col("node").alias("component")).distinct(), None, None
+    labels, links, size_of_members = members.select("node", F.col("node").alias("component")).distinct(), None, members.count()
     for turn in range(rounds + 1):
-        placed = members.join(labels, "node")
-        if turn < rounds:
+        placed = stored(members.join(labels, "node"), "placed-members")
+        apart = pairs_apart(placed)
+        if not apart:
+            break
+        every = turn == rounds or apart <= 4 * size_of_members
+        if every:
+            chosen = placed.select("band", F.col("node").alias("dst"), F.col("component").alias("there"))
+        else:
             order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")
             chosen = placed.groupBy("band").agg(F.min(order).alias("chosen")).select("band", F.col("chosen.node").alias("dst"), F.col("chosen.component").alias("there"))
-        else:
-            chosen = placed.select("band", F.col("node").alias("dst"), F.col("component").alias("there"))
         pairs = placed.join(chosen, "band").where("component != there")
         pairs = pairs.select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["src", "dst"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            if turn < rounds:
-                continue
-            break
-        tested = pairs if tested is None else tested.unionByName(pairs)
         new = stored(linked(pairs, sets, similarity, sketch), "links")
         links = new if links is None else links.unionByName(new)
-        if not new.isEmpty():
-            found = connected_components(links)
-            labels = labels.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-            labels = stored(labels, "components")
+        if every:
+            break
+        labels = lowered(labels, new)
 
+    labels = labels.select("node", F.col("node").alias("component")) if links is None else connected_components(links)
     first = rows.groupBy("node").agg(F.min("id").alias("first"))
     grouped = first.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -240,3 +253,13 @@ def near_duplicates(
     return rows.join(named, "node").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the first document of each near-duplicate group, and their own columns.
+
+    Documents that are like no other stay, as do those without words. Rows with
+    one id are one document; rows with a null id stay.
+    """
+    found = near_duplicates(docs, size, similarity, id_col, text_col)
+    return docs.join(stored(found.where("NOT kept").select(id_col).distinct(), "dropped-copies"), id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
