@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.byte_bpe import decode, encode, read_ranks
 from cardlake.llm.chat_template import format_conversations, read_back
+from cardlake.llm.chunk_dedup import without_repeated_chunks
 from cardlake.llm.decontaminate import contamination
 from cardlake.llm.language_id import fit_on_documents, identify_language
 from cardlake.llm.near_duplicates import near_duplicates
@@ -131,3 +132,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text"), languages, reject=False).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def chunk_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold, and which bytes were removed."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return without_repeated_chunks(docs).select("doc_id", F.size("removed_spans").alias("n_removed_spans"), "removed_spans", "text")

@@ -32,17 +32,17 @@ from cardlake.llm.common import stored
 PREFIX = 32
 BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 LOW = np.uint64(0xFFFFFFFF)
-STEP = np.uint64(0xD6E8FEB86659FD93)
+STEP = 0xD6E8FEB86659FD93
 #: Bytes of text that are scanned at a time (a longer text is scanned whole).
 CHUNK = 2_000_000
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the ``PREFIX`` bytes from each place on."""
-    hashes, size, factor = BYTES[data], 1, STEP
+    hashes, size = BYTES[data], 1
     while size < PREFIX:
-        hashes = hashes[:-size] * factor + hashes[size:]
-        size, factor = 2 * size, factor * factor
+        hashes = hashes[:-size] * np.uint64(pow(STEP, size, 2**64)) + hashes[size:]
+        size *= 2
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0x9FB21C651E98DF25)
     return hashes ^ (hashes >> np.uint64(29))
@@ -375,4 +375,32 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id"
     return joined.select(*kept, "cut.spans", "cut.kept")
 
 
+def without_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` whose ``text_col`` lost its repeated passages; a character goes only if all its bytes do."""
+
+    @F.arrow_udf("string")
+    def remaining(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in columns:
+            out = []
+            for text, gone in zip(texts.to_pylist(), spans.to_pylist()):
+                if gone:
+                    data, edges = text.encode(), [0]
+                    for span in gone:
+                        start, stop = span["start"], span["stop"]
+                        while start < stop and data[start] & 0xC0 == 0x80:
+                            start += 1
+                        while stop > start and stop < len(data) and data[stop] & 0xC0 == 0x80:
+                            stop -= 1
+                        edges += [start, stop]
+                    edges.append(len(data))
+                    text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+                out.append(text)
+            yield pa.array(out, pa.string())
+
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    found = repeated_passages(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row), length, "id", "text")
+    found = found.withColumn("remaining", remaining("text", "spans"))
+    return found.select(*[F.col("remaining").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
+
+
 CUT = pa.struct([("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("kept", pa.binary())])

@@ -79,11 +79,14 @@ def marginals(toxic: np.ndarray, filled: np.ndarray, steps: np.ndarray) -> tuple
 
 
 def summary(chance: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per text what its score is made of: expected toxic tokens, their share, the highest chance and the length."""
+    """Per text what its score is made of: expected toxic tokens, their share and the highest chance.
+
+    The share is taken as if the text had 100 more tokens, so a few weak hints in a short text stay weak.
+    """
     expected = np.bincount(text, chance.sum(axis=1), len(sizes))
     highest = np.zeros(len(sizes))
     np.maximum.at(highest, text, chance.max(axis=1) if len(chance) else np.zeros(0))
-    return np.stack([np.log1p(expected), np.log1p(1000 * expected / np.maximum(sizes, 1)), highest, np.log1p(sizes), np.ones(len(sizes))], axis=1)
+    return np.stack([np.log1p(expected), np.log1p(1000 * expected / (sizes + 100)), highest, np.ones(len(sizes))], axis=1)
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
@@ -150,7 +153,7 @@ def labelled_tokens(split: list[list[str]], toxic: np.ndarray, least: float = 6.
 def fit(texts: list[str | None], toxic: list[int], passes: int = 20, rate: float = 0.3) -> Tagger:
     """Learn from whole texts and their labels (1 is toxic)."""
     split, label = [tokens(text) for text in texts], np.array(toxic, np.int64)
-    weights, steps, document = np.zeros(SLOTS + 1), np.zeros((2, 2)), np.zeros(5)
+    weights, steps, document = np.zeros(SLOTS + 1), np.zeros((2, 2)), np.zeros(4)
     if not any(split) or label.min() == label.max():
         document[-1] = 4 if len(label) and label.min() == 1 else -4
         return Tagger(weights, steps, document)
