@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,3 +38,21 @@ def sample_per_label(labels: DataFrame, id_col: str, label_col: str, most: int)
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
     return rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most).drop("turn")
+
+
+def packed(text: str | Column) -> Column:
+    """A text column compressed row by row, for texts that a join must move; about two thirds of what Spark's shuffle makes of them."""
+
+    @F.arrow_udf("binary")
+    def pack(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for column in columns:
+            yield pa.array([None if t is None else squeeze(t.encode()) for t in column.to_pylist()], pa.binary())
+
+    return pack(text)
+
+
+def unpacked(values: pa.Array) -> list[bytes | None]:
+    """UTF-8 bytes of texts that ``packed`` compressed."""
+    stretch = zstandard.ZstdDecompressor().decompress
+    return [None if v is None else stretch(v) for v in values.to_pylist()]

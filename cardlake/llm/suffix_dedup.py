@@ -19,14 +19,16 @@ choose the same place, whatever surrounds them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import stored
+from cardlake.llm.common import packed, unpacked
 
 #: Bytes whose hash chooses a place; a power of two, below the passage length.
 PREFIX = 32
@@ -70,11 +72,11 @@ def chosen_places(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str,
     return {"place": place[new], "first": start[new], "last": last, "hash": hashes[place[new]], "doc": doc[new]}
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def chunks(texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Neighbouring texts as one row of bytes each time: first and last index, the bytes and where each text ends."""
     begin, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        held.append((text or "").encode())
+        held.append(text or b"")
         size += len(held[-1])
         if size >= CHUNK or i == len(texts) - 1:
             yield begin, i + 1, np.frombuffer(b"".join(held), np.uint8), np.cumsum([len(t) for t in held])
@@ -87,7 +89,7 @@ def place_hashes(parts: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            found = [(c["hash"], keys[begin + c["doc"]]) for begin, _, data, ends in chunks(batch.column(1).to_pylist()) for c in [chosen_places(data, ends, length)]]
+            found = [(c["hash"], keys[begin + c["doc"]]) for begin, _, data, ends in chunks([t.encode() for t in batch.column(1).to_pylist()]) for c in [chosen_places(data, ends, length)]]
             if not found:
                 continue
             hashes, owners = (np.concatenate(x) for x in zip(*found))
@@ -152,10 +154,11 @@ def sorted_runs(parts: int, length: int):
     left = length - PREFIX
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             ids, keys, texts, wanted = (batch.column(i) for i in range(4))
             ids, keys = ids.to_numpy(), keys.to_numpy()
-            for begin, end, data, ends in chunks(texts.to_pylist()):
+            for begin, end, data, ends in chunks(unpacked(texts)):
                 c = chosen_places(data, ends, length)
                 part = (c["hash"] >> np.uint64(32)) % np.uint64(parts)
                 code = (part << np.uint64(32)) | (c["hash"] & LOW)
@@ -178,7 +181,7 @@ def sorted_runs(parts: int, length: int):
                 rows, part, id_, key, at, least, most = (x[order] for x in (rows, part, id_, key, at, least, most))
                 same = shared_lengths(rows)
                 copy = (same == rows.shape[1]) & np.r_[False, (part[1:] == part[:-1])]
-                yield removed(id_[copy], key[copy], at[copy] - most[copy], at[copy] - least[copy] + length)
+                yield removed(id_[copy], key[copy], at[copy] - most[copy], at[copy] - least[copy] + length, parts)
                 rows, part, id_, key, at = (x[~copy] for x in (rows, part, id_, key, at))
                 cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
                 same = shared_lengths(rows)
@@ -187,16 +190,16 @@ def sorted_runs(parts: int, length: int):
                 out = []
                 for a, b in zip(cuts, [*cuts[1:], len(rows)]):
                     coded = [same[a:b].astype(np.uint8), rows[a:b][tail[a:b]], id_[a:b], key[a:b], at[a:b].astype(np.int32)]
-                    out.append([int(part[a]), *(x.tobytes() for x in coded)])
-                yield pa.RecordBatch.from_pylist([dict(zip(RUN.names, [*row, None, None, None])) for row in out], schema=RUN)
+                    out.append([int(part[a]), *(squeeze(x.tobytes()) for x in coded)])
+                yield pa.RecordBatch.from_pylist([dict(zip(RUN.names, [*row, None])) for row in out], schema=RUN)
 
     return run
 
 
 RUN = pa.schema(
-    [("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "tails", "ids", "keys", "places")), ("id", pa.int64()), ("key", pa.int64()), ("spans", pa.binary())]
+    [("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "tails", "ids", "keys", "places", "spans"))]
 )
-RUN_DDL = "part int, shared binary, tails binary, ids binary, keys binary, places binary, id long, key long, spans binary"
+RUN_DDL = "part int, shared binary, tails binary, ids binary, keys binary, places binary, spans binary"
 
 
 def removed_rows(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[tuple[int, int, bytes]]:
@@ -210,8 +213,9 @@ def removed_rows(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, stop: np.
     return out
 
 
-def removed(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{"id": i, "key": k, "spans": s} for i, k, s in removed_rows(ids, keys, start, stop)], schema=RUN)
+def removed(ids: np.ndarray, keys: np.ndarray, start: np.ndarray, stop: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The same as rows that travel with the runs, to any part."""
+    return pa.RecordBatch.from_pylist([{"part": k % parts, "ids": pack("q", i), "keys": pack("q", k), "spans": s} for i, k, s in removed_rows(ids, keys, start, stop)], schema=RUN)
 
 
 def merged_spans(spans: np.ndarray) -> np.ndarray:
@@ -297,6 +301,12 @@ def repeated_windows(length: int):
     size = length + left + 2
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        known = rows[rows["spans"].notna()]
+        ids, keys = (np.frombuffer(b"".join(known[name]), np.int64) for name in ("ids", "keys"))
+        known = pd.DataFrame({"id": ids, "key": keys, "spans": known["spans"].to_numpy()})
+        rows = rows.loc[rows["spans"].isna(), ["shared", "tails", "ids", "keys", "places"]].map(zstandard.ZstdDecompressor().decompress)
+        if rows.empty:
+            return known
         runs = [decoded_run(shared, tails, size) for shared, tails in zip(rows["shared"], rows["tails"])]
         order, right = merge(runs)
         begins = np.cumsum([0, *(len(strings) for strings, _ in runs)])
@@ -330,7 +340,7 @@ def repeated_windows(length: int):
         item, nearest = np.nonzero(edges == 1)
         _, farthest = np.nonzero(edges == -1)
         out = removed_rows(ids[item], keys[item], places[item] - farthest + 1, places[item] - nearest + length)
-        return pd.DataFrame(out, columns=["id", "key", "spans"]).astype({"id": "int64", "key": "int64"})
+        return pd.concat([known, pd.DataFrame(out, columns=["id", "key", "spans"])]).astype({"id": "int64", "key": "int64"})
 
     return run
 
@@ -352,27 +362,29 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id"
     hashes = texts.select("key", "text").mapInArrow(place_hashes(parts, length), "part int, hashes binary, owners binary")
     repeated = hashes.groupBy("part").applyInPandas(repeated_hashes, "key long, hashes binary")
     repeated = repeated.groupBy("key").agg(F.collect_list("hashes").alias("hashes"))
-    sorted_ = texts.join(repeated, "key").select("id", "key", "text", "hashes").mapInArrow(sorted_runs(parts, length), RUN_DDL)
-    sorted_ = stored(sorted_, "suffix-runs")
-    found = sorted_.where("part IS NOT NULL").groupBy("part").applyInPandas(repeated_windows(length), "id long, key long, spans binary")
-    spans = found.unionByName(sorted_.where("part IS NULL").select("id", "key", "spans")).groupBy("id", "key").agg(F.collect_list("spans").alias("found"))
+    moved = texts.select("id", "key", packed("text").alias("text")).join(repeated, "key").select("id", "key", "text", "hashes")
+    found = moved.mapInArrow(sorted_runs(parts, length), RUN_DDL).groupBy("part").applyInPandas(repeated_windows(length), "id long, key long, spans binary")
+    spans = found.groupBy("id", "key").agg(F.collect_list("spans").alias("found"))
 
-    @F.arrow_udf("struct<spans: array<struct<start: int, stop: int>>, kept: binary>")
+    @F.arrow_udf("struct<text: string, spans: array<struct<start: int, stop: int>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for text, found_ in columns:
             out = []
-            for one, pieces in zip(text, found_):
-                data = (one.as_py() or "").encode()
+            for data, pieces in zip(unpacked(text), found_):
+                text_ = None if data is None else data.decode()
+                data = data or b""
                 gone = merged_spans(np.frombuffer(b"".join(pieces.as_py() or []), np.int32).reshape(-1, 2))
                 edges = [0, *gone.ravel().tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append({"spans": [{"start": a, "stop": b} for a, b in gone.tolist()], "kept": kept})
+                out.append({"text": text_, "spans": [{"start": a, "stop": b} for a, b in gone.tolist()], "kept": kept})
             yield pa.array(out, CUT)
 
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    joined = docs.select(row, *own[:2]).join(spans, ["id", "key"], "left").withColumn("cut", cut(F.col(f"row.`{text_col}`"), "found"))
-    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("spans", "kept")]
-    return joined.select(*kept, "cut.spans", "cut.kept")
+    # The text itself comes back from its packed form after the join.
+    others = [c for c in docs.columns if c not in (text_col, "spans", "kept")]
+    row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("row")
+    joined = docs.select(row, *own[:2], packed(text_col).alias("packed")).join(spans, ["id", "key"], "left").withColumn("cut", cut("packed", "found"))
+    by_name = {c: F.col(f"row.`{c}`") for c in others} | {text_col: F.col("cut.text").alias(text_col)}
+    return joined.select(*[by_name[c] for c in docs.columns if c in by_name], "cut.spans", "cut.kept")
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -403,4 +415,4 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, id_col: str =
     return found.select(*[F.col("remaining").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
-CUT = pa.struct([("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("kept", pa.binary())])
+CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("kept", pa.binary())])
