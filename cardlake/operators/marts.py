@@ -96,7 +96,11 @@ def customer_financial_metrics(
     before summing: spend is multiplied by the number of cards and the limit
     by the number of transactions (computed, never materialised as pairs).
     """
-    txn = transactions_by_client(transactions)
+    return customer_metrics_from_totals(users, transactions_by_client(transactions), cards, compat)
+
+
+def customer_metrics_from_totals(users: DataFrame, txn: DataFrame, cards: DataFrame, compat: bool = False) -> DataFrame:
+    """``customer_financial_metrics`` from totals per client, as ``transactions_by_client`` gives them."""
     crd = cards_by_client(cards)
     base = users.select(
         "client_id", "current_age", "gender", "credit_score", "yearly_income", "per_capita_income", "total_debt"

@@ -1,224 +1,167 @@
-"""Tables kept current from the processed-transactions stream.
-
-Each reads the processed table as a file stream (every stored transaction
-arrives exactly once, in load order) and keeps running state in Spark's
-state store, which the streaming checkpoint makes restart-safe:
-
-* per-city running totals,
-* per-(card, day) authorization-error counts that become alerts at a threshold,
-* hourly per-merchant volume in event-time windows, with a watermark so
-  closed windows leave the state store,
-* the curated customer table, merged by client id after every batch.
-
-Outputs use update mode: each batch emits the current values of the keys it
-touched. ``ChangelogSink`` writes them to a ``batch_id=<n>`` directory in
-overwrite mode (a retried batch rewrites identical rows) and ``current``
-reads the latest value of every key.
+"""Tables kept current from the incremental load, by partial totals.
+
+Every load of transactions is summed up once, per key, in a ``load=<name>``
+directory beside the table; the current table is the sum of these partials.
+``refresh`` sums up the loads that have none yet. Partials are named after the
+load, not after files or a batch count, so retries, restarts and replays
+neither lose a transaction nor count one twice, and no watermark decides what
+is late.
+
+* running totals per city,
+* authorization errors per card and day, which become alerts at a threshold,
+* volume per merchant and hour,
+* totals per client, merged into the curated customer table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from cardlake.functions.money import MONEY_SUM
 from cardlake.operators import marts
-from cardlake.streaming.incremental import BATCH_COLUMN, read_processed_stream
+from cardlake.sources.sinks import write_parquet
+from cardlake.streaming.incremental import LOAD_COLUMN, read_loads
 
 LATE_TOLERANCE_HOURS = 48
 HOUR_SECONDS = 3600
 
 
-class ChangelogSink:
-    """``foreachBatch`` sink storing each batch's updated rows under ``batch_id=<n>``."""
-
-    def __init__(self, table_dir: str, keys: Sequence[str]):
-        self.table_dir = table_dir.rstrip("/")
-        self.keys = list(keys)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.table_dir}/{BATCH_COLUMN}={batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        """Latest stored value of every key, or None before the first batch."""
-        try:
-            log = spark.read.parquet(self.table_dir)
-        except AnalysisException:
-            return None
-        latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
-        return log.withColumn("__r", F.row_number().over(latest)).where("__r = 1").drop("__r", BATCH_COLUMN)
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def _start(stream: DataFrame, sink, checkpoint_dir: str, mode: str = "update") -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _named(totals: dict[str, str]) -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in totals.items()]
 
 
-# --------------------------------------------------------------------------- city totals
+@dataclass(frozen=True)
+class PartialTotals:
+    """Totals per ``keys`` of every load.
 
+    ``rows`` chooses what counts. ``first`` has the SQL that sums up a load's
+    rows, by column, and ``merged`` the SQL that sums up these totals.
+    """
 
-def city_totals_stream(processed: DataFrame) -> DataFrame:
-    """Running count and spend per non-NULL merchant city."""
-    return (
-        processed.where(F.col("merchant_city").isNotNull())
-        .groupBy("merchant_city")
-        .agg(F.count("*").alias("total_transactions"), F.sum("amount").cast(MONEY_SUM).alias("total_spent"))
-    )
+    keys: tuple[str, ...]
+    rows: Callable[[DataFrame], DataFrame]
+    first: dict[str, str]
+    merged: dict[str, str]
+
+    def refresh(self, spark: SparkSession, processed_dir: str, table_dir: str) -> None:
+        """Sum up the loads that ``table_dir`` does not hold yet."""
+        loads = read_loads(spark, processed_dir)
+        known = read_if_written(spark, table_dir)
+        if known is not None:
+            loads = loads.join(known.select(LOAD_COLUMN).distinct(), LOAD_COLUMN, "left_anti")
+        partials = self.rows(loads).groupBy(LOAD_COLUMN, *self.keys).agg(*_named(self.first))
+        writer = partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(LOAD_COLUMN).parquet(table_dir)
+
+    def current(self, spark: SparkSession, processed_dir: str, table_dir: str) -> DataFrame:
+        """Totals over all loads summed up so far (no rows before the first)."""
+        partials = read_if_written(spark, table_dir)
+        if partials is None:
+            partials = self.rows(read_loads(spark, processed_dir).limit(0)).groupBy(*self.keys).agg(*_named(self.first))
+        return partials.groupBy(*self.keys).agg(*_named(self.merged))
 
 
-def start_city_running_totals(spark: SparkSession, processed_dir: str, out_dir: str, checkpoint_dir: str):
-    sink = ChangelogSink(out_dir, ["merchant_city"])
-    return _start(city_totals_stream(read_processed_stream(spark, processed_dir)), sink, checkpoint_dir), sink
+# --------------------------------------------------------------------------- city totals
 
+CITY_TOTALS = PartialTotals(
+    keys=("merchant_city",),
+    rows=lambda loads: loads.where(F.col("merchant_city").isNotNull()),
+    first={"total_transactions": "count(*)", "total_spent": f"CAST(sum(amount) AS {MONEY_SUM.simpleString()})"},
+    merged={"total_transactions": "sum(total_transactions)", "total_spent": f"CAST(sum(total_spent) AS {MONEY_SUM.simpleString()})"},
+)
 
 # --------------------------------------------------------------------------- error alerts
 
-
-def card_error_counts_stream(processed: DataFrame) -> DataFrame:
-    """Per (card, day): transactions with errors and the smallest such id; only error rows reach the state."""
-    return (
-        processed.where(F.col("has_error") & F.col("card_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .groupBy("card_id", F.col("transaction_date").alias("alert_date"))
-        .agg(F.count("*").alias("error_transactions"), F.min("transaction_id").alias("first_error_id"))
-    )
+CARD_ERRORS = PartialTotals(
+    keys=("card_id", "alert_date"),
+    rows=lambda loads: loads.where("has_error AND card_id IS NOT NULL AND transaction_date IS NOT NULL").withColumnRenamed(
+        "transaction_date", "alert_date"
+    ),
+    first={"error_transactions": "count(*)", "first_error_id": "min(transaction_id)"},
+    merged={"error_transactions": "sum(error_transactions)", "first_error_id": "min(first_error_id)"},
+)
 
 
-def start_card_error_alerts(spark: SparkSession, processed_dir: str, out_dir: str, checkpoint_dir: str):
-    sink = ChangelogSink(out_dir, ["card_id", "alert_date"])
-    return _start(card_error_counts_stream(read_processed_stream(spark, processed_dir)), sink, checkpoint_dir), sink
+def emit_card_alerts(spark: SparkSession, counts: DataFrame, alerts_dir: str, threshold: int = 3) -> DataFrame:
+    """Append the alerts that became due and return all that are due.
 
-
-def card_error_alerts(counts: DataFrame | None, threshold: int = 3) -> DataFrame | None:
-    """Alerts: (card, day) pairs with at least ``threshold`` error transactions, one row each."""
-    if counts is None:
-        return None
-    return counts.where(F.col("error_transactions") >= threshold).select(
-        "card_id", "alert_date", F.col("error_transactions").cast("bigint"), "first_error_id"
-    )
+    An alert is a (card, day) with at least ``threshold`` error transactions.
+    It is appended once, as it was then, when it first becomes due; the
+    returned rows hold the counts of today.
+    """
+    due = counts.where(F.col("error_transactions") >= threshold)
+    emitted = read_if_written(spark, alerts_dir)
+    new = due if emitted is None else due.join(emitted.select("card_id", "alert_date"), ["card_id", "alert_date"], "left_anti")
+    write_parquet(new, alerts_dir, "append")
+    return due
 
 
 # --------------------------------------------------------------------------- hourly merchant volume
 
 
-def hourly_merchant_volume_stream(processed: DataFrame, late_hours: int = LATE_TOLERANCE_HOURS) -> DataFrame:
-    """Per (merchant, UTC hour of purchase): records that arrived at most ``late_hours`` after the hour closed.
+def on_time(loads: DataFrame, late_hours: int = LATE_TOLERANCE_HOURS) -> DataFrame:
+    """Rows with their UTC hour of purchase that were received at most ``late_hours`` after the hour's end."""
+    start = F.timestamp_seconds(F.floor(F.col("event_time").cast("long") / HOUR_SECONDS) * HOUR_SECONDS)
+    hours = loads.where("event_time IS NOT NULL").withColumns({"window_start": start, "window_end": start + F.expr("INTERVAL 1 HOUR")})
+    return hours.where(F.col("received_at") <= F.col("window_end") + F.expr(f"INTERVAL {late_hours} HOURS"))
 
-    The arrival rule is applied to each record exactly. The watermark (one
-    hour beyond the tolerance) only bounds the state: a window leaves the
-    state store once purchases more than the tolerance past its end have
-    been seen, and since records arrive in order of receipt and none is
-    received before its purchase, anything still to come for that window
-    would fail the arrival rule anyway.
-    """
-    window_end = F.timestamp_seconds((F.floor(F.col("event_time").cast("long") / HOUR_SECONDS) + 1) * HOUR_SECONDS)
-    on_time = F.col("received_at") <= window_end + F.expr(f"INTERVAL {late_hours} HOURS")
-    return (
-        processed.where(F.col("event_time").isNotNull() & on_time)
-        .withWatermark("event_time", f"{late_hours + 1} hours")
-        .groupBy("merchant_id", F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("transactions"), F.sum("amount").cast(MONEY_SUM).alias("spend"))
-        .select(
-            "merchant_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "transactions",
-            "spend",
-        )
-    )
-
-
-def start_hourly_merchant_volume(spark: SparkSession, processed_dir: str, out_dir: str, checkpoint_dir: str):
-    sink = ChangelogSink(out_dir, ["merchant_id", "window_start"])
-    stream = hourly_merchant_volume_stream(read_processed_stream(spark, processed_dir, max_files_per_trigger=1))
-    return _start(stream, sink, checkpoint_dir), sink
 
+HOURLY_VOLUME = PartialTotals(
+    keys=("merchant_id", "window_start", "window_end"),
+    rows=on_time,
+    first={"transactions": "count(*)", "spend": f"CAST(sum(amount) AS {MONEY_SUM.simpleString()})"},
+    merged={"transactions": "sum(transactions)", "spend": f"CAST(sum(spend) AS {MONEY_SUM.simpleString()})"},
+)
 
-# --------------------------------------------------------------------------- customer upsert
 
+def append_closed_hours(
+    spark: SparkSession, processed_dir: str, volume: DataFrame, closed_dir: str, late_hours: int = LATE_TOLERANCE_HOURS
+) -> None:
+    """Append the hours that can no longer change: records received now come too late for them."""
+    latest = read_loads(spark, processed_dir).agg(F.max("received_at")).first()[0]
+    if latest is None:
+        return
+    closed = volume.where(F.col("window_end") + F.expr(f"INTERVAL {late_hours} HOURS") < F.lit(latest))
+    known = read_if_written(spark, closed_dir)
+    if known is not None:
+        same = [closed[k].eqNullSafe(known[k]) for k in ("merchant_id", "window_start")]
+        closed = closed.join(known, same[0] & same[1], "left_anti")
+    write_parquet(closed, closed_dir, "append")
 
-class CustomerUpsert:
-    """``foreachBatch`` handler merging updated per-client totals into the curated customer table.
 
-    Version ``n`` of the table is version ``n - 1`` with the batch's clients
-    replaced (the state store supplies full running totals, not deltas), so
-    replaying a batch rewrites an identical version. Version ``-1`` is the
-    table with no transactions at all.
-    """
+# --------------------------------------------------------------------------- customer upsert
 
-    def __init__(self, users: DataFrame, cards: DataFrame, table_dir: str):
-        self.users = users
-        self.cards = cards
-        self.table_dir = table_dir.rstrip("/")
-
-    def _version(self, spark: SparkSession, n: int) -> DataFrame:
-        if n < 0:
-            empty = spark.createDataFrame([], "client_id long, transaction_id long, amount decimal(12,2), transaction_date date")
-            return marts.customer_financial_metrics(self.users, empty, self.cards)
-        return spark.read.parquet(f"{self.table_dir}/version={n}")
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        previous = self._version(spark, batch_id - 1)
-        u = updates.select(
-            "client_id",
-            F.col("total_transactions").alias("u_n"),
-            F.col("total_spent").alias("u_spent"),
-            F.col("first_transaction_date").alias("u_first"),
-            F.col("last_transaction_date").alias("u_last"),
-        )
-        merged = previous.join(u, "client_id", "left")
-        hit = F.col("u_n").isNotNull()
-        n = F.when(hit, F.col("u_n")).otherwise(F.col("total_transactions")).cast("bigint")
-        spent = F.when(hit, F.col("u_spent")).otherwise(F.col("total_spent")).cast(MONEY_SUM)
-        out = merged.select(
-            "client_id",
-            n.alias("total_transactions"),
-            spent.alias("total_spent"),
-            F.try_divide(spent.cast("double"), n.cast("double")).alias("avg_transaction_value"),
-            "current_age",
-            "gender",
-            "credit_score",
-            "total_credit_limit",
-            "num_cards",
-            "card_on_dark_web",
-            "yearly_income",
-            "per_capita_income",
-            "total_debt",
-            F.when(hit, F.col("u_first")).otherwise(F.col("first_transaction_date")).alias("first_transaction_date"),
-            F.when(hit, F.col("u_last")).otherwise(F.col("last_transaction_date")).alias("last_transaction_date"),
-        )
-        out.write.mode("overwrite").parquet(f"{self.table_dir}/version={batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        try:
-            versions = spark.read.parquet(self.table_dir)
-        except AnalysisException:
-            return self._version(spark, -1)
-        latest = versions.select(F.max("version")).first()[0]
-        return spark.read.parquet(f"{self.table_dir}/version={latest}")
-
-
-def client_totals_stream(processed: DataFrame) -> DataFrame:
-    return processed.groupBy("client_id").agg(
-        F.count("transaction_id").alias("total_transactions"),
-        F.sum("amount").alias("total_spent"),
-        F.min("transaction_date").alias("first_transaction_date"),
-        F.max("transaction_date").alias("last_transaction_date"),
-    )
-
-
-def start_customer_upsert(
-    spark: SparkSession, processed_dir: str, users: DataFrame, cards: DataFrame, out_dir: str, checkpoint_dir: str
-):
-    sink = CustomerUpsert(users, cards, out_dir)
-    stream = client_totals_stream(read_processed_stream(spark, processed_dir, max_files_per_trigger=1))
-    return _start(stream, sink, checkpoint_dir), sink
+CLIENT_TOTALS = PartialTotals(
+    keys=("client_id",),
+    rows=lambda loads: loads,
+    first={
+        "total_transactions": "count(transaction_id)",
+        "total_spent": "sum(amount)",
+        "first_transaction_date": "min(transaction_date)",
+        "last_transaction_date": "max(transaction_date)",
+    },
+    merged={
+        "total_transactions": "sum(total_transactions)",
+        "total_spent": f"CAST(sum(total_spent) AS {MONEY_SUM.simpleString()})",
+        "first_transaction_date": "min(first_transaction_date)",
+        "last_transaction_date": "max(last_transaction_date)",
+    },
+)
+
+
+def merge_customers(users: DataFrame, cards: DataFrame, totals: DataFrame, table_dir: str) -> DataFrame:
+    """The curated customer table with the clients' merged totals, written to ``table_dir``; no transaction is read again."""
+    write_parquet(marts.customer_metrics_from_totals(users, totals, cards), table_dir, "overwrite")
+    return totals.sparkSession.read.parquet(table_dir)

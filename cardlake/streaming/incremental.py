@@ -3,15 +3,18 @@
 Raw files land in a folder and are read with Structured Streaming's file
 source in arrival order. Every micro-batch is cleaned and validated like
 the batch job, reduced to the first-arriving valid record of each id, and
-anti-joined against the ids already stored by *other* batches. The new rows
-are written to their own ``batch_id=<n>`` directory in overwrite mode, so a
-retried or replayed batch rewrites the same directory with the same rows and
-never stores an id twice. The streaming checkpoint records which files each
-batch read, so a restart resumes where the last committed batch ended.
+loses the ids that *other* loads already stored. The new rows are written
+to a ``load=<name>`` directory of their own in overwrite mode. The name holds
+the streaming query's id and the batch number: a retried batch rewrites its
+directory with the same rows, and a replay under a new checkpoint writes new
+directories and never touches stored rows. The streaming checkpoint records
+which files each batch read, so a restart resumes where the last committed
+batch ended.
 
 Deduplication across batches is global (an id can reappear years later), so
 a watermark would either forget ids or drop late records; the stored table
-itself is the memory of seen ids.
+itself is the memory of seen ids. The history is searched for the batch's ids,
+which are few, instead of joining the batch with the whole history.
 """
 
 from __future__ import annotations
@@ -27,19 +30,19 @@ from cardlake.operators import cleaning
 from cardlake.operators.dedup import keep_first
 from cardlake.schemas import PROCESSED_TRANSACTIONS, RAW_TRANSACTIONS, TRANSACTION_COLUMNS
 
-BATCH_COLUMN = "batch_id"
+LOAD_COLUMN = "load"
 # Stored rows also carry the UTC purchase time, which hourly windows need.
 STORED_COLUMNS = [*TRANSACTION_COLUMNS, "event_time"]
 STORED_SCHEMA = T.StructType(
     [
         *PROCESSED_TRANSACTIONS.fields,
         T.StructField("event_time", T.TimestampType()),
-        T.StructField(BATCH_COLUMN, T.LongType()),
+        T.StructField(LOAD_COLUMN, T.StringType()),
     ]
 )
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw transaction files as a stream, bound to the declared raw schema."""
     reader = spark.readStream.schema(RAW_TRANSACTIONS)
     if max_files_per_trigger:
@@ -68,18 +71,21 @@ def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def read_processed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The processed transactions stored so far (empty if nothing was loaded)."""
+    return read_loads(spark, table_dir).select(*TRANSACTION_COLUMNS)
+
+
+def read_loads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The same with each row's ``event_time`` and the ``load`` that stored it."""
     stored = _stored(spark, table_dir)
-    if stored is None:
-        return spark.createDataFrame([], PROCESSED_TRANSACTIONS)
-    return stored.select(*TRANSACTION_COLUMNS)
+    return spark.createDataFrame([], STORED_SCHEMA) if stored is None else stored
 
 
-def read_processed_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The processed table as a stream: each stored row is delivered once, in load order."""
-    reader = spark.readStream.schema(STORED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_dir)
+def load_name(spark: SparkSession, batch_id: int) -> str:
+    """Name of the running micro-batch: the same when it is retried, another under any other checkpoint."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("only a streaming query's micro-batch has a load name")
+    return f"{query}-{batch_id}"
 
 
 class IncrementalTransactionLoad:
@@ -90,13 +96,20 @@ class IncrementalTransactionLoad:
         self.compat = compat
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = first_arrivals(batch, self.compat)
-        stored = _stored(spark, self.table_dir)
-        if stored is not None:
-            seen = stored.where(F.col(BATCH_COLUMN) != batch_id).select("transaction_id")
-            new = new.join(seen, "transaction_id", "left_anti")
-        new.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{self.table_dir}/{BATCH_COLUMN}={batch_id}")
+        self.store(batch, load_name(batch.sparkSession, batch_id))
+
+    def store(self, batch: DataFrame, load: str) -> None:
+        """Write the batch's unseen transactions as ``load``, replacing what an earlier try wrote."""
+        new = first_arrivals(batch, self.compat).persist()
+        try:
+            unseen, stored = new, _stored(batch.sparkSession, self.table_dir)
+            if stored is not None:
+                history = stored.where(F.col(LOAD_COLUMN) != load).select("transaction_id")
+                seen = history.join(new.select("transaction_id"), "transaction_id", "left_semi")
+                unseen = new.join(seen, "transaction_id", "left_anti")
+            unseen.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{self.table_dir}/{LOAD_COLUMN}={load}")
+        finally:
+            new.unpersist()
 
 
 def start_incremental_load(
@@ -104,7 +117,7 @@ def start_incremental_load(
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     compat: bool = False,
 ) -> StreamingQuery:

@@ -26,7 +26,7 @@ def _paths(out_dir: str) -> dict[str, str]:
     }
 
 
-def load_transactions(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def load_transactions(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append newly landed raw transactions to the processed table and return the table."""
     p = _paths(out_dir)
     query = start_incremental_load(
@@ -54,47 +54,36 @@ def incremental_transaction_load(
     return txns
 
 
-def city_running_totals(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Load new transactions, then advance the per-city running totals; return the current totals."""
+def _refreshed(spark: SparkSession, landing_dir: str, out_dir: str, totals: derived.PartialTotals, name: str) -> DataFrame:
+    """Load new transactions, sum up what was loaded and return the current totals."""
     p = _paths(out_dir)
     load_transactions(spark, landing_dir, out_dir)
-    query, sink = derived.start_city_running_totals(
-        spark, p["processed"], f"{p['derived']}/city_running_totals", f"{p['checkpoints']}/city_running_totals"
-    )
-    query.awaitTermination()
-    return sink.current(spark)
+    totals.refresh(spark, p["processed"], f"{p['derived']}/{name}")
+    return totals.current(spark, p["processed"], f"{p['derived']}/{name}")
+
+
+def city_running_totals(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Load new transactions, then advance the per-city running totals; return the current totals."""
+    return _refreshed(spark, landing_dir, out_dir, derived.CITY_TOTALS, "city_running_totals")
 
 
 def card_error_alerts(spark: SparkSession, landing_dir: str, out_dir: str, threshold: int = 3) -> DataFrame:
-    """Load new transactions, then advance the per-(card, day) error counts; return the alerts."""
-    p = _paths(out_dir)
-    load_transactions(spark, landing_dir, out_dir)
-    query, sink = derived.start_card_error_alerts(
-        spark, p["processed"], f"{p['derived']}/card_error_counts", f"{p['checkpoints']}/card_error_counts"
-    )
-    query.awaitTermination()
-    return derived.card_error_alerts(sink.current(spark), threshold)
+    """Load new transactions, emit the alerts that became due (``derived/card_alerts``); return all alerts."""
+    counts = _refreshed(spark, landing_dir, out_dir, derived.CARD_ERRORS, "card_error_counts")
+    return derived.emit_card_alerts(spark, counts, f"{_paths(out_dir)['derived']}/card_alerts_{threshold}", threshold)
 
 
 def hourly_merchant_volume(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Load new transactions, then advance hourly per-merchant windows; return all windows."""
+    """Load new transactions, append closed hours (``derived/closed_merchant_hours``); return all hours, open ones too."""
     p = _paths(out_dir)
-    load_transactions(spark, landing_dir, out_dir)
-    query, sink = derived.start_hourly_merchant_volume(
-        spark, p["processed"], f"{p['derived']}/hourly_merchant_volume", f"{p['checkpoints']}/hourly_merchant_volume"
-    )
-    query.awaitTermination()
-    return sink.current(spark)
+    volume = _refreshed(spark, landing_dir, out_dir, derived.HOURLY_VOLUME, "hourly_merchant_volume")
+    derived.append_closed_hours(spark, p["processed"], volume, f"{p['derived']}/closed_merchant_hours")
+    return volume
 
 
 def upsert_customer_metrics(
     spark: SparkSession, landing_dir: str, out_dir: str, users: DataFrame, cards: DataFrame
 ) -> DataFrame:
     """Load new transactions, then merge their per-client totals into the customer table; return it."""
-    p = _paths(out_dir)
-    load_transactions(spark, landing_dir, out_dir)
-    query, sink = derived.start_customer_upsert(
-        spark, p["processed"], users, cards, f"{p['derived']}/customer_financial_metrics", f"{p['checkpoints']}/customer_upsert"
-    )
-    query.awaitTermination()
-    return sink.current(spark)
+    totals = _refreshed(spark, landing_dir, out_dir, derived.CLIENT_TOTALS, "client_totals")
+    return derived.merge_customers(users, cards, totals, f"{_paths(out_dir)['derived']}/customer_financial_metrics")

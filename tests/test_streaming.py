@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cardlake.operators import cleaning, marts
 from cardlake.schemas import RAW_TRANSACTIONS
+from cardlake.sources.tables import RawTables
 from cardlake.streaming import runs
-from cardlake.streaming.incremental import IncrementalTransactionLoad, read_processed
+from cardlake.streaming.incremental import STORED_SCHEMA, IncrementalTransactionLoad, read_loads, read_processed, start_incremental_load
 
 
 def rec(i, amount, received, city="Boston", errors=None):
@@ -16,8 +21,8 @@ def rec(i, amount, received, city="Boston", errors=None):
             dt.datetime.fromisoformat(received))
 
 
-def land(spark, folder, rows):
-    spark.createDataFrame(rows, RAW_TRANSACTIONS).coalesce(1).write.mode("append").parquet(folder)
+def land(spark, folder, rows, files=4):
+    spark.createDataFrame(rows, RAW_TRANSACTIONS).repartition(files).write.mode("append").parquet(folder)
 
 
 def test_first_arrival_wins_and_restart_is_idempotent(spark, tmp_path):
@@ -39,11 +44,12 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     handler = IncrementalTransactionLoad(table)
     b0 = spark.createDataFrame([rec(1, "$10.00", "2020-01-05 10:00:00")], RAW_TRANSACTIONS)
     b1 = spark.createDataFrame([rec(1, "$11.00", "2020-01-06 10:00:00"), rec(2, "$2.00", "2020-01-06 10:00:00")], RAW_TRANSACTIONS)
-    handler(b0, 0)
-    handler(b1, 1)
+    handler.store(b0, "a-0")
+    handler.store(b1, "a-1")
     before = sorted(map(tuple, read_processed(spark, table).collect()))
-    handler(b1, 1)
-    handler(b0, 0)
+    handler.store(b1, "a-1")
+    handler.store(b0, "a-0")
+    handler.store(b1.unionByName(b0), "b-0")
     assert sorted(map(tuple, read_processed(spark, table).collect())) == before
     assert [r.transaction_id for r in read_processed(spark, table).orderBy("transaction_id").collect()] == [1, 2]
 
@@ -56,3 +62,66 @@ def test_city_totals_follow_the_stream(spark, tmp_path):
     land(spark, landing, [rec(1, "$99.00", "2020-01-07 10:00:00"), rec(3, "$1.00", "2020-01-07 10:00:00", "BOSTON")])
     second = {r.merchant_city: (r.total_transactions, r.total_spent) for r in runs.city_running_totals(spark, landing, out).collect()}
     assert second == {"BOSTON": (2, Decimal("11.00")), "AUSTIN": (1, Decimal("4.00"))}
+
+
+def test_replay_with_a_new_checkpoint_keeps_every_row(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "processed")
+    for i in (1, 2, 3):
+        land(spark, landing, [rec(i, f"${i}.00", f"2020-01-0{i} 10:00:00")], files=1)
+    for name, files in (("one", 1), ("two", 2)):
+        start_incremental_load(spark, landing, table, str(tmp_path / name), max_files_per_trigger=files).awaitTermination()
+        assert sorted(r.transaction_id for r in read_processed(spark, table).collect()) == [1, 2, 3]
+
+
+def batch_equivalent(spark, out, users, cards):
+    txns = read_loads(spark, f"{out}/processed/transactions")
+    return {
+        "cities": txns.where("merchant_city IS NOT NULL").groupBy("merchant_city").agg(F.count("*"), F.sum("amount")),
+        "errors": txns.where("has_error").groupBy("card_id", "transaction_date").agg(F.count("*").alias("n"), F.min("transaction_id")).where("n >= 3"),
+        "hours": txns.groupBy("merchant_id", F.date_trunc("hour", "event_time")).agg(F.count("*"), F.sum("amount")),
+        "customers": marts.customer_financial_metrics(users, txns, cards),
+    }
+
+
+def rows(df, *columns):
+    return sorted((tuple(r) for r in (df.select(*columns) if columns else df).collect()), key=str)
+
+
+def test_derived_tables_equal_the_batch_result_through_retries_and_restarts(spark, sf0001, tmp_path):
+    raw = RawTables(spark, sf0001)
+    users, cards = cleaning.clean_users(raw.users), cleaning.clean_cards(raw.cards)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "lake")
+
+    def derived_tables():
+        return {
+            "cities": runs.city_running_totals(spark, landing, out),
+            "errors": runs.card_error_alerts(spark, landing, out).select("card_id", "alert_date", "error_transactions", "first_error_id"),
+            "hours": runs.hourly_merchant_volume(spark, landing, out).select("merchant_id", "window_start", "transactions", "spend"),
+            "customers": runs.upsert_customer_metrics(spark, landing, out, users, cards),
+        }
+
+    for day in (1, 2):
+        errors = "Bad PIN" if day == 1 else "Bad CVV"
+        land(spark, landing, [rec(100 * day + i, f"${i}.50", f"2020-01-0{4 + day} 1{i % 10}:00:00", f"City {i % 3}", errors if i % 2 else None) for i in range(1, 9 - 4 * (day == 1))])
+        got = derived_tables()
+        want = batch_equivalent(spark, out, users, cards)
+        assert all(rows(got[name]) == rows(want[name]) for name in want)
+        # A retried load writes the same rows to new files.
+        path = f"{out}/processed/transactions"
+        for load in [r[0] for r in read_loads(spark, path).select("load").distinct().collect()]:
+            kept = spark.createDataFrame(read_loads(spark, path).where(F.col("load") == load).drop("load").collect(), T.StructType(STORED_SCHEMA.fields[:-1]))
+            kept.repartition(3).write.mode("overwrite").parquet(f"{path}/load={load}")
+        assert all(rows(table) == rows(want[name]) for name, table in derived_tables().items())
+    alerts = spark.read.parquet(f"{out}/derived/card_alerts_3")
+    assert alerts.count() == 1 == alerts.select("card_id", "alert_date").distinct().count()
+
+
+def test_late_records_and_closed_hours(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "lake")
+    land(spark, landing, [rec(1, "$1.00", "2020-01-05 10:00:00"), rec(2, "$2.00", "2020-01-07 10:00:00"), rec(3, "$4.00", "2020-01-07 10:00:01")])
+    (hour,) = runs.hourly_merchant_volume(spark, landing, out).collect()
+    assert (hour["transactions"], hour["spend"]) == (2, Decimal("3.00"))
+    closed = spark.read.parquet(f"{out}/derived/closed_merchant_hours")
+    assert closed.count() == 1
+    runs.hourly_merchant_volume(spark, landing, out)
+    assert spark.read.parquet(f"{out}/derived/closed_merchant_hours").count() == 1
