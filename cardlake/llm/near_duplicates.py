@@ -211,10 +211,10 @@ def near_duplicates(
     smallest id, or null. Other columns are not read.
 
     Copies share one set and are compared once. Sets in one band and different
-    groups are compared pair by pair once these pairs are few for the number of
-    sets. Until then, and for ``rounds`` rounds at most, every band compares its
-    sets with one of them, drawn anew, so a large group costs one comparison
-    per set.
+    groups are compared pair by pair once there are fewer such pairs than sets.
+    Until then, and for ``rounds`` rounds at most, each set is compared with one
+    other: every band draws one of its sets anew, and a set takes the first
+    drawn in its bands. So a large group costs one comparison per set and round.
     """
     sketch = sketch or SetSketch()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -223,25 +223,28 @@ def near_duplicates(
     sets = shingle_sets(docs, rows, members.select("node").distinct(), size)
     sets = stored(sets, "distinct-sets")
 
-    labels, links, size_of_members = members.select("node", F.col("node").alias("component")).distinct(), None, members.count()
+    labels, links = stored(members.select("node", F.col("node").alias("component")).distinct(), "components"), None
+    count = labels.count()
     for turn in range(rounds + 1):
         placed = stored(members.join(labels, "node"), "placed-members")
         apart = pairs_apart(placed)
         if not apart:
             break
-        every = turn == rounds or apart <= 4 * size_of_members
+        every = turn == rounds or apart <= count
         if every:
             chosen = placed.select("band", F.col("node").alias("dst"), F.col("component").alias("there"))
+            pairs = placed.join(chosen, "band").where("component < there").select(F.col("node").alias("src"), "dst").distinct()
         else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")
-            chosen = placed.groupBy("band").agg(F.min(order).alias("chosen")).select("band", F.col("chosen.node").alias("dst"), F.col("chosen.component").alias("there"))
-        pairs = placed.join(chosen, "band").where("component != there")
-        pairs = pairs.select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")).distinct()
-        new = stored(linked(pairs, sets, similarity, sketch), "links")
+            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("dst"), F.col("component").alias("there"))
+            chosen = placed.groupBy("band").agg(F.min(order).alias("chosen"))
+            pairs = placed.join(chosen, "band").where("component != chosen.there").groupBy(F.col("node").alias("src")).agg(F.min("chosen").alias("chosen"))
+            pairs = pairs.select("src", "chosen.dst")
+        new = stored(linked(stored(pairs, "pairs"), sets, similarity, sketch), "links")
         links = new if links is None else links.unionByName(new)
         if every:
             break
-        labels = lowered(labels, new)
+        # Links lead to few sets, so two steps bring a group's smallest label nearly everywhere.
+        labels = stored(lowered(lowered(labels, new), new), "components")
 
     labels = labels.select("node", F.col("node").alias("component")) if links is None else connected_components(links)
     first = rows.groupBy("node").agg(F.min("id").alias("first"))
