@@ -31,17 +31,9 @@ def parse_event_date(c: Column | str) -> Column:
     return F.to_date(_wall_clock(c))
 
 
-def event_time_utc(c: Column | str, spark: SparkSession | None = None) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC time; unreadable text gives NULL.
-
-    The parser reads wall-clock text in the session time zone; when that is not
-    UTC the value is shifted so the instant is the same as under UTC.
-    """
-    ts = _wall_clock(c)
-    spark = spark or SparkSession.getActiveSession()
-    if spark is not None and not session_is_utc(spark):
-        ts = F.from_utc_timestamp(ts, spark.conf.get("spark.sql.session.timeZone"))
-    return ts
+def event_time_utc(c: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC time in any session time zone; unreadable text gives NULL."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +00:00")), F.lit(EVENT_TIME_FORMAT + " xxx"))
 
 
 def _card_month(c: Column | str) -> Column:

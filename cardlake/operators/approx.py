@@ -15,10 +15,14 @@ from cardlake.functions.ratios import safe_ratio
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_clients_per_merchant(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per merchant (HyperLogLog++, relative std. error ``rsd``) and exact volume."""
+def approx_distinct_clients_per_merchant(transactions: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct clients per merchant and exact volume.
+
+    The sketch is exact while a merchant has few clients, so small merchants
+    stay within the tolerance too.
+    """
     return transactions.groupBy("merchant_id").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log2_buckets)).cast("double").alias("approx_clients"),
         F.count("*").alias("transactions"),
     )
 
@@ -56,39 +60,23 @@ def approx_top_merchants(transactions: DataFrame, min_share: float = 0.01) -> Da
     )
 
 
-def stratified_sample(
-    df: DataFrame,
-    stratum: str,
-    row_key: str,
-    fraction: float = 0.01,
-    seed: int = 42,
-    max_rows_per_cell: int = 1_000_000,
-) -> DataFrame:
-    """A reproducible sample of about ``fraction`` of the rows of every stratum.
-
-    Each stratum is cut into cells of at most ``max_rows_per_cell`` rows by a
-    seeded hash, and each cell keeps its ``round(fraction * size)`` rows with
-    the smallest seeded hash. A stratum's sample size is thus within half a
-    row per cell of ``fraction * n`` (exact for strata up to one cell), the
-    same seed gives the same rows, and a stratum holding a third of all rows
-    is still spread over many tasks.
+def stratified_sample(df: DataFrame, stratum: str, row_key: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample: of every stratum's ``n`` rows the ``round(fraction * n)`` with the smallest seeded hash.
+
+    Rows are counted per stratum and range of hashes first, which tells the
+    ranges that the sample lies in. Only rows in these ranges are shuffled and
+    ranked, about ``fraction`` of the table, and a stratum with a third of all
+    rows is spread over many tasks.
     """
-    sizes = df.groupBy(stratum).agg(F.count("*").alias("__n"))
-    cells = F.greatest(F.lit(1), F.ceil(F.col("__n") / max_rows_per_cell))
-    keyed = (
-        df.join(sizes, df[stratum].eqNullSafe(sizes[stratum]), "inner")
-        .drop(sizes[stratum])
-        .withColumn("__cell", F.pmod(F.xxhash64(F.col(row_key), F.lit(seed + 1)), cells))
-        .withColumn("__h", F.xxhash64(F.col(row_key), F.lit(seed)))
-    )
-    cell = Window.partitionBy(stratum, "__cell")
-    ordered = cell.orderBy("__h", row_key)
-    return (
-        keyed.withColumn("__m", F.count("*").over(cell))
-        .withColumn("__pos", F.row_number().over(ordered))
-        .where(F.col("__pos") <= F.round(F.col("__m") * fraction))
-        .select(*df.columns)
-    )
+    keyed = df.withColumn("__h", F.xxhash64(F.col(row_key), F.lit(seed))).withColumn("__range", F.shiftright("__h", 54))
+    counts = keyed.groupBy(F.col(stratum).alias("__s"), F.col("__range").alias("__r")).agg(F.count("*").alias("__n"))
+    whole = Window.partitionBy("__s")
+    before = F.coalesce(F.sum("__n").over(whole.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    take = F.round(F.sum("__n").over(whole) * fraction) - before
+    ranges = counts.select("__s", "__r", take.alias("__take")).where("__take > 0")
+    chosen = keyed.join(ranges, keyed[stratum].eqNullSafe(F.col("__s")) & (F.col("__range") == F.col("__r")))
+    place = F.row_number().over(Window.partitionBy("__s", "__r").orderBy("__h", row_key))
+    return chosen.withColumn("__pos", place).where(F.col("__pos") <= F.col("__take")).select(*df.columns)
 
 
 def stratified_state_sample(transactions: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -18,6 +18,7 @@ from cardlake.functions.money import MONEY_SUM
 from cardlake.functions.ratios import safe_ratio
 from cardlake.operators.cleaning import CLEAN_CTES_SQL
 from cardlake.operators.sequences import previous_in_sequence, running_totals
+from cardlake.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -139,6 +140,8 @@ def client_amount_outliers(transactions: DataFrame, z_limit: float = 3.0, min_hi
         .where((F.col("__n") >= min_history) & (F.col("client_stddev") > 0))
         .drop("__n")
     )
+    checkpoint_root(transactions.sparkSession)
+    stats = stats.checkpoint()  # a join with stored rows lets Spark split a heavy client over several tasks
     z = (F.col("amount").cast("double") - F.col("client_mean")) / F.col("client_stddev")
     return (
         transactions.select("transaction_id", "client_id", "amount")
@@ -218,6 +221,8 @@ def customer_rfm_segments(transactions: DataFrame, as_of: dt.date | str | None =
         .withColumn("recency_days", F.datediff(ref, F.col("__last")))
         .drop("__last")
     )
+    checkpoint_root(transactions.sparkSession)
+    per_client = per_client.checkpoint()  # ranked three times; the transactions are read once
     n = per_client.select(F.count("*")).scalar()
     ranked = global_rank(per_client, -F.col("recency_days"), "__r")
     ranked = global_rank(ranked, F.col("frequency"), "__f")

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.money import MONEY_SUM
-from cardlake.functions.ratios import mean_of
+from cardlake.functions.ratios import mean_of, safe_ratio
 from cardlake.operators.cleaning import CLEAN_COMPAT_CTES_SQL, CLEAN_CTES_SQL
-from cardlake.operators.reports import entry_method_split
+from cardlake.operators.reports import entry_method_split, error_types
 
 CARD_KEY = ["card_id", "client_id"]
 
@@ -255,6 +255,33 @@ def brand_type_cube(cards: DataFrame) -> DataFrame:
     ).select("card_brand", "card_type", "brand_total", "type_total", "cards", "credit_limit")
 
 
+def card_type_error_rates(cards: DataFrame, transactions_with_errors: DataFrame) -> DataFrame:
+    """Error rate and error mix per card type and brand.
+
+    A transaction counts once for each card row with its card id. Input carries
+    the surviving record's error text as ``raw_errors``. One row per product and
+    error type; a product without errors has one row with a NULL type.
+    Transactions are summed up per card before they meet the cards.
+    """
+    used = transactions_with_errors.where("card_id IS NOT NULL")
+    per_card = used.groupBy("card_id").agg(F.count("*").alias("n"), F.count_if("has_error").alias("bad"))
+    per_type = used.select("card_id", F.explode(error_types("raw_errors")).alias("error_type")).groupBy("card_id", "error_type").agg(F.count("*").alias("listed"))
+    products = cards.where("card_type IS NOT NULL").select("card_id", "card_type", "card_brand")
+    totals = products.join(per_card, "card_id").groupBy("card_type", "card_brand").agg(F.sum("n").alias("transactions"), F.sum("bad").alias("error_transactions"))
+    mix = products.join(per_type, "card_id").groupBy("card_type", "card_brand", "error_type").agg(F.sum("listed").alias("type_transactions"))
+    same = F.expr("t.card_type = m.card_type AND t.card_brand <=> m.card_brand")
+    return totals.alias("t").join(mix.alias("m"), same, "left").select(
+        "t.card_type",
+        "t.card_brand",
+        "error_type",
+        "transactions",
+        "error_transactions",
+        safe_ratio("error_transactions", "transactions").alias("error_rate"),
+        F.coalesce("type_transactions", F.lit(0)).cast("bigint").alias("type_transactions"),
+        F.expr("try_divide(coalesce(type_transactions, 0), double(error_transactions))").alias("type_share"),
+    )
+
+
 # --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 CARD_TYPE_CREDIT_METRICS_SQL = f"""WITH {CLEAN_CTES_SQL}
@@ -346,3 +373,18 @@ BRAND_TYPE_CUBE_SQL = f"""WITH {CLEAN_CTES_SQL}
 SELECT card_brand, card_type, grouping(card_brand) = 1 AS brand_total, grouping(card_type) = 1 AS type_total,
        count(*) AS cards, CAST(sum(credit_limit) AS DECIMAL(22,2)) AS credit_limit
 FROM clean_cards GROUP BY CUBE (card_brand, card_type)"""
+
+CARD_TYPE_ERROR_RATES_SQL = f"""WITH {CLEAN_CTES_SQL},
+matches AS (
+    SELECT card_type, card_brand, transaction_id, has_error, raw_errors, row_number() OVER () AS match
+    FROM clean_cards JOIN clean_transactions USING (card_id) WHERE card_type IS NOT NULL
+),
+totals AS (
+    SELECT card_type, card_brand, count(*) AS transactions, count(*) FILTER (has_error) AS error_transactions FROM matches GROUP BY ALL
+),
+pieces AS (SELECT DISTINCT card_type, card_brand, match, trim(piece) AS error_type FROM matches, unnest(string_split(raw_errors, ',')) AS u(piece)),
+mix AS (SELECT card_type, card_brand, error_type, count(*) AS n FROM pieces WHERE error_type <> '' GROUP BY ALL)
+SELECT t.card_type, t.card_brand, error_type, transactions, error_transactions,
+       CAST(error_transactions AS DOUBLE) / transactions AS error_rate, coalesce(n, 0) AS type_transactions,
+       CAST(coalesce(n, 0) AS DOUBLE) / nullif(error_transactions, 0) AS type_share
+FROM totals t LEFT JOIN mix m ON t.card_type = m.card_type AND t.card_brand IS NOT DISTINCT FROM m.card_brand"""

@@ -17,36 +17,37 @@ from pyspark.sql import functions as F
 from cardlake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """``(node, component)`` for every node of the undirected ``edges(src, dst)``; a component is named by its smallest node."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges(src, dst)``; a component is named by its smallest node.
+
+    Labels only ever fall, so rounds go on until none changes. The label of a
+    label is looked up once per distinct label, not once per node, so a giant
+    component costs no more than a small one.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour = (
             both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("nl").alias("nl"))
         )
-        spread = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        further = (
+            labels.select("label").distinct().join(labels.select(F.col("node").alias("label"), F.col("label").alias("next")), "label").where("next < label")
         )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        lowered = (
+            labels.join(neighbour, "node")
+            .join(further, "label", "left")
+            .select("node", F.least("label", "nl", "next").alias("label"), (F.least("nl", "next") < F.col("label")).alias("changed"))
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        labels = lowered.drop("changed")
+        if lowered.where("changed").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def card_links(cards: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +66,8 @@ def card_links(cards: DataFrame, transactions: DataFrame) -> tuple[DataFrame, Da
         .distinct()
         .join(known_ids, "card_id", "left_semi")
     )
-    attached = owners.unionByName(users).distinct()
+    checkpoint_root(cards.sparkSession)
+    attached = owners.unionByName(users).distinct().checkpoint()  # used several times; the inputs are read once
     linking = (
         attached.groupBy("card_id")
         .agg(F.count("*").alias("__k"), F.min("client_id").alias("hub"))

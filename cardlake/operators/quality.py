@@ -23,7 +23,6 @@ from cardlake.operators import cleaning
 from cardlake.operators.cleaning import CLEAN_CTES_SQL
 from cardlake.schemas import SENSITIVE_CARD_COLUMNS
 
-REPORT_SCHEMA = "table_name string, rule string, rows_checked bigint, rows_failed bigint"
 SPEND_TOTAL = T.DecimalType(32, 2)
 
 
@@ -53,9 +52,22 @@ def duplicate_counts(valid: DataFrame, table: str, rule: str, keys: list[str]) -
     return _stack_rules(one, table, [rule], "__checked")
 
 
-def _flagged_counts(df: DataFrame, table: str, flags: Mapping[str, Column]) -> DataFrame:
-    one = df.agg(F.count("*").alias("__checked"), *[F.count_if(p).alias(n) for n, p in flags.items()])
-    return _stack_rules(one, table, list(flags), "__checked")
+def orphan_totals(transactions: DataFrame, users: DataFrame, cards: DataFrame) -> DataFrame:
+    """One row: processed transactions and those without a processed user or card, by count and spend.
+
+    Transactions are summed up per client and card before they meet the ids,
+    so a heavy client costs one row per card.
+    """
+    per_pair = transactions.groupBy("client_id", "card_id").agg(F.count("*").alias("__n"), F.sum("amount").alias("__spend"))
+    flagged = orphan_flags(per_pair, users, cards)
+    total = lambda value, flag: F.coalesce(F.sum(F.when(F.col(flag), F.col(value))), F.lit(0))
+    return flagged.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("__checked"),
+        total("__n", "missing_user").alias("orphan_client"),
+        total("__n", "missing_card").alias("orphan_card"),
+        F.sum(F.when(F.col("missing_user"), F.col("__spend"))).alias("orphan_client_spend"),
+        F.sum(F.when(F.col("missing_card"), F.col("__spend"))).alias("unknown_card_spend"),
+    )
 
 
 def orphan_flags(transactions: DataFrame, users: DataFrame, cards: DataFrame) -> DataFrame:
@@ -109,19 +121,17 @@ def data_quality_report(
     txns = cleaning.clean_transactions(raw_transactions)
     users = cleaning.clean_users(raw_users)
     cards = cleaning.clean_cards(raw_cards, as_of=as_of)
-    orphans = orphan_flags(txns.select("client_id", "card_id"), users, cards)
+    orphans = orphan_totals(txns, users, cards)
 
     parts = [
         row_rule_counts(txn_typed, "card_txns", txn_rules),
         duplicate_counts(cleaning.valid_transactions(txn_typed), "card_txns", "duplicate_id", ["transaction_id"]),
-        _flagged_counts(
-            orphans, "card_txns", {"orphan_client": F.col("missing_user"), "orphan_card": F.col("missing_card")}
-        ),
+        _stack_rules(orphans, "card_txns", ["orphan_client", "orphan_card"], "__checked"),
         row_rule_counts(user_typed, "card_holders", user_rules),
         duplicate_counts(cleaning.valid_users(user_typed), "card_holders", "duplicate_id", ["client_id"]),
         row_rule_counts(card_typed, "payment_cards", card_rules),
         duplicate_counts(cleaning.valid_cards(card_typed), "payment_cards", "duplicate_key", ["card_id", "client_id"]),
-        _flagged_counts(shared_card_flags(cards), "payment_cards", {"shared_card_id": F.col("shared_id")}),
+        row_rule_counts(shared_card_flags(cards), "payment_cards", {"shared_card_id": F.col("shared_id")}),
     ]
     report = parts[0]
     for part in parts[1:]:
@@ -262,16 +272,16 @@ def curated_spend_reconciliation(
         cols = [values.get(n, F.lit(None)).cast(SPEND_TOTAL).alias(n) for n in names]
         return df.agg(*cols)
 
-    flagged = orphan_flags(transactions.select("client_id", "card_id", "amount"), users, cards)
+    orphans = orphan_totals(transactions, users, cards)
     combined = (
         part(transactions, clean_spend=F.sum("amount"))
         .unionByName(part(merchants, merchant_spend=F.sum("total_spend")))
         .unionByName(part(customers, customer_spend=F.sum("total_spent")))
         .unionByName(
             part(
-                flagged,
-                orphan_client_spend=F.sum(F.when(F.col("missing_user"), F.col("amount"))),
-                unknown_card_spend=F.sum(F.when(F.col("missing_card"), F.col("amount"))),
+                orphans,
+                orphan_client_spend=F.sum("orphan_client_spend"),
+                unknown_card_spend=F.sum("unknown_card_spend"),
             )
         )
     )
@@ -321,19 +331,19 @@ def late_arrivals(raw_transactions: DataFrame, lateness_hours: int = 48) -> Data
     """Per month of arrival (UTC): records with a readable purchase time, late ones, worst delay in days."""
     event = event_time_utc("date")
     timed = raw_transactions.select("received_at", event.alias("event_time")).where(F.col("event_time").isNotNull())
-    delay_seconds = F.col("received_at").cast("long") - F.col("event_time").cast("long")
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     return (
         timed.groupBy(F.trunc(utc_date("received_at"), "month").alias("received_month"))
         .agg(
             F.count("*").alias("records"),
-            F.count_if(delay_seconds > lateness_hours * 3600).alias("late_records"),
-            F.max(delay_seconds).alias("__max_delay"),
+            F.count_if(delay > lateness_hours * 3_600_000_000).alias("late_records"),
+            F.max(delay).alias("__max_delay"),
         )
         .select(
             "received_month",
             "records",
             "late_records",
-            F.floor(F.col("__max_delay") / 86400).cast("bigint").alias("max_delay_days"),
+            F.floor(F.col("__max_delay") / 86_400_000_000).cast("bigint").alias("max_delay_days"),
         )
     )
 
@@ -381,7 +391,6 @@ def profile_raw_tables(raw_transactions: DataFrame, raw_users: DataFrame, raw_ca
 __all__ = [
     "EVENT_TIME_FORMAT",
     "MONEY_SUM",
-    "REPORT_SCHEMA",
     "conflicting_duplicates",
     "curated_spend_reconciliation",
     "data_quality_report",

@@ -191,6 +191,11 @@ def online_share_by_month(transactions: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- errors
 
 
+def error_types(errors: str) -> Column:
+    """The distinct problems that a comma-separated error text lists."""
+    return F.array_distinct(F.filter(F.transform(F.split(F.col(errors), ","), lambda s: F.trim(s)), lambda s: s != ""))
+
+
 def error_type_breakdown(transactions_with_errors: DataFrame) -> DataFrame:
     """Authorization problems: transactions and spend per error type.
 
@@ -199,12 +204,9 @@ def error_type_breakdown(transactions_with_errors: DataFrame) -> DataFrame:
     listed twice in one text counted once. ``share`` is over all processed
     transactions, errors or not.
     """
-    types = F.array_distinct(
-        F.filter(F.transform(F.split(F.col("raw_errors"), ","), lambda s: F.trim(s)), lambda s: s != "")
-    )
     per_type = (
         transactions_with_errors.where(F.col("raw_errors").isNotNull())
-        .select(F.explode(types).alias("error_type"), "amount")
+        .select(F.explode(error_types("raw_errors")).alias("error_type"), "amount")
         .groupBy("error_type")
         .agg(F.count("*").alias("transactions"), F.sum("amount").cast(MONEY_SUM).alias("spend"))
     )
@@ -212,6 +214,23 @@ def error_type_breakdown(transactions_with_errors: DataFrame) -> DataFrame:
     return per_type.withColumn("share", safe_ratio("transactions", total))
 
 
+def merchant_repeat_customers(transactions: DataFrame) -> DataFrame:
+    """Per merchant: its customers, and those who bought there in two or more calendar months.
+
+    Transactions collapse to one row per merchant and customer before merchants
+    are summed up, so a merchant with a tenth of all sales is spread over many
+    tasks.
+    """
+    month = F.trunc("transaction_date", "month")
+    visits = (
+        transactions.where("merchant_id IS NOT NULL AND transaction_date IS NOT NULL")
+        .groupBy("merchant_id", "client_id")
+        .agg((F.min(month) < F.max(month)).alias("returned"))
+    )
+    per_merchant = visits.groupBy("merchant_id").agg(F.count("*").alias("customers"), F.count_if("returned").alias("repeat_customers"))
+    return per_merchant.withColumn("repeat_share", safe_ratio("repeat_customers", "customers"))
+
+
 # --------------------------------------------------------------------------- DuckDB statements used as test oracles
 
 _CITY_SELECT = """
@@ -287,3 +306,12 @@ pieces AS (
 SELECT error_type, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(22,2)) AS spend,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM clean_transactions) AS share
 FROM pieces GROUP BY error_type"""
+
+MERCHANT_REPEAT_CUSTOMERS_SQL = f"""WITH {CLEAN_CTES_SQL},
+visits AS (
+    SELECT merchant_id, client_id, count(DISTINCT date_trunc('month', transaction_date)) AS months
+    FROM clean_transactions WHERE merchant_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL
+)
+SELECT merchant_id, count(*) AS customers, count(*) FILTER (months > 1) AS repeat_customers,
+       CAST(count(*) FILTER (months > 1) AS DOUBLE) / count(*) AS repeat_share
+FROM visits GROUP BY merchant_id"""

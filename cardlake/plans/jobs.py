@@ -1,16 +1,15 @@
-"""Runnable jobs: each takes a session and the folder holding the raw tables.
+"""Runnable jobs: each takes a session and where its tables are.
 
 A job reads ``card_txns``, ``card_holders``, ``payment_cards`` and
 ``mcc_codes`` from ``<source_dir>/<table>.parquet`` with their declared
-schemas, composes the operators and returns a DataFrame. Jobs that publish
-a table write it under a fresh folder in the session's shared checkpoint
-storage and return the table read back from there.
+schemas, composes the operators and returns a DataFrame. Instead of a folder
+name it takes a ``Source``, to read CSV files or a written processed layer, to
+set the reference day, and to say where and how tables are published.
+Reports on the processed layer scan just the columns they use.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import cards as card_reports
@@ -18,65 +17,88 @@ from cardlake.operators import approx, behavior, cleaning, graph, marts, quality
 from cardlake.operators import customers as customer_reports
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet
-from cardlake.sources.tables import RawTables
+from cardlake.sources.tables import RawTables, Source
 
 
 class Inputs:
-    """Processed inputs of one job, built lazily from the raw folder."""
+    """Processed inputs of one job: built lazily from raw tables, or read from a written processed layer."""
+
+    def __init__(self, spark: SparkSession, source: Source | str, compat: bool = False):
+        self.spark, self.source, self.compat = spark, Source.of(source), compat
+        self.as_of = self.source.as_of
+
+    @property
+    def raw(self) -> RawTables:
+        return raw_tables(self.spark, self.source)
 
-    def __init__(self, spark: SparkSession, source_dir: str, compat: bool = False, as_of: dt.date | str | None = None):
-        self.raw = RawTables(spark, source_dir)
-        self.compat = compat
-        self.as_of = as_of
+    def _processed(self, name: str) -> DataFrame | None:
+        if self.source.kind != "processed":
+            return None
+        return self.spark.read.parquet(f"{self.source.folder.rstrip('/')}/processed/{name}")
 
     def transactions(self, keep_raw: tuple[str, ...] = ()) -> DataFrame:
-        return cleaning.clean_transactions(self.raw.transactions, self.compat, keep_raw)
+        written = self._processed("transactions")
+        if written is None:
+            return cleaning.clean_transactions(self.raw.transactions, self.compat, keep_raw)
+        if keep_raw:
+            raise ValueError(f"this job needs raw tables: the processed layer does not keep {', '.join(keep_raw)}")
+        return written
 
     def users(self) -> DataFrame:
-        return cleaning.clean_users(self.raw.users, self.compat)
+        written = self._processed("users")
+        return cleaning.clean_users(self.raw.users, self.compat) if written is None else written
 
     def cards(self) -> DataFrame:
-        return cleaning.clean_cards(self.raw.cards, self.compat, self.as_of)
+        written = self._processed("cards")
+        return cleaning.clean_cards(self.raw.cards, self.compat, self.as_of) if written is None else written
 
     def customers(self) -> DataFrame:
         return marts.customer_financial_metrics(self.users(), self.transactions(), self.cards(), self.compat)
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, mode: str = "error") -> DataFrame:
-    target = scratch_dir(spark, name)
-    write_parquet(df, target, mode)
+def raw_tables(spark: SparkSession, source: Source | str) -> RawTables:
+    source = Source.of(source)
+    if source.kind not in ("raw", "csv"):
+        raise ValueError(f"this job needs raw tables, not {source.kind} ones")
+    return RawTables(spark, source.folder, "csv" if source.kind == "csv" else "parquet")
+
+
+def _publish(spark: SparkSession, df: DataFrame, name: str, source: Source | str) -> DataFrame:
+    source = Source.of(source)
+    target = f"{source.out_dir.rstrip('/')}/{name}" if source.out_dir else scratch_dir(spark, name)
+    write_parquet(df, target, source.mode)
     return spark.read.parquet(target)
 
 
 # --------------------------------------------------------------------------- processed layer
 
 
-def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Processed transactions, written as Parquet and read back."""
-    return _publish(spark, Inputs(spark, source_dir).transactions(), "processed-transactions")
+    return _publish(spark, Inputs(spark, source_dir).transactions(), "processed-transactions", source_dir)
 
 
-def clean_transactions_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_transactions_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Processed transactions with the legacy arithmetic, written as Parquet."""
-    return _publish(spark, Inputs(spark, source_dir, compat=True).transactions(), "processed-transactions-compat")
+    return _publish(spark, Inputs(spark, source_dir, compat=True).transactions(), "processed-transactions-compat", source_dir)
 
 
-def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_users(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Processed users, written as Parquet and read back."""
-    return _publish(spark, Inputs(spark, source_dir).users(), "processed-users")
+    return _publish(spark, Inputs(spark, source_dir).users(), "processed-users", source_dir)
 
 
-def clean_users_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_users_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Processed users with unsigned money, in the legacy arithmetic."""
     return Inputs(spark, source_dir, compat=True).users()
 
 
-def clean_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_cards(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Processed cards (no card numbers or security codes), written as Parquet and read back."""
-    return _publish(spark, Inputs(spark, source_dir).cards(), "processed-cards")
+    return _publish(spark, Inputs(spark, source_dir).cards(), "processed-cards", source_dir)
 
 
-def clean_cards_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_cards_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Processed cards with unsigned credit limits, in the legacy arithmetic."""
     return Inputs(spark, source_dir, compat=True).cards()
 
@@ -84,17 +106,17 @@ def clean_cards_compat(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- curated layer
 
 
-def customer_financial_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_financial_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Curated customer table, written as Parquet and read back."""
-    return _publish(spark, Inputs(spark, source_dir).customers(), "curated-customer-financial-metrics")
+    return _publish(spark, Inputs(spark, source_dir).customers(), "curated-customer-financial-metrics", source_dir)
 
 
-def customer_financial_metrics_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_financial_metrics_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Customer table with the legacy join inflation."""
     return Inputs(spark, source_dir, compat=True).customers()
 
 
-def card_usage_risk_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_usage_risk_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Curated card table, written as Parquet and read back."""
     inp = Inputs(spark, source_dir)
     return _publish(
@@ -102,19 +124,19 @@ def card_usage_risk_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def card_usage_risk_metrics_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_usage_risk_metrics_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Card table over compat inputs (chip count counts swipe and online payments)."""
     inp = Inputs(spark, source_dir, compat=True)
     return marts.card_usage_risk_metrics(inp.cards(), inp.transactions())
 
 
-def merchant_geography_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_geography_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Curated merchant geography table, written as Parquet and read back."""
     inp = Inputs(spark, source_dir)
-    return _publish(spark, marts.merchant_geography_metrics(inp.transactions()), "curated-merchant-geography-metrics")
+    return _publish(spark, marts.merchant_geography_metrics(inp.transactions()), "curated-merchant-geography-metrics", source_dir)
 
 
-def merchant_geography_metrics_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_geography_metrics_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Merchant geography over compat transactions (refunds count as spend)."""
     return marts.merchant_geography_metrics(Inputs(spark, source_dir, compat=True).transactions())
 
@@ -122,155 +144,164 @@ def merchant_geography_metrics_compat(spark: SparkSession, source_dir: str) -> D
 # --------------------------------------------------------------------------- reports
 
 
-def city_transaction_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_transaction_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.city_transaction_metrics(Inputs(spark, source_dir).transactions())
 
 
-def city_transaction_metrics_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_transaction_metrics_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.city_transaction_metrics(Inputs(spark, source_dir, compat=True).transactions())
 
 
-def top_cities_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_cities_by_volume(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.top_cities_by_volume(Inputs(spark, source_dir).transactions())
 
 
-def city_error_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_error_ranking(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.city_error_ranking(Inputs(spark, source_dir).transactions())
 
 
-def state_spend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_spend_summary(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.state_spend_summary(Inputs(spark, source_dir).transactions())
 
 
-def merchant_category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_category_spend(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return reports.merchant_category_spend(inp.transactions(), inp.raw.mcc_codes)
 
 
-def spend_rollup_state_city(spark: SparkSession, source_dir: str) -> DataFrame:
+def spend_rollup_state_city(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.spend_rollup_state_city(Inputs(spark, source_dir).transactions())
 
 
-def mcc_chip_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+def mcc_chip_pivot(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.mcc_chip_pivot(Inputs(spark, source_dir).transactions())
 
 
-def monthly_transaction_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_transaction_volume(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.monthly_transaction_volume(Inputs(spark, source_dir).transactions())
 
 
-def online_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def online_share_by_month(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.online_share_by_month(Inputs(spark, source_dir).transactions())
 
 
-def error_type_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def error_type_breakdown(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return reports.error_type_breakdown(Inputs(spark, source_dir).transactions(keep_raw=("errors",)))
 
 
-def card_type_credit_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_repeat_customers(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    return reports.merchant_repeat_customers(Inputs(spark, source_dir).transactions())
+
+
+def card_type_error_rates(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    inp = Inputs(spark, source_dir)
+    return card_reports.card_type_error_rates(inp.cards(), inp.transactions(keep_raw=("errors",)))
+
+
+def card_type_credit_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return card_reports.card_type_credit_metrics(Inputs(spark, source_dir).cards())
 
 
-def card_type_spend_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_type_spend_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.card_type_spend_metrics(inp.cards(), inp.transactions())
 
 
-def card_type_spend_metrics_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_type_spend_metrics_compat(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir, compat=True)
     return card_reports.card_type_spend_metrics(inp.cards(), inp.transactions(), compat=True)
 
 
-def most_used_card_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def most_used_card_type(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.most_used_card_type(inp.cards(), inp.transactions())
 
 
-def chip_vs_non_chip(spark: SparkSession, source_dir: str) -> DataFrame:
+def chip_vs_non_chip(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.chip_vs_non_chip(inp.cards(), inp.transactions())
 
 
-def expired_card_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def expired_card_usage(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.expired_card_usage(inp.cards(), inp.transactions())
 
 
-def card_brand_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_brand_metrics(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.card_brand_metrics(inp.cards(), inp.transactions())
 
 
-def dark_web_card_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+def dark_web_card_exposure(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.dark_web_card_exposure(inp.cards(), inp.transactions())
 
 
-def card_expiry_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_expiry_calendar(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.card_expiry_calendar(inp.cards(), inp.transactions())
 
 
-def card_activation_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_activation_lag(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return card_reports.card_activation_lag(inp.cards(), inp.transactions())
 
 
-def stale_pin_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+def stale_pin_cards(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
-    return card_reports.stale_pin_cards(inp.cards(), inp.transactions())
+    return card_reports.stale_pin_cards(inp.cards(), inp.transactions(), inp.as_of)
 
 
-def shared_card_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+def shared_card_ids(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return card_reports.shared_card_ids(Inputs(spark, source_dir).cards())
 
 
-def brand_type_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def brand_type_cube(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return card_reports.brand_type_cube(Inputs(spark, source_dir).cards())
 
 
-def credit_score_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+def credit_score_by_age(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.credit_score_by_age(Inputs(spark, source_dir).users())
 
 
-def income_band_credit_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def income_band_credit_scores(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.income_band_credit_scores(Inputs(spark, source_dir).users())
 
 
-def spending_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+def spending_by_age(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.spending_by_age(Inputs(spark, source_dir).customers())
 
 
-def age_band_spending(spark: SparkSession, source_dir: str) -> DataFrame:
+def age_band_spending(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.age_band_spending(Inputs(spark, source_dir).customers())
 
 
-def gender_spend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def gender_spend_summary(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.gender_spend_summary(Inputs(spark, source_dir).customers())
 
 
-def credit_income_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+def credit_income_ratios(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.credit_income_ratios(Inputs(spark, source_dir).customers())
 
 
-def debt_to_income_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+def debt_to_income_bands(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.debt_to_income_bands(Inputs(spark, source_dir).customers())
 
 
-def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.customer_lifetime_value(Inputs(spark, source_dir).customers())
 
 
-def customer_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_monthly_spend(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return customer_reports.customer_monthly_spend(Inputs(spark, source_dir).transactions())
 
 
-def credit_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+def credit_utilization(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return customer_reports.credit_utilization(inp.users(), inp.cards(), inp.transactions())
 
 
-def customers_without_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def customers_without_activity(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return customer_reports.customers_without_activity(inp.users(), inp.cards(), inp.transactions())
 
@@ -278,30 +309,30 @@ def customers_without_activity(spark: SparkSession, source_dir: str) -> DataFram
 # --------------------------------------------------------------------------- quality
 
 
-def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Rule counts per raw table, written as Parquet next to a processed layer and read back."""
-    raw = RawTables(spark, source_dir)
+    raw = raw_tables(spark, source_dir)
     report = quality.data_quality_report(raw.transactions, raw.users, raw.cards)
-    return _publish(spark, report, "quality-data-quality-report")
+    return _publish(spark, report, "quality-data-quality-report", source_dir)
 
 
-def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Quarantined raw records, written as Parquet and read back."""
-    raw = RawTables(spark, source_dir)
-    return _publish(spark, quality.rejected_rows(raw.transactions, raw.users, raw.cards), "quality-rejected-rows")
+    raw = raw_tables(spark, source_dir)
+    return _publish(spark, quality.rejected_rows(raw.transactions, raw.users, raw.cards), "quality-rejected-rows", source_dir)
 
 
-def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = RawTables(spark, source_dir)
+def profile_raw_tables(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    raw = raw_tables(spark, source_dir)
     return quality.profile_raw_tables(raw.transactions, raw.users, raw.cards)
 
 
-def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = RawTables(spark, source_dir)
+def row_count_reconciliation(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    raw = raw_tables(spark, source_dir)
     return quality.row_count_reconciliation(raw.transactions, raw.users, raw.cards)
 
 
-def curated_spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def curated_spend_reconciliation(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     txns, users, cards = inp.transactions(), inp.users(), inp.cards()
     return quality.curated_spend_reconciliation(
@@ -313,82 +344,82 @@ def curated_spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_transactions(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return quality.orphan_transactions(inp.transactions(), inp.users(), inp.cards())
 
 
-def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.conflicting_duplicates(RawTables(spark, source_dir).transactions)
+def conflicting_duplicates(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    return quality.conflicting_duplicates(raw_tables(spark, source_dir).transactions)
 
 
-def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.late_arrivals(RawTables(spark, source_dir).transactions)
+def late_arrivals(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    return quality.late_arrivals(raw_tables(spark, source_dir).transactions)
 
 
-def enforce_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+def enforce_raw_schema(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Raw transactions bound to their declared schema by name; bad values become NULL."""
-    return RawTables(spark, source_dir).transactions
+    return raw_tables(spark, source_dir).transactions
 
 
 # --------------------------------------------------------------------------- behaviour
 
 
-def card_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_running_spend(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.card_running_spend(Inputs(spark, source_dir).transactions())
 
 
-def transaction_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_gaps(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.transaction_gaps(Inputs(spark, source_dir).transactions())
 
 
-def rolling_30day_client_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def rolling_30day_client_spend(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.rolling_30day_client_spend(Inputs(spark, source_dir).transactions())
 
 
-def card_velocity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_velocity_alerts(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.card_velocity_alerts(Inputs(spark, source_dir).transactions(keep_raw=("date",)))
 
 
-def card_usage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_usage_sessions(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.card_usage_sessions(Inputs(spark, source_dir).transactions(keep_raw=("date",)))
 
 
-def client_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_amount_outliers(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.client_amount_outliers(Inputs(spark, source_dir).transactions())
 
 
-def first_month_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+def first_month_cohorts(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.first_month_cohorts(Inputs(spark, source_dir).transactions())
 
 
-def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return behavior.customer_rfm_segments(Inputs(spark, source_dir).transactions())
+def customer_rfm_segments(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    return behavior.customer_rfm_segments(Inputs(spark, source_dir).transactions(), Source.of(source_dir).as_of)
 
 
-def card_spend_rank_within_client(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_spend_rank_within_client(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.card_spend_rank_within_client(Inputs(spark, source_dir).transactions())
 
 
 # --------------------------------------------------------------------------- sketches, samples, graph
 
 
-def approx_distinct_clients_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_clients_per_merchant(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return approx.approx_distinct_clients_per_merchant(Inputs(spark, source_dir).transactions())
 
 
-def approx_amount_quantiles_by_mcc(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_amount_quantiles_by_mcc(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return approx.approx_amount_quantiles_by_mcc(Inputs(spark, source_dir).transactions())
 
 
-def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_top_merchants(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return approx.approx_top_merchants(Inputs(spark, source_dir).transactions())
 
 
-def stratified_state_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+def stratified_state_sample(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return approx.stratified_state_sample(Inputs(spark, source_dir).transactions())
 
 
-def linked_client_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def linked_client_groups(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     return graph.linked_client_groups(inp.cards(), inp.transactions())

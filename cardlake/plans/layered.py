@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cardlake.operators import cleaning, marts
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet, write_partitioned
-from cardlake.sources.tables import RawTables
+from cardlake.plans.jobs import raw_tables
+from cardlake.sources.tables import RawTables, Source
 
 PROCESSED = ("transactions", "users", "cards")
 CURATED = ("customer_financial_metrics", "card_usage_risk_metrics", "merchant_geography_metrics")
@@ -24,7 +25,7 @@ CURATED = ("customer_financial_metrics", "card_usage_risk_metrics", "merchant_ge
 
 def run_layers(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: Source | str,
     out_dir: str,
     as_of: dt.date | str | None = None,
     mode: str = "error",
@@ -38,7 +39,7 @@ def run_layers(
     the written files.
     """
     root = out_dir.rstrip("/")
-    raw = RawTables(spark, source_dir)
+    raw = raw_tables(spark, source_dir)
     processed = {
         "transactions": cleaning.clean_transactions(raw.transactions, compat),
         "users": cleaning.clean_users(raw.users, compat),

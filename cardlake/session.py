@@ -36,8 +36,9 @@ def build_session(app_name: str = "cardlake", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a unit test) a private folder is
-    created and registered, so later ``checkpoint()`` calls work too.
+    A local session without one gets a private folder, which is registered so
+    that later ``checkpoint()`` calls work too. On a cluster that would leave
+    each machine with its own part of a table, so it raises an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -8,7 +8,11 @@ then converted to the declared types.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.sources.tables import enforce_schema
@@ -23,6 +27,19 @@ CSV_OPTIONS = {
 }
 
 
+def files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line.
+
+    One Spark job finds the first lines; only file names come to the driver.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value", F.monotonically_increasing_id().alias("n")
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(file) for file in group["files"]] for group in groups]
+
+
 def read_csv_raw(
     spark: SparkSession,
     path: str | list[str],
@@ -31,16 +48,20 @@ def read_csv_raw(
 ) -> DataFrame:
     """Read raw CSV files with every column as text, then bind ``schema`` by name.
 
-    Reading text first avoids two traps of passing the schema to the reader:
-    it binds by position, and a malformed value would null the whole row.
-    Here a bad value becomes NULL in its own column only and every data line
-    stays a row. ``multiline`` allows quoted line breaks; it makes each file a
-    single split, so callers with files known to have none can turn it off for
-    more parallelism.
+    Each file's columns are bound by its own header, so files may order them
+    differently and may have columns that others lack (null there). Reading text
+    first avoids two traps of passing the schema to the reader: it binds by
+    position, and a malformed value would null the whole row. Here a bad value
+    becomes NULL in its own column only and every data line stays a row.
+    ``multiline`` allows quoted line breaks; it makes each file a single split,
+    so callers with files known to have none can turn it off for more
+    parallelism.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-    raw = reader.option("inferSchema", "false").csv(path)
-    return enforce_schema(raw, schema)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower()).option("inferSchema", "false")
+    parts = [enforce_schema(reader.csv(files), schema) for files in files_by_header(spark, path)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SAVE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
@@ -23,12 +24,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, mode: str = "
 
     In overwrite mode only the partitions present in ``df`` are replaced
     (dynamic partition overwrite); other partitions of the table stay. Rows
-    are clustered by the partition value first so each task writes few files.
+    are clustered by the partition value first so each task writes few files,
+    and a value with much data is written by several tasks.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
     (
-        df.repartition(partition_by)
+        df.hint("rebalance", F.col(partition_by))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

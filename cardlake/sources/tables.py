@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,22 +49,54 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return enforce_schema(df, schema) if schema is not None else df
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a job reads its tables, and how it publishes its own.
+
+    ``kind`` is ``raw`` (``<folder>/<table>.parquet``), ``csv``
+    (``<folder>/<table>.csv``, a file or a folder of files) or ``processed`` (the
+    tables that a layered run wrote under ``<folder>/processed``). ``as_of`` is
+    the day that card expiry and recency are measured against, by default
+    today. Tables are published under ``out_dir``, by default a fresh folder of
+    the shared checkpoint storage, with save mode ``mode``.
+    """
+
+    folder: str
+    kind: str = "raw"
+    as_of: dt.date | str | None = None
+    out_dir: str | None = None
+    mode: str = "error"
+
+    @classmethod
+    def of(cls, source: Source | str) -> Source:
+        """A folder name means raw Parquet tables."""
+        return source if isinstance(source, cls) else cls(source)
+
+
 @dataclass
 class RawTables:
-    """The raw tables of one delivery folder (``<folder>/<table>.parquet``).
+    """The raw tables of one delivery folder (``<folder>/<table>.parquet``, or ``.csv``).
 
     Each table is read with its declared schema. Reads are lazy, so a job
-    that touches two columns scans two columns.
+    that touches two columns scans two columns. Empty text in CSV is NULL.
     """
 
     spark: SparkSession
     folder: str
+    file_format: str = "parquet"
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            path = f"{self.folder.rstrip('/')}/{name}.parquet"
-            self._cache[name] = read_table(self.spark, path, RAW_SCHEMAS.get(name))
+            path = f"{self.folder.rstrip('/')}/{name}.{self.file_format}"
+            if self.file_format == "csv":
+                from cardlake.sources.csv import read_csv_raw
+
+                df = read_csv_raw(self.spark, path, RAW_SCHEMAS[name])
+                text = {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c, kind in df.dtypes if kind == "string"}
+                self._cache[name] = df.withColumns(text)
+            else:
+                self._cache[name] = read_table(self.spark, path, RAW_SCHEMAS.get(name))
         return self._cache[name]
 
     @property

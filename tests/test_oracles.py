@@ -34,6 +34,8 @@ CASES = {
     "monthly_transaction_volume": reports.MONTHLY_TRANSACTION_VOLUME_SQL,
     "online_share_by_month": reports.ONLINE_SHARE_BY_MONTH_SQL,
     "error_type_breakdown": reports.ERROR_TYPE_BREAKDOWN_SQL,
+    "merchant_repeat_customers": reports.MERCHANT_REPEAT_CUSTOMERS_SQL,
+    "card_type_error_rates": cards.CARD_TYPE_ERROR_RATES_SQL,
     "card_type_credit_metrics": cards.CARD_TYPE_CREDIT_METRICS_SQL,
     "card_type_spend_metrics": cards.CARD_TYPE_SPEND_METRICS_SQL,
     "card_type_spend_metrics_compat": cards.CARD_TYPE_SPEND_METRICS_COMPAT_SQL,
