@@ -41,15 +41,22 @@ def row_rule_counts(typed: DataFrame, table: str, rules: Mapping[str, Column]) -
     return _stack_rules(one, table, list(rules), "__checked")
 
 
-def duplicate_counts(valid: DataFrame, table: str, rule: str, keys: list[str]) -> DataFrame:
-    """Valid records checked, and those beyond one per key."""
-    one = (
-        valid.groupBy(*keys)
-        .count()
-        .agg(F.sum("count").alias("__checked"), F.sum(F.col("count") - 1).alias(rule))
-        .na.fill(0)
-    )
-    return _stack_rules(one, table, [rule], "__checked")
+def raw_rule_counts(
+    typed: DataFrame, processed: DataFrame, table: str, failures: Mapping[str, Column], more: Mapping[str, Column], duplicate_rule: str
+) -> DataFrame:
+    """One row per rule, from one pass over the raw records.
+
+    ``failures`` are the rules that cleaning rejects by and ``more`` are only
+    reported. The duplicate rule looks at valid records: those beyond one per key
+    are the valid ones that ``processed`` does not keep.
+    """
+    rules = {**failures, **more}
+    counts = {"__checked": F.count("*"), "__valid": F.count_if(~_any(failures)), **{n: F.count_if(p) for n, p in rules.items()}}
+    raw = typed.agg(*[c.alias(n) for n, c in counts.items()], F.lit(0).alias("__kept"))
+    kept = processed.agg(F.count("*").alias("__kept")).select(*[F.lit(0).alias(n) for n in counts], "__kept")
+    one = raw.unionByName(kept).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in [*counts, "__kept"]])
+    rows = [f"'{n}', __checked, `{n}`" for n in rules] + [f"'{duplicate_rule}', __valid, __valid - __kept"]
+    return one.selectExpr(f"'{table}' AS table_name", f"stack({len(rows)}, {', '.join(rows)}) AS (rule, rows_checked, rows_failed)")
 
 
 def orphan_totals(transactions: DataFrame, users: DataFrame, cards: DataFrame) -> DataFrame:
@@ -97,45 +104,43 @@ def data_quality_report(
     raw_transactions: DataFrame,
     raw_users: DataFrame,
     raw_cards: DataFrame,
-    as_of: dt.date | str | None = None,
+    transactions: DataFrame,
+    users: DataFrame,
+    cards: DataFrame,
 ) -> DataFrame:
     """Rows checked and failed per (raw table, rule), with the failed share.
 
-    Row rules look at every raw record (a rule that cannot be evaluated
-    fails); duplicate rules at valid records; orphan and sharing rules at
-    processed rows.
+    Takes the raw tables and the processed ones made from them. Row rules look
+    at every raw record (a rule that cannot be evaluated fails); duplicate rules
+    at valid records; orphan and sharing rules at processed rows.
     """
-    txn_typed = cleaning.type_transactions(raw_transactions)
-    txn_rules = {
-        **cleaning.transaction_rule_failures(),
-        "bad_date": F.col("transaction_date").isNull(),
-    }
-    user_typed = cleaning.type_users(raw_users)
-    user_rules = {
-        **cleaning.user_rule_failures(),
-        "bad_birth_month": ~F.coalesce(F.col("birth_month").between(1, 12), F.lit(False)),
-    }
-    card_typed = cleaning.type_cards(raw_cards, as_of=as_of)
-    card_rules = {**cleaning.card_rule_failures(), "bad_expires": F.col("expires").isNull()}
-
-    txns = cleaning.clean_transactions(raw_transactions)
-    users = cleaning.clean_users(raw_users)
-    cards = cleaning.clean_cards(raw_cards, as_of=as_of)
-    orphans = orphan_totals(txns, users, cards)
-
-    parts = [
-        row_rule_counts(txn_typed, "card_txns", txn_rules),
-        duplicate_counts(cleaning.valid_transactions(txn_typed), "card_txns", "duplicate_id", ["transaction_id"]),
-        _stack_rules(orphans, "card_txns", ["orphan_client", "orphan_card"], "__checked"),
-        row_rule_counts(user_typed, "card_holders", user_rules),
-        duplicate_counts(cleaning.valid_users(user_typed), "card_holders", "duplicate_id", ["client_id"]),
-        row_rule_counts(card_typed, "payment_cards", card_rules),
-        duplicate_counts(cleaning.valid_cards(card_typed), "payment_cards", "duplicate_key", ["card_id", "client_id"]),
-        row_rule_counts(shared_card_flags(cards), "payment_cards", {"shared_card_id": F.col("shared_id")}),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
+    report = (
+        raw_rule_counts(
+            cleaning.type_transactions(raw_transactions),
+            transactions,
+            "card_txns",
+            cleaning.transaction_rule_failures(),
+            {"bad_date": F.col("transaction_date").isNull()},
+            "duplicate_id",
+        )
+        .unionByName(_stack_rules(orphan_totals(transactions, users, cards), "card_txns", ["orphan_client", "orphan_card"], "__checked"))
+        .unionByName(
+            raw_rule_counts(
+                cleaning.type_users(raw_users),
+                users,
+                "card_holders",
+                cleaning.user_rule_failures(),
+                {"bad_birth_month": ~F.coalesce(F.col("birth_month").between(1, 12), F.lit(False))},
+                "duplicate_id",
+            )
+        )
+        .unionByName(
+            raw_rule_counts(
+                cleaning.type_cards(raw_cards), cards, "payment_cards", cleaning.card_rule_failures(), {"bad_expires": F.col("expires").isNull()}, "duplicate_key"
+            )
+        )
+        .unionByName(row_rule_counts(shared_card_flags(cards), "payment_cards", {"shared_card_id": F.col("shared_id")}))
+    )
     return report.withColumn("failed_share", F.coalesce(safe_ratio("rows_failed", "rows_checked"), F.lit(0.0)))
 
 

@@ -309,11 +309,22 @@ def customers_without_activity(spark: SparkSession, source_dir: Source | str) ->
 # --------------------------------------------------------------------------- quality
 
 
+def write_processed(spark: SparkSession, source: Source | str, root: str, mode: str = "error", compat: bool = False) -> Inputs:
+    """Write the processed layer under ``<root>/processed`` and return it as inputs."""
+    inp = Inputs(spark, source, compat)
+    for name, df in (("transactions", inp.transactions()), ("users", inp.users()), ("cards", inp.cards())):
+        write_parquet(df, f"{root}/processed/{name}", mode)
+    return Inputs(spark, Source(root, "processed", as_of=inp.as_of), compat)
+
+
 def data_quality_report(spark: SparkSession, source_dir: Source | str) -> DataFrame:
-    """Rule counts per raw table, written as Parquet next to a processed layer and read back."""
-    raw = raw_tables(spark, source_dir)
-    report = quality.data_quality_report(raw.transactions, raw.users, raw.cards)
-    return _publish(spark, report, "quality-data-quality-report", source_dir)
+    """Rule counts per raw table, written next to the processed layer that they describe, and read back."""
+    source, raw = Source.of(source_dir), raw_tables(spark, source_dir)
+    root = (source.out_dir or scratch_dir(spark, "layers")).rstrip("/")
+    done = write_processed(spark, source, root, source.mode)
+    report = quality.data_quality_report(raw.transactions, raw.users, raw.cards, done.transactions(), done.users(), done.cards())
+    write_parquet(report, f"{root}/quality/data_quality_report", source.mode)
+    return spark.read.parquet(f"{root}/quality/data_quality_report")
 
 
 def rejected_rows(spark: SparkSession, source_dir: Source | str) -> DataFrame:

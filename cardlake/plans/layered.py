@@ -9,6 +9,7 @@ recomputes from the processed files.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import cleaning, marts
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet, write_partitioned
-from cardlake.plans.jobs import raw_tables
+from cardlake.plans.jobs import write_processed
 from cardlake.sources.tables import RawTables, Source
 
 PROCESSED = ("transactions", "users", "cards")
@@ -33,21 +34,16 @@ def run_layers(
 ) -> DataFrame:
     """Write the processed and curated layers under ``out_dir``; return the manifest.
 
+    ``source_dir`` is a folder of raw Parquet tables, or a ``Source`` for CSV files.
+
     ``mode="error"`` fails if a target exists; ``"overwrite"`` replaces it,
     and a rerun then yields the same contents and manifest. The manifest has
     one row per written table (layer, table_name, row_count), counted from
     the written files.
     """
     root = out_dir.rstrip("/")
-    raw = raw_tables(spark, source_dir)
-    processed = {
-        "transactions": cleaning.clean_transactions(raw.transactions, compat),
-        "users": cleaning.clean_users(raw.users, compat),
-        "cards": cleaning.clean_cards(raw.cards, compat, as_of),
-    }
-    for name, df in processed.items():
-        write_parquet(df, f"{root}/processed/{name}", mode)
-    txns, users, cards = (spark.read.parquet(f"{root}/processed/{name}") for name in PROCESSED)
+    done = write_processed(spark, replace(Source.of(source_dir), as_of=as_of or Source.of(source_dir).as_of), root, mode, compat)
+    txns, users, cards = done.transactions(), done.users(), done.cards()
     curated = {
         "customer_financial_metrics": marts.customer_financial_metrics(users, txns, cards, compat),
         "card_usage_risk_metrics": marts.card_usage_risk_metrics(cards, txns),

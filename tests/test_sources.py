@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cardlake.plans import layered
 from cardlake.schemas import RAW_TRANSACTIONS
-from cardlake.sources.csv import read_csv_raw
-from cardlake.sources.tables import MissingColumnError, enforce_schema
+from cardlake.sources.csv import read_csv_raw, write_csv
+from cardlake.sources.sinks import write_partitioned
+from cardlake.sources.tables import MissingColumnError, Source, enforce_schema
 
 
 def test_enforce_schema_binds_by_name(spark):
@@ -79,3 +80,34 @@ def test_partitioned_write_replaces_only_present_months(spark, sf0001, tmp_path)
     assert after.where(F.col("txn_month") == F.lit(month)).count() == 1
     assert after.count() == txns.count() - expected + 1
     assert any(d.startswith("txn_month=") for d in os.listdir(path))
+
+
+def test_csv_files_with_their_own_column_orders(spark, tmp_path):
+    # made-up deliveries: the second file has another order and a column of its own
+    names = [f.name for f in RAW_TRANSACTIONS.fields]
+    row = {**dict.fromkeys(names, ""), "id": "1", "client_id": "5", "amount": "$1.00", "merchant_city": "Boston"}
+    (tmp_path / "a b.csv").write_text(",".join(names) + "\n" + ",".join(row[n] for n in names) + "\n")
+    other = {**row, "id": "2", "merchant_city": "Austin", "note": "new"}
+    (tmp_path / "c.csv").write_text(",".join(reversed(other)) + "\n" + ",".join(reversed(other.values())) + "\n")
+    out = {r.id: r for r in read_csv_raw(spark, str(tmp_path), RAW_TRANSACTIONS).collect()}
+    assert {i: (r.client_id, r.amount, r.merchant_city, r.note) for i, r in out.items()} == {
+        1: (5, "$1.00", "Boston", None), 2: (5, "$1.00", "Austin", "new")
+    }
+
+
+def test_layers_from_csv_equal_layers_from_parquet(spark, sf0001, tmp_path):
+    for name in ("card_txns", "card_holders", "payment_cards"):
+        write_csv(spark.read.parquet(f"{sf0001}/{name}.parquet"), f"{tmp_path}/raw/{name}.csv")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    from_csv = layered.run_layers(spark, Source(f"{tmp_path}/raw", "csv"), f"{tmp_path}/csv", as_of="2024-01-01")
+    assert rows(from_csv) == rows(layered.run_layers(spark, sf0001, f"{tmp_path}/parquet", as_of="2024-01-01"))
+
+
+def test_a_month_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("id", "date'2020-01-01' AS month", "uuid() AS text")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_partitioned(rows, str(tmp_path / "t"), "month")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(os.listdir(tmp_path / "t" / "month=2020-01-01")) > 4  # data files and their checksums
