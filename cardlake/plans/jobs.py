@@ -120,7 +120,7 @@ def card_usage_risk_metrics(spark: SparkSession, source_dir: Source | str) -> Da
     """Curated card table, written as Parquet and read back."""
     inp = Inputs(spark, source_dir)
     return _publish(
-        spark, marts.card_usage_risk_metrics(inp.cards(), inp.transactions()), "curated-card-usage-risk-metrics"
+        spark, marts.card_usage_risk_metrics(inp.cards(), inp.transactions()), "curated-card-usage-risk-metrics", source_dir
     )
 
 
