@@ -109,23 +109,41 @@ def place_hashes(parts: int, length: int):
     return run
 
 
-def grouped_bytes(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Distinct owners and the bytes of each one's values."""
+def scattered(parts: int, keys: np.ndarray, **more: np.ndarray) -> pd.DataFrame:
+    """Values with their texts' keys as one row for each ``home``, a part that holds all values of its texts."""
+    home = keys % parts
+    order = np.argsort(home, kind="stable")
+    homes, cuts = np.unique(home[order], return_index=True)
+    columns = {name: np.split(values[order], cuts[1:]) for name, values in {"keys": keys, **more}.items()}
+    return pd.DataFrame({"home": homes, **{name: [v.tobytes() for v in split[: len(homes)]] for name, split in columns.items()}})
+
+
+def repeated_hashes(parts: int):
+    """For one part of the hash range, the hashes that occur more than once, for the homes of their texts."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint32)
+        owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
+        _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        twice = count[code] > 1
+        part = np.uint64(rows["part"].iat[0]) << np.uint64(32)
+        return scattered(parts, owners[twice], hashes=hashes[twice].astype(np.uint64) | part)
+
+    return run
+
+
+def hashes_by_text(rows: pd.DataFrame) -> pd.DataFrame:
+    """At one home, each text's repeated hashes."""
+    owner, hashes = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("keys", np.int64), ("hashes", np.uint64)))
     order = np.argsort(owner, kind="stable")
-    names, cuts = np.unique(owner[order], return_index=True)
-    values = values[order]
-    return names, [values[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(values)])]
+    keys, cuts = np.unique(owner[order], return_index=True)
+    return pd.DataFrame({"key": keys, "hashes": [v.tobytes() for v in np.split(hashes[order], cuts[1:])[: len(keys)]]})
 
 
-def repeated_hashes(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one part of the hash range, each text's hashes that occur more than once."""
-    hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint32)
-    owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
-    _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    twice = count[code] > 1
-    part = np.uint64(rows["part"].iat[0]) << np.uint64(32)
-    names, values = grouped_bytes(owners[twice], hashes[twice].astype(np.uint64) | part)
-    return pd.DataFrame({"key": names, "hashes": values})
+def spans_by_text(rows: pd.DataFrame) -> pd.DataFrame:
+    """At one home, each text's spans to remove."""
+    kinds = (("ids", np.int64), ("keys", np.int64), ("starts", np.int64), ("stops", np.int64))
+    return pd.DataFrame(removed_rows(*(np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds)), columns=["id", "key", "spans"])
 
 
 def shared_lengths(strings: np.ndarray) -> np.ndarray:
@@ -162,7 +180,7 @@ def sorted_runs(parts: int, length: int):
                 c = chosen_places(data, ends, length)
                 part = (c["hash"] >> np.uint64(32)) % np.uint64(parts)
                 code = (part << np.uint64(32)) | (c["hash"] & LOW)
-                repeated = np.frombuffer(b"".join(b"".join(row.as_py()) for row in wanted[begin:end]), np.uint64)
+                repeated = np.frombuffer(b"".join(wanted[begin:end].to_pylist()), np.uint64)
                 keep = np.isin(code, repeated)
                 place, first, last, doc, part = (x[keep] for x in (c["place"], c["first"], c["last"], c["doc"], part.astype(np.int64)))
                 if not len(place):
@@ -295,18 +313,19 @@ def decoded_run(shared: bytes, tails: bytes, size: int) -> tuple[list[bytes], li
     return strings, list(shared)
 
 
-def repeated_windows(length: int):
-    """For one part, the spans of all windows that also start earlier."""
+def repeated_windows(parts: int, length: int):
+    """For one part, the spans of all windows that also start earlier, for the homes of their texts."""
     left = length - PREFIX
     size = length + left + 2
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         known = rows[rows["spans"].notna()]
-        ids, keys = (np.frombuffer(b"".join(known[name]), np.int64) for name in ("ids", "keys"))
-        known = pd.DataFrame({"id": ids, "key": keys, "spans": known["spans"].to_numpy()})
+        sizes = known["spans"].map(len).to_numpy(np.int64) // 8
+        spans = np.frombuffer(b"".join(known["spans"]), np.int32).reshape(-1, 2).astype(np.int64)
+        in_runs = [*(np.repeat(np.frombuffer(b"".join(known[name]), np.int64), sizes) for name in ("ids", "keys")), spans[:, 0], spans[:, 1]]
         rows = rows.loc[rows["spans"].isna(), ["shared", "tails", "ids", "keys", "places"]].map(zstandard.ZstdDecompressor().decompress)
         if rows.empty:
-            return known
+            return scattered(parts, in_runs[1], ids=in_runs[0], starts=in_runs[2], stops=in_runs[3])
         runs = [decoded_run(shared, tails, size) for shared, tails in zip(rows["shared"], rows["tails"])]
         order, right = merge(runs)
         begins = np.cumsum([0, *(len(strings) for strings, _ in runs)])
@@ -339,8 +358,9 @@ def repeated_windows(length: int):
         edges = np.diff(np.concatenate([again, np.zeros((len(ids), 1), bool)], axis=1).astype(np.int8), axis=1)
         item, nearest = np.nonzero(edges == 1)
         _, farthest = np.nonzero(edges == -1)
-        out = removed_rows(ids[item], keys[item], places[item] - farthest + 1, places[item] - nearest + length)
-        return pd.concat([known, pd.DataFrame(out, columns=["id", "key", "spans"])]).astype({"id": "int64", "key": "int64"})
+        found = ids[item], keys[item], places[item] - farthest + 1, places[item] - nearest + length
+        ids, keys, starts, stops = (np.concatenate(pair) for pair in zip(in_runs, found))
+        return scattered(parts, keys, ids=ids, starts=starts, stops=stops)
 
     return run
 
@@ -360,11 +380,12 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id"
     own = [F.coalesce(F.col(id_col), F.lit(-(2**63))).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text")]
     texts = docs.select(*own).where(F.octet_length("text") >= length)
     hashes = texts.select("key", "text").mapInArrow(place_hashes(parts, length), "part int, hashes binary, owners binary")
-    repeated = hashes.groupBy("part").applyInPandas(repeated_hashes, "key long, hashes binary")
-    repeated = repeated.groupBy("key").agg(F.collect_list("hashes").alias("hashes"))
+    repeated = hashes.groupBy("part").applyInPandas(repeated_hashes(parts), "home long, keys binary, hashes binary")
+    repeated = repeated.groupBy("home").applyInPandas(hashes_by_text, "key long, hashes binary")
     moved = texts.select("id", "key", packed("text").alias("text")).join(repeated, "key").select("id", "key", "text", "hashes")
-    found = moved.mapInArrow(sorted_runs(parts, length), RUN_DDL).groupBy("part").applyInPandas(repeated_windows(length), "id long, key long, spans binary")
-    spans = found.groupBy("id", "key").agg(F.collect_list("spans").alias("found"))
+    found = moved.mapInArrow(sorted_runs(parts, length), RUN_DDL).groupBy("part")
+    found = found.applyInPandas(repeated_windows(parts, length), "home long, keys binary, ids binary, starts binary, stops binary")
+    spans = found.groupBy("home").applyInPandas(spans_by_text, "id long, key long, spans binary").withColumnRenamed("spans", "found")
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: int, stop: int>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -373,7 +394,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id"
             for data, pieces in zip(unpacked(text), found_):
                 text_ = None if data is None else data.decode()
                 data = data or b""
-                gone = merged_spans(np.frombuffer(b"".join(pieces.as_py() or []), np.int32).reshape(-1, 2))
+                gone = merged_spans(np.frombuffer(pieces.as_py() or b"", np.int32).reshape(-1, 2))
                 edges = [0, *gone.ravel().tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append({"text": text_, "spans": [{"start": a, "stop": b} for a, b in gone.tolist()], "kept": kept})
