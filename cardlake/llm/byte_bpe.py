@@ -165,7 +165,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Merges(shared.value), pattern)
         for column in columns:
-            yield pa.concat_arrays([encoder(part.to_pylist()) for part in _slices(column, 4_000_000)])
+            yield pa.concat_arrays([encoder(part.to_pylist()) for part in _slices(column, 2_000_000)])
 
     return docs.withColumn(out_col, token_ids(F.col(text_col)))
 

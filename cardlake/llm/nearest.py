@@ -10,7 +10,6 @@ their exact inner product.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,10 +109,10 @@ def _by_length(series: pd.Series, work) -> pd.Series:
 def search_shard(k: int):
     """A function that ranks, for the queries sent to a shard, the vectors in the buckets they visit."""
 
-    def run(index: pd.DataFrame, queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        columns = ["query_id", "vec_id", "score"]
+    def run(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        nothing = pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
         if index.empty or queries.empty:
-            return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
+            return nothing
         visits = pd.DataFrame({"query": range(len(queries)), "bucket": queries["buckets"]}).explode("bucket").groupby("bucket")["query"]
         visits = {bucket: q.to_numpy() for bucket, q in visits}
         ids, query_ids, found = index["id"].to_numpy(), queries["id"].to_numpy(), []
@@ -137,7 +136,7 @@ def search_shard(k: int):
                 exact = np.einsum("ij,ij->i", wanted[q], there[v])
                 found.append(pd.DataFrame({"query_id": query_ids[asking[q]], "vec_id": ids[own[v]], "score": exact}))
         if not found:
-            return pd.DataFrame(columns=columns).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+            return nothing
         best = pd.concat(found).drop_duplicates(["query_id", "vec_id"]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return best.groupby("query_id").head(k)
 
