@@ -212,9 +212,10 @@ def near_duplicates(
 
     Copies share one set and are compared once. Sets in one band and different
     groups are compared pair by pair once there are fewer such pairs than sets.
-    Until then, and for ``rounds`` rounds at most, each set is compared with one
-    other: every band draws one of its sets anew, and a set takes the first
-    drawn in its bands. So a large group costs one comparison per set and round.
+    Until then, and for ``rounds`` rounds at most, each set is compared with a
+    few others: every band draws one of its sets anew, and a set takes the first
+    drawn in its bands, or the first eight after the first round, when few sets
+    are left. So the cost of a large group grows with its size, not its square.
     """
     sketch = sketch or SetSketch()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -237,8 +238,8 @@ def near_duplicates(
         else:
             order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("dst"), F.col("component").alias("there"))
             chosen = placed.groupBy("band").agg(F.min(order).alias("chosen"))
-            pairs = placed.join(chosen, "band").where("component != chosen.there").groupBy(F.col("node").alias("src")).agg(F.min("chosen").alias("chosen"))
-            pairs = pairs.select("src", "chosen.dst")
+            drawn = placed.join(chosen, "band").where("component != chosen.there").groupBy(F.col("node").alias("src")).agg(F.sort_array(F.collect_set("chosen")).alias("all"))
+            pairs = drawn.select("src", F.explode(F.slice("all", 1, 8 if turn else 1)).alias("one")).select("src", "one.dst")
         new = stored(linked(stored(pairs, "pairs"), sets, similarity, sketch), "links")
         links = new if links is None else links.unionByName(new)
         if every:
