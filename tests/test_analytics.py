@@ -87,7 +87,7 @@ def test_rfm_scores(txns, pdf):
     )
     base["rec"] = (pd.Timestamp("2024-01-01") - pd.to_datetime(base["last"])).dt.days
     n = len(base)
-    score = lambda r: (1 + (5 * (r - 1)) // n).astype(int)
+    score = lambda r: (1 + (5 * (r - 1)) // n).astype(int)
     base["r"] = score(base["rec"].rank(method="min", ascending=False))
     base["f_"] = score(base["f"].rank(method="min"))
     base["m_"] = score(base["m"].round(2).rank(method="min"))
