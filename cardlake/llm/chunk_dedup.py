@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.common import stored
@@ -22,13 +22,21 @@ from cardlake.llm.suffix_dedup import merged_spans
 GEAR = np.random.default_rng(21).integers(0, 2**64, 256, dtype=np.uint64)
 
 
+#: Bytes that decide whether a text is cut after the last of them.
+CONTEXT = 16
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have ``least`` to ``most`` bytes and end, on average, ``2 ** bits`` bytes after the least."""
+    """A text is cut where the hash of the last ``CONTEXT`` bytes is the smallest in some ``window`` places.
 
-    least: int = 32
-    bits: int = 5
-    most: int = 1024
+    Chunks have at most ``window`` bytes, about half of it on average. Texts that
+    share a passage are cut alike in it, but for at most ``window + CONTEXT``
+    bytes at its start and ``window`` at its end. So runs of 128 bytes are found
+    in any passage of 270 bytes; 51 words rarely have fewer.
+    """
+
+    window: int = 64
 
     def hashes(self, data: np.ndarray) -> np.ndarray:
         """Gear hash after each byte: twice the last hash plus the byte's number, so bytes fade after 64 steps."""
@@ -43,22 +51,53 @@ class Chunking:
         """Where the chunks of a text end; never inside a character."""
         if not len(data):
             return []
-        starts_character = np.r_[(data[1:] & 0xC0) != 0x80, True]
-        marked = np.flatnonzero((self.hashes(data) >> np.uint64(64 - self.bits) == 0) & starts_character) + 1
-        ends, last = [], 0
-        for end in [*marked.tolist(), len(data)]:
-            while end - last > self.most:
-                last += self.most
-                while not starts_character[last - 1]:
-                    last -= 1
-                ends.append(last)
-            if end - last >= self.least or end == len(data) > last:
-                ends.append(end)
-                last = end
-        return ends
-
-
-CHUNKS = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("digest", pa.binary())])
+        # The low bits of a gear hash depend on as many bytes as there are bits.
+        value = self.hashes(data) & np.uint64(2**CONTEXT - 1)
+        value[:-1][(data[1:] & 0xC0) == 0x80] = 2**CONTEXT
+        behind = np.uint64(2**40 - 1)
+        least, size = value << np.uint64(40) | behind - np.arange(len(data), dtype=np.uint64), 1
+        while size < self.window and len(least):
+            step = min(size, self.window - size)
+            least, size = np.minimum(least[:-step], least[step:]), size + step
+        places = np.unique((behind - (least & behind)).astype(np.int64))
+        if (value[places[1:]] == value[places[:-1]]).any():
+            places = self.thinned(places.tolist(), value[places].tolist())
+        ends = [int(place) + 1 for place in places]
+        return ends if ends and ends[-1] == len(data) else [*ends, len(data)]
+
+    def thinned(self, places: list[int], values: list[int]) -> list[int]:
+        """``places`` without those that only repeat the last one's hash, as in a row of equal characters."""
+        kept = places[:1]
+        last = values[0]
+        for i in range(1, len(places)):
+            needless = i + 1 < len(places) and values[i] == last >= values[i + 1] and places[i + 1] - kept[-1] <= self.window
+            if not needless:
+                kept.append(places[i])
+                last = values[i]
+        return kept
+
+
+CHUNKS = pa.struct([("start", pa.int32()), ("size", pa.int32()), ("high", pa.int64()), ("low", pa.int32())])
+DIGEST = ["high", "low"]
+
+
+def later_chunks(every: DataFrame) -> DataFrame:
+    """Of ``every(id, text_hash, start, size, high, low)`` the chunks that also occur earlier.
+
+    Chunks are sorted by digest, in one shuffle. Those that a sixteenth of the
+    rows shows to be very frequent would fill a task each; they are few, so
+    their first places are looked up where the rows are.
+    """
+    place = F.struct("id", "text_hash", "start")
+    some = every.where(F.pmod(F.xxhash64("id", "start"), F.lit(16)) == 0)
+    frequent = stored(some.groupBy(DIGEST).count().where("count >= 256").select(DIGEST), "frequent-chunks")
+    firsts = every.join(frequent, DIGEST).groupBy(DIGEST).agg(F.min(place).alias("first"))
+    firsts = stored(firsts, "first-places")
+    turn = F.rank().over(Window.partitionBy(DIGEST).orderBy("id", "text_hash", "start"))
+    rare = every.join(frequent, DIGEST, "left_anti").withColumn("turn", turn).where("turn > 1")
+    others = every.join(firsts, DIGEST).where(~place.eqNullSafe(F.col("first")))
+    columns = ["id", "text_hash", "start", "size"]
+    return rare.select(columns).unionByName(others.select(columns))
 
 
 def without_repeated_chunks(
@@ -73,7 +112,7 @@ def without_repeated_chunks(
     null id come first. A column named ``removed_spans`` is replaced.
     """
 
-    @F.arrow_udf("array<struct<start: int, stop: int, digest: binary>>")
+    @F.arrow_udf("array<struct<start: int, size: int, high: bigint, low: int>>")
     def chunks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             counts, starts, stops, digests = [0], [], [], []
@@ -83,25 +122,25 @@ def without_repeated_chunks(
                 begins = [0, *ends[:-1]] if ends else []
                 starts += begins
                 stops += ends
-                digests += [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begins, ends)]
+                # With the bytes that decided the cut before it, even a chunk of one byte is told from others.
+                digests += [hashlib.blake2b(data[max(0, a - CONTEXT) : b], digest_size=12).digest() for a, b in zip(begins, ends)]
                 counts.append(len(stops))
-            values = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(digests, pa.binary())], fields=list(CHUNKS))
+            start, digest = np.array(starts, np.int32), np.frombuffer(b"".join(digests), [("high", "<i8"), ("low", "<i4")])
+            parts = [start, np.array(stops, np.int32) - start, digest["high"].copy(), digest["low"].copy()]
+            values = pa.StructArray.from_arrays([pa.array(part) for part in parts], fields=list(CHUNKS))
             yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), values)
 
     own = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")]
     every = docs.select(*own, F.explode(chunks(text_col)).alias("chunk")).select("id", "text_hash", "chunk.*")
     every = stored(every, "chunks")
-    place = F.struct("id", "text_hash", "start")
-    repeated = every.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = every.join(stored(repeated, "repeated-chunks"), "digest").where(~place.eqNullSafe(F.col("first")))
-    spans = later.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+    spans = later_chunks(every).groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "size")).alias("found"))
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: int, stop: int>>>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, founds in columns:
             out = []
             for text, found in zip(texts.to_pylist(), founds.to_pylist()):
-                gone = merged_spans(np.array([(s["start"], s["stop"]) for s in found or []], np.int64).reshape(-1, 2))
+                gone = merged_spans(np.array([(s["start"], s["start"] + s["size"]) for s in found or []], np.int64).reshape(-1, 2))
                 gone = gone[gone[:, 1] - gone[:, 0] >= least_run]
                 if len(gone):
                     data, edges = text.encode(), [0, *gone.ravel().tolist(), None]
