@@ -154,7 +154,8 @@ def nearest(
 
     Of equal vectors only the ``k + 1`` smallest ids can be among anyone's
     nearest, so the rest is not indexed. Buckets are packed into shards of about
-    ``shard_rows`` rows; a larger bucket is split over several.
+    ``shard_rows`` rows; a larger bucket is split over several. Queries that meet
+    fewer than ``k`` others are compared with all vectors of their length.
     """
     hashing = hashing or Hashing()
     rows = stored(searchable(vectors, id_col, vector_col), "vectors")
@@ -169,26 +170,37 @@ def nearest(
     def visited(series: pd.Series) -> pd.Series:
         return series.map(lambda v: np.concatenate(hashing.probes(v)))
 
-    index = stored(indexed.withColumn("bucket", F.explode(buckets("vector"))), "vector-index")
+    index = stored(indexed.select("*", F.posexplode(buckets("vector")).alias("part", "bucket")), "vector-index")
     sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / shard_rows).alias("pieces"))
     sizes = stored(sizes, "bucket-sizes")
     shards = max(1, math.ceil(index.count() / shard_rows))
     shard = F.pmod(F.xxhash64("bucket", "piece"), F.lit(shards)).alias("shard")
     placed = index.join(sizes, "bucket").withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces"))).select(shard, "bucket", "id", "vector")
     asking = rows.where(queries)
-    visits = (
-        asking.select("id", F.explode(visited("vector")).alias("bucket"))
-        .join(sizes, "bucket")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-        .groupBy("id", shard)
-        .agg(F.collect_set("bucket").alias("buckets"))
-        .join(asking, "id")
-    )
-    found = placed.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(search_shard(k), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.dropDuplicates(["query_id", "vec_id"])
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+
+    def search(asking: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The best of what the queries meet in their ``buckets(id, bucket, pieces)``."""
+        visits = (
+            buckets.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+            .groupBy("id", shard)
+            .agg(F.collect_set("bucket").alias("buckets"))
+            .join(asking, "id")
+        )
+        found = placed.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(search_shard(k), "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            found.dropDuplicates(["query_id", "vec_id"])
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+
+    first = stored(search(asking, asking.select("id", F.explode(visited("vector")).alias("bucket")).join(sizes, "bucket")), "neighbours")
+    full = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(asking.join(full, "id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return first
+    # The first table's buckets hold every vector once.
+    homes = index.where("part = 0").select(F.size("vector").alias("length"), "bucket").distinct()
+    rest = search(short, short.select("id", F.size("vector").alias("length")).join(homes, "length").join(sizes, "bucket"))
+    return first.join(full, first["query_id"] == full["id"], "left_semi").unionByName(rest)

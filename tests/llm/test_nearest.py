@@ -36,6 +36,14 @@ def test_recall_and_exact_scores(spark):
         assert abs(r["score"] - np.dot(vectors[r["query_id"]], vectors[r["vec_id"]])) < 1e-9
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(8)
+    ahead = rng.standard_normal((5, 16))
+    rows = list(enumerate(np.concatenate([ahead, -ahead]).tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert gathered(nearest(df, "true")) == plain(rows, set(range(10)), 20)
+
+
 def test_odd_rows_ties_and_copies(spark):
     same = [(i, [1.0, 0.0]) for i in range(40)]
     odd = [(100, None), (120, [0.0, 0.0]), (140, [float("nan"), 1.0]), (160, [None, 1.0]), (180, []), (None, [1.0, 1.0]), (7, [1.0, 0.0])]
