@@ -200,9 +200,12 @@ def near_duplicates(
     text_col: str = "text",
     sketch: SetSketch | None = None,
     rounds: int = 6,
+    text_hashes: bool = False,
 ) -> DataFrame:
     """One row per document: ``(<id_col>, n_shingles, component_id, kept)``.
 
+    ``text_hashes`` adds ``text_hash``, the text's xxhash64, which tells texts with one id apart.
+
     Documents are linked when their sets of ``size``-word shingles have a
     Jaccard similarity of at least ``similarity``. ``component_id`` is the
     smallest id reachable over links and ``kept`` marks that document. Texts
@@ -255,15 +258,21 @@ def near_duplicates(
     alone = F.col("n") == 0
     component = F.when(alone, F.col("id")).otherwise(F.col("component_id"))
     return rows.join(named, "node").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias(id_col),
+        F.col("n").alias("n_shingles"),
+        component.alias("component_id"),
+        F.col("id").eqNullSafe(component).alias("kept"),
+        *(["text_hash"] if text_hashes else []),
     )
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the first document of each near-duplicate group, and their own columns.
 
-    Documents that are like no other stay, as do those without words. Rows with
-    one id are one document; rows with a null id stay.
+    Documents that are like no other stay, as do those without words. Of different
+    texts with one id only the copies go; rows with a null id stay.
     """
-    found = near_duplicates(docs, size, similarity, id_col, text_col)
-    return docs.join(stored(found.where("NOT kept").select(id_col).distinct(), "dropped-copies"), id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    found = near_duplicates(docs, size, similarity, id_col, text_col, text_hashes=True)
+    copies = found.where("NOT kept").select(F.col(id_col).alias("id"), "text_hash").distinct()
+    same = (F.col(f"d.`{id_col}`") == F.col("c.id")) & (F.xxhash64(F.col(f"d.`{text_col}`")) == F.col("c.text_hash"))
+    return docs.alias("d").join(stored(copies, "dropped-copies").alias("c"), same, "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from cardlake.llm.near_duplicates import SetSketch, WordHashes, near_duplicates, shingle_set
+from cardlake.llm.near_duplicates import SetSketch, WordHashes, near_duplicates, one_of_each_group, shingle_set
 
 
 def plain(rows, size, percent):
@@ -56,6 +56,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_only_the_copied_text_of_an_id_is_dropped(documents):
+    first, second, alone = "a b c d e f", "g h i j k l", "m n o p q r"
+    rows = [(1, first), (2, first), (2, second), (3, second), (3, alone), (None, first)]
+    out = one_of_each_group(documents(rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, out), key=str) == sorted([(1, first), (2, second), (3, alone), (None, first)], key=str)
+
+
 def test_registers_merge_and_estimate():
     sketch, hashes = SetSketch(), WordHashes()
     a = shingle_set(" ".join(map(str, range(900))), 3, hashes)
