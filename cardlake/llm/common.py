@@ -5,9 +5,10 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.session import scratch_dir
@@ -18,6 +19,34 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def bounded_batches(spark: SparkSession, most: int = 8_000_000) -> None:
+    """Let Python functions get about ``most`` bytes of rows at a time, unless the session sets a limit itself.
+
+    Spark's default of 64 MB is held several times over, on both sides of every Python worker.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if limit not in spark.conf.getAll:
+        spark.conf.set(limit, str(most))
+
+
+def slices(column: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Pieces of a column of texts with about ``most`` bytes or one row each."""
+    start, held = 0, 0
+    for i in range(len(column)):
+        size = column[i].as_buffer().size if column[i].is_valid else 0
+        if held and held + size > most:
+            yield column.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    yield column.slice(start)
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions start, start + 1, ... for each run, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

@@ -17,11 +17,14 @@ from cardlake.llm.chat_template import format_conversations, read_back
 from cardlake.llm.chunk_dedup import without_repeated_chunks
 from cardlake.llm.decontaminate import contamination
 from cardlake.llm.language_id import fit_on_documents, identify_language
+from cardlake.llm.main_text import extract_main_text
 from cardlake.llm.near_duplicates import near_duplicates
 from cardlake.llm.nearest import nearest
+from cardlake.llm.periodic_runs import periodic_runs
 from cardlake.llm.suffix_dedup import repeated_passages
 from cardlake.llm.toxicity import fit_on_labels, score_toxicity
 from cardlake.llm.url_rules import judge_urls
+from cardlake.llm.whitening import whiten
 
 #: Sections that are wanted or unwanted, as (host, path, verdict).
 SECTION_RULES = """
@@ -138,3 +141,33 @@ def chunk_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier documents hold, and which bytes were removed."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return without_repeated_chunks(docs).select("doc_id", F.size("removed_spans").alias("n_removed_spans"), "removed_spans", "text")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight directions of largest variance; ``deviation`` is null where it exceeds a long."""
+    found = whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"), components=8)
+    return found.select(
+        "vec_id", F.col("component").cast("int"), "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every crawled page and its length."""
+    return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length AS length, -r.start AS before, -r.period AS shorter)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
