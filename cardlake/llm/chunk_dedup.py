@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import stored
+from cardlake.llm.common import bounded_batches, stored
 from cardlake.llm.suffix_dedup import merged_spans
 
 GEAR = np.random.default_rng(21).integers(0, 2**64, 256, dtype=np.uint64)
@@ -111,6 +111,7 @@ def without_repeated_chunks(
     are unchanged. Rows that repeat id and text get the same result; rows with a
     null id come first. A column named ``removed_spans`` is replaced.
     """
+    bounded_batches(docs.sparkSession)
 
     @F.arrow_udf("array<struct<start: int, size: int, high: bigint, low: int>>")
     def chunks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import sample_per_label
+from cardlake.llm.common import bounded_batches, sample_per_label
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -178,6 +178,7 @@ def identify_language(docs: DataFrame, languages: Languages, text_col: str = "te
     ``reject`` so are texts that no language explains about as well as its own
     texts. Columns with these names are replaced; all others stay.
     """
+    bounded_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     @F.arrow_udf("struct<lang: string, score: double>")

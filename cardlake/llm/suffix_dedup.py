@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import packed, unpacked
+from cardlake.llm.common import bounded_batches, packed, unpacked
 
 #: Bytes whose hash chooses a place; a power of two, below the passage length.
 PREFIX = 32
@@ -376,6 +376,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id"
     may count as the earlier. ``length`` is 33 to 142.
     """
     spark = docs.sparkSession
+    bounded_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = [F.coalesce(F.col(id_col), F.lit(-(2**63))).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text")]
     texts = docs.select(*own).where(F.octet_length("text") >= length)

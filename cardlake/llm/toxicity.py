@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import sample_per_label
+from cardlake.llm.common import bounded_batches, sample_per_label
 
 TOKEN = re.compile(r"\w+")
 #: Tokens in a chain. Longer texts are several chains, so that they are tagged side by side.
@@ -205,6 +205,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> D
     the score of a text without tokens, and no spans. Columns with these names
     are replaced; all others stay.
     """
+    bounded_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     @F.arrow_udf("struct<toxicity: double, toxic_spans: array<struct<start: int, stop: int>>>")
