@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import stored
+from cardlake.llm.common import bounded_batches, stored
 from cardlake.operators.graph import connected_components
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -38,7 +38,7 @@ class WordHashes(dict):
     """Hash of each word that was asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -96,17 +96,17 @@ class SetSketch:
         scale = np.floor(1 - np.log(least / self.reach) / math.log(self.base))
         return np.where(np.isinf(least), 0, np.clip(scale, 0, 65535)).astype(np.uint16).reshape(len(sets), self.registers)
 
-    def likeliest(self, a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> float:
-        """The similarity under which these two sets' registers are likeliest."""
-        share = size_a / (size_a + size_b)
-        above, below = int((a > b).sum()), int((a < b).sum())
-        similar = np.linspace(0, min(size_a, size_b) / max(size_a, size_b), 201)[:-1]
+    def likeliest(self, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        """For each pair of rows of registers the similarity under which they are likeliest."""
+        share = (size_a / (size_a + size_b))[:, None]
+        above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
+        similar = np.linspace(0, 1, 201)[:-1] * (np.minimum(size_a, size_b) / np.maximum(size_a, size_b))[:, None]
         differ = lambda x: -np.log1p(-x * (self.base - 1) / self.base) / math.log(self.base)
         more, less = differ(share - (1 - share) * similar), differ(1 - share - share * similar)
         tiny = 1e-12
         chance = above * np.log(more + tiny) + below * np.log(less + tiny)
         chance += (self.registers - above - below) * np.log(np.maximum(1 - more - less, tiny))
-        return float(similar[np.argmax(chance)])
+        return np.take_along_axis(similar, np.argmax(chance, axis=1)[:, None], axis=1)[:, 0]
 
 
 def sketched(docs: DataFrame, size: int, sketch: SetSketch) -> DataFrame:
@@ -139,7 +139,7 @@ def band_members(rows: DataFrame, sketch: SetSketch) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``(node, registers, shingles)`` for ``nodes``, cut again from one text of each."""
+    """``(node, n, registers, shingles)`` for ``nodes``, cut again from one text of each."""
 
     @F.arrow_udf("binary")
     def shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -147,35 +147,47 @@ def shingle_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame, size: int)
         for column in columns:
             yield pa.array([shingle_set(text, size, hashes).tobytes() for text in column.to_pylist()], pa.binary())
 
-    one = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_hash", "registers")).alias("one"))
+    one = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_hash", "n", "registers")).alias("one"))
     one = stored(one.select("node", "one.*"), "compared-sets")
     texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d")
     chosen = texts.join(one.alias("o"), F.expr("d.text_hash = o.text_hash AND d.id <=> o.id"))
-    return stored(chosen.select("node", "registers", shingles("text").alias("shingles")), "shingle-sets").dropDuplicates(["node"])
+    return stored(chosen.select("node", "n", "registers", shingles("text").alias("shingles")), "shingle-sets").dropDuplicates(["node"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSketch) -> DataFrame:
-    """Of ``pairs(src, dst)`` those whose full sets are as similar as asked."""
+    """Of ``pairs(src, dst)`` those whose full sets are as similar as asked.
+
+    Sizes and registers rule out most pairs; full sets move for the others only.
+    """
     spread = 6 * math.sqrt(similarity * (1 - similarity) / sketch.registers)
     percent = round(100 * similarity)
 
     @F.arrow_udf("boolean")
-    def similar(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns_ in columns:
+    def close(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in columns:
+            out = [np.zeros(0, bool)]
+            for start in range(0, len(batch[0]), 2000):
+                na, ra, nb, rb = (column.slice(start, 2000) for column in batch)
+                a, b = (np.frombuffer(b"".join(r.to_pylist()), np.uint16).reshape(-1, sketch.registers) for r in (ra, rb))
+                out.append(sketch.likeliest(a, b, na.to_numpy(), nb.to_numpy()) >= similarity - spread)
+            yield pa.array(np.concatenate(out))
+
+    @F.arrow_udf("boolean")
+    def similar(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for one, other in columns:
             out = []
-            for ra, sa, rb, sb in zip(*(c.to_pylist() for c in columns_), strict=True):
-                a, b = np.frombuffer(sa, np.uint64), np.frombuffer(sb, np.uint64)
-                near = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
-                if near and sketch.likeliest(np.frombuffer(ra, np.uint16), np.frombuffer(rb, np.uint16), len(a), len(b)) >= similarity - spread:
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    out.append(100 * both >= percent * (len(a) + len(b) - both))
-                else:
-                    out.append(False)
+            for a, b in zip(one, other):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                out.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.array(out, pa.bool_())
 
-    side = lambda end: sets.select(F.col("node").alias(end), F.col("registers").alias(f"{end}_registers"), F.col("shingles").alias(f"{end}_shingles"))
-    both = pairs.join(side("src"), "src").join(side("dst"), "dst")
-    return both.where(similar("src_registers", "src_shingles", "dst_registers", "dst_shingles")).select("src", "dst")
+    side = lambda end, *columns: sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
+    sized = pairs.join(side("src", "n", "registers"), "src").join(side("dst", "n", "registers"), "dst")
+    sized = sized.where(f"100 * least(src_n, dst_n) >= {percent} * greatest(src_n, dst_n)")
+    near = stored(sized.where(close("src_n", "src_registers", "dst_n", "dst_registers")).select("src", "dst"), "near-pairs")
+    both = near.join(side("src", "shingles"), "src").join(side("dst", "shingles"), "dst")
+    return both.where(similar("src_shingles", "dst_shingles")).select("src", "dst")
 
 
 def pairs_apart(placed: DataFrame) -> int:
@@ -214,12 +226,14 @@ def near_duplicates(
     smallest id, or null. Other columns are not read.
 
     Copies share one set and are compared once. Sets in one band and different
-    groups are compared pair by pair once there are fewer such pairs than sets.
+    groups are compared pair by pair once there are fewer such pairs than sets, or
+    once a round hardly lowers their number, since what is left is not alike enough.
     Until then, and for ``rounds`` rounds at most, each set is compared with a
     few others: every band draws one of its sets anew, and a set takes the first
     drawn in its bands, or the first eight after the first round, when few sets
     are left. So the cost of a large group grows with its size, not its square.
     """
+    bounded_batches(docs.sparkSession)
     sketch = sketch or SetSketch()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(sketched(docs, size, sketch), "sketches")
@@ -227,14 +241,15 @@ def near_duplicates(
     sets = shingle_sets(docs, rows, members.select("node").distinct(), size)
     sets = stored(sets, "distinct-sets")
 
-    labels, links = stored(members.select("node", F.col("node").alias("component")).distinct(), "components"), None
+    labels, links, before = stored(members.select("node", F.col("node").alias("component")).distinct(), "components"), None, math.inf
     count = labels.count()
     for turn in range(rounds + 1):
         placed = stored(members.join(labels, "node"), "placed-members")
         apart = pairs_apart(placed)
         if not apart:
             break
-        every = turn == rounds or apart <= count
+        every = turn == rounds or apart <= count or apart > 0.7 * before
+        before = apart
         if every:
             chosen = placed.select("band", F.col("node").alias("dst"), F.col("component").alias("there"))
             pairs = placed.join(chosen, "band").where("component < there").select(F.col("node").alias("src"), "dst").distinct()

@@ -69,4 +69,4 @@ def test_registers_merge_and_estimate():
     b = shingle_set(" ".join(map(str, range(100, 1000))), 3, hashes)
     ra, rb, both = sketch.of([a, b, np.union1d(a, b)])
     assert (np.maximum(ra, rb) == both).mean() > 0.99
-    assert abs(sketch.likeliest(ra, rb, len(a), len(b)) - 0.8) < 0.1
+    assert abs(sketch.likeliest(ra[None], rb[None], np.array([len(a)]), np.array([len(b)]))[0] - 0.8) < 0.1
