@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.common import bounded_batches, ragged, slices
+
 #: The pattern that the public rank files were built with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -101,16 +103,10 @@ class Merges:
                     break
 
 
-def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions start, start + 1, ... for each run, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 class Encoder:
     """Encodes texts, keeping what it knows of pieces until there are ``most`` of them."""
 
-    def __init__(self, merges: Merges, pattern: str, most: int = 500_000):
+    def __init__(self, merges: Merges, pattern: str, most: int = 200_000):
         self.merges, self.pieces, self.most = merges, regex.compile(pattern), most
         self._forget()
 
@@ -138,36 +134,54 @@ class Encoder:
         places = np.fromiter((known[piece] for pieces in split for piece in pieces), np.int64, sum(map(len, split)))
         sizes = self.starts[places + 1] - self.starts[places]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum([len(pieces) for pieces in split])]).astype(np.int64)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.ids[_ragged(self.starts[places], sizes)]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.ids[ragged(self.starts[places], sizes)]))
+
 
+class Decoder:
+    """Puts the bytes of tokens together."""
 
-def _slices(column: pa.Array, most: int) -> Iterator[pa.Array]:
-    """Pieces of a column with about ``most`` bytes or one row each."""
-    start, held = 0, 0
-    for i in range(len(column)):
-        size = column[i].as_buffer().size if column[i].is_valid else 0
-        if held and held + size > most:
-            yield column.slice(start, i - start)
-            start, held = i, 0
-        held += size
-    yield column.slice(start)
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes, self.table = np.array([len(t) for t in tokens], np.int64), np.frombuffer(b"".join(tokens), np.uint8)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of token ids; null for null."""
+        out = []
+        for row in lists:
+            ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else None
+            out.append(None if ids is None else self.table[ragged(self.starts[ids], self.sizes[ids])].tobytes() if len(ids) else b"")
+        return pa.array(out, pa.binary())
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out_col: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
+
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out_col: str = "token_ids", pattern: str = PATTERN, decoded_col: str | None = None
+) -> DataFrame:
     """``docs`` with ``out_col``: the token ids of each whole text.
 
-    Strings of special tokens are ordinary text. A null or empty text has no
-    tokens. A column named ``out_col`` is replaced; all others stay.
+    ``decoded_col`` adds the bytes that these ids stand for, decoded by the same
+    task. Strings of special tokens are ordinary text. A null or empty text has no
+    tokens. Repeated rows get equal ids, and an empty table gives an empty one.
+    Columns with the names of the new ones are replaced; all others stay.
     """
+    bounded_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    kinds = {out_col: pa.list_(pa.int32())} | ({decoded_col: pa.binary()} if decoded_col else {})
 
-    @F.arrow_udf("array<int>")
-    def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Merges(shared.value), pattern)
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>" if decoded_col else "struct<ids: array<int>>")
+    def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(Merges(shared.value), pattern), Decoder(shared.value) if decoded_col else None
         for column in columns:
-            yield pa.concat_arrays([encoder(part.to_pylist()) for part in _slices(column, 2_000_000)])
+            for_each = [[ids := encoder(part.to_pylist()), *([decoder(ids)] if decoder else [])] for part in slices(column, 2_000_000)]
+            parts = [pa.concat_arrays(arrays).cast(kind) for arrays, kind in zip(zip(*for_each), kinds.values())]
+            yield pa.StructArray.from_arrays(parts, names=["ids", "decoded"][: len(parts)])
+            del for_each, parts
+            pa.default_memory_pool().release_unused()
 
-    return docs.withColumn(out_col, token_ids(F.col(text_col)))
+    found = docs.withColumn("__tokens", tokens(F.col(text_col)))
+    return found.withColumns(dict(zip(kinds, (F.col("__tokens.ids"), F.col("__tokens.decoded"))))).drop("__tokens")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
@@ -176,16 +190,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     @F.arrow_udf("binary")
     def text_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = [b""] * (max(shared.value.values(), default=-1) + 1)
-        for token, rank in shared.value.items():
-            tokens[rank] = token
-        sizes, table = np.array([len(t) for t in tokens], np.int64), np.frombuffer(b"".join(tokens), np.uint8)
-        starts = np.cumsum(sizes) - sizes
+        decoder = Decoder(shared.value)
         for column in columns:
-            out = []
-            for row in column:
-                ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else None
-                out.append(None if ids is None else table[_ragged(starts[ids], sizes[ids])].tobytes() if len(ids) else b"")
-            yield pa.array(out, pa.binary())
+            yield decoder(column)
 
     return encoded.withColumn(out_col, text_bytes(F.col(ids_col)))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm.byte_bpe import decode, encode, read_ranks
+from cardlake.llm.byte_bpe import encode, read_ranks
 from cardlake.llm.chat_template import format_conversations, read_back
 from cardlake.llm.chunk_dedup import without_repeated_chunks
 from cardlake.llm.decontaminate import contamination
@@ -77,8 +77,7 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    ranks = vocabulary()
-    docs = decode(encode(table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    docs = encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary(), decoded_col="decoded")
     return docs.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

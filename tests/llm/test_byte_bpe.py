@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 import tiktoken
 
-from cardlake.llm.byte_bpe import PATTERN, Encoder, Merges, decode, encode, read_ranks
+from cardlake.llm.byte_bpe import Encoder, Merges, decode, encode, read_ranks
 
 TEXTS = [
     "Hello world, it's 2024!", "  two  spaces \n\n\tend  ", "", None, "<|endoftext|>", "naïve Straße ñandú 東京 🙂🙂", "a" * 3000, "ab" * 2000 + " ",
@@ -22,10 +23,13 @@ def ranks():
 
 
 def test_same_ids_as_the_library_and_round_trip(spark, documents, ranks):
-    library = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md")) as readme:
+        pattern = re.search(r'PATTERN = r"""(.*)"""', readme.read())[1]
+    library = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     docs = documents([*enumerate(TEXTS), (None, "x"), (None, "x")]).withColumnRenamed("source", "decoded")
     rows = decode(encode(docs, ranks), ranks).collect()
     assert len(rows) == len(TEXTS) + 2
+    assert encode(docs, ranks, decoded_col="decoded").select(*rows[0].__fields__).collect() == rows
     for row in rows:
         assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
