@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm.byte_bpe import decode, encode
+from cardlake.llm.byte_bpe import encode
 from cardlake.llm.common import stored
 from cardlake.llm.decontaminate import decontaminate
 from cardlake.llm.near_duplicates import one_of_each_group
@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
-    ranks = vocabulary()
-    tokens = decode(encode(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    tokens = encode(docs.select("doc_id", "lang", "source", "text"), vocabulary(), decoded_col="decoded")
     exact = F.coalesce(F.col("text"), F.lit("")).cast("binary") == F.col("decoded")
     return tokens.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", exact.alias("exact"))
 
