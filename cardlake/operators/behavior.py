@@ -128,6 +128,21 @@ def card_usage_sessions(transactions_with_date: DataFrame, gap_seconds: int = SE
     ).drop("__session")
 
 
+def impossible_travel_alerts(transactions_with_date: DataFrame, max_hours: float = 2) -> DataFrame:
+    """In-person uses of a card in another state or country than its last one, at most ``max_hours`` after it.
+
+    Uses are in order of time, then id; only the directly preceding one counts.
+    """
+    timed = timed_transactions(transactions_with_date).where(F.col("merchant_state") != "ONLINE")
+    timed = timed.select("transaction_id", "card_id", "merchant_state", "event_time", utc_date("event_time").alias("__day"))
+    previous = previous_in_sequence(timed, "card_id", "__day", ["event_time", "transaction_id"], ["transaction_id", "merchant_state", "event_time"])
+    seconds = F.unix_seconds("event_time") - F.unix_seconds("previous_event_time")
+    moved = F.col("merchant_state") != F.col("previous_merchant_state")
+    return previous.withColumn("seconds_between", seconds).where(moved & (seconds <= max_hours * 3600)).select(
+        "transaction_id", "card_id", "merchant_state", "previous_transaction_id", F.col("previous_merchant_state").alias("previous_state"), "seconds_between"
+    )
+
+
 def client_amount_outliers(transactions: DataFrame, z_limit: float = 3.0, min_history: int = 10) -> DataFrame:
     """Transactions more than ``z_limit`` sample standard deviations from the client's mean amount."""
     stats = (
@@ -295,6 +310,13 @@ SELECT card_id, date_trunc('hour', event_time) AS hour_start, count(*) AS transa
 FROM timed WHERE card_id IS NOT NULL AND event_time IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 3"""
 
+IMPOSSIBLE_TRAVEL_ALERTS_SQL = f"""WITH {CLEAN_CTES_SQL}, {_TIMED}
+SELECT transaction_id, card_id, merchant_state, lag(transaction_id) OVER w AS previous_transaction_id, lag(merchant_state) OVER w AS previous_state,
+       CAST(epoch(event_time) - epoch(lag(event_time) OVER w) AS BIGINT) AS seconds_between
+FROM timed WHERE card_id IS NOT NULL AND event_time IS NOT NULL AND merchant_state != 'ONLINE'
+WINDOW w AS (PARTITION BY card_id ORDER BY event_time, transaction_id)
+QUALIFY merchant_state != lag(merchant_state) OVER w AND epoch(event_time) - epoch(lag(event_time) OVER w) <= 7200"""
+
 CARD_USAGE_SESSIONS_SQL = f"""WITH {CLEAN_CTES_SQL}, {_TIMED},
 marked AS (
     SELECT *, CASE WHEN lag(event_time) OVER w IS NULL

@@ -348,6 +348,7 @@ def _clean_cards_sql(compat: bool) -> str:
 # Processed tables as common table expressions, for composing other statements.
 # The transaction expression also carries the survivor's raw error text and
 # purchase time (raw_errors, raw_date).
+TYPED_TRANSACTIONS_SQL = _typed_transactions_sql(compat=False)
 CLEAN_CTES_SQL = (
     f"clean_transactions AS ({_clean_transactions_sql(compat=False)}), "
     f"clean_users AS ({_clean_users_sql(compat=False)}), "

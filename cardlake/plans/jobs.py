@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import cards as card_reports
-from cardlake.operators import approx, behavior, cleaning, graph, marts, quality, reports
+from cardlake.operators import approx, behavior, cleaning, graph, history, marts, matching, merchants, quality, reports
 from cardlake.operators import customers as customer_reports
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet
@@ -373,6 +373,53 @@ def enforce_raw_schema(spark: SparkSession, source_dir: Source | str) -> DataFra
     return raw_tables(spark, source_dir).transactions
 
 
+# --------------------------------------------------------------------------- history, matches and merchants
+
+
+def _once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to scratch storage and read back, for inputs that a job reads more than once."""
+    path = scratch_dir(spark, name)
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
+def transaction_versions(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """Every state that each transaction was in, written as Parquet and read back."""
+    return _publish(spark, history.transaction_versions(raw_tables(spark, source_dir).transactions), "transaction-versions", source_dir)
+
+
+def month_close_restatement(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """How far each month moved after its books closed."""
+    return history.month_close_restatement(history.transaction_versions(raw_tables(spark, source_dir).transactions))
+
+
+def refund_matching(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """Refunds with the purchases that they reverse."""
+    raw = raw_tables(spark, source_dir).transactions
+    purchases = _once(spark, cleaning.clean_transactions(raw), "purchases")
+    return matching.refund_matching(_once(spark, matching.clean_refunds(raw, purchases), "refunds"), purchases)
+
+
+def enriched_transactions(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """One wide transaction table for analysis tools, written as Parquet and read back."""
+    inp = Inputs(spark, source_dir)
+    transactions, codes = _once(spark, inp.transactions(), "transactions"), inp.raw.mcc_codes
+    return _publish(spark, matching.enriched_transactions(transactions, inp.users(), inp.cards(), codes), "enriched-transactions", source_dir)
+
+
+def merchant_directory(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """Curated merchant table, written as Parquet and read back."""
+    inp = Inputs(spark, source_dir)
+    return _publish(spark, merchants.merchant_directory(inp.transactions(), inp.raw.mcc_codes), "curated-merchant-directory", source_dir)
+
+
+def common_purchase_points(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """Merchants where cards that are now exposed were used unusually often."""
+    inp = Inputs(spark, source_dir)
+    used = _once(spark, inp.transactions().select("merchant_id", "card_id").distinct(), "cards-used")
+    return merchants.common_purchase_points(used, inp.cards())
+
+
 # --------------------------------------------------------------------------- behaviour
 
 
@@ -396,6 +443,10 @@ def card_usage_sessions(spark: SparkSession, source_dir: Source | str) -> DataFr
     return behavior.card_usage_sessions(Inputs(spark, source_dir).transactions(keep_raw=("date",)))
 
 
+def impossible_travel_alerts(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    return behavior.impossible_travel_alerts(Inputs(spark, source_dir).transactions(keep_raw=("date",)))
+
+
 def client_amount_outliers(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     return behavior.client_amount_outliers(Inputs(spark, source_dir).transactions())
 

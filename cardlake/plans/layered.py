@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators import cleaning, marts
+from cardlake.operators.behavior import global_rank
+from cardlake.plans import jobs
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet, write_partitioned
 from cardlake.plans.jobs import write_processed
@@ -75,6 +78,46 @@ def layered_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_layers(spark, source_dir, scratch_dir(spark, "layers"))
 
 
+def _numbered(report: DataFrame, name: str, item: str, count: str | None, total: str, average: str, descending: bool) -> DataFrame:
+    """A report's rows with their place in its order: by its leading column, then by item."""
+    lead = F.col(count if count in ("total_transactions", "total_card_value") else total).cast("decimal(32,2)")
+    last = F.lit("9" * 30).cast("decimal(32,2)")
+    ranked = global_rank(report, F.coalesce(-lead if descending else lead, last), "first")
+    among_equals = F.row_number().over(Window.partitionBy("first").orderBy(item))
+    return ranked.select(
+        F.lit(name).alias("report"),
+        (F.col("first") + among_equals - 1).alias("position"),
+        F.col(item).cast("string").alias("item"),
+        (F.col(count) if count else F.lit(None)).cast("bigint").alias("item_count"),
+        F.col(total).cast("decimal(32,2)").alias("total"),
+        F.col(average).alias("average"),
+    )
+
+
+def run_reports(spark: SparkSession, source_dir: Source | str, out_dir: str, as_of: dt.date | str | None = None, mode: str = "error") -> DataFrame:
+    """The whole run: both layers as in ``run_layers``, then the four business reports from the written processed layer.
+
+    The reports are written under ``<out_dir>/reports`` and returned in one table:
+    ``report``, the row's ``position`` in that report's order, its ``item`` (a city,
+    card type or age), ``item_count``, ``total`` and ``average``.
+    """
+    root = out_dir.rstrip("/")
+    run_layers(spark, source_dir, root, as_of, mode)
+    done = Source(root, "processed")
+    reports = {
+        "city_transaction_metrics": (jobs.city_transaction_metrics, "merchant_city", "total_transactions", "total_spent", "avg_transaction_value", True),
+        "card_type_credit_metrics": (jobs.card_type_credit_metrics, "card_type", "total_card_value", "total_credit_limit", "avg_credit_value", True),
+        "credit_score_by_age": (jobs.credit_score_by_age, "current_age", None, "total_credit_score", "avg_credit_score", False),
+        "card_type_spend_metrics": (jobs.card_type_spend_metrics, "card_type", "transaction_count", "total_transaction_amount", "avg_transaction_value", True),
+    }
+    numbered = []
+    for name, (report, *columns) in reports.items():
+        path = f"{root}/reports/{name}"
+        write_parquet(report(spark, done), path, mode)
+        numbered.append(_numbered(spark.read.parquet(path), name, *columns))
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def with_month(transactions: DataFrame) -> DataFrame:
     """Processed transactions plus ``txn_month``, the first day of the transaction's month."""
     return transactions.withColumn("txn_month", F.trunc("transaction_date", "month"))

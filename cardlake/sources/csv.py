@@ -8,6 +8,7 @@ then converted to the declared types.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -27,17 +28,20 @@ CSV_OPTIONS = {
 }
 
 
-def files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+def files_by_header(spark: SparkSession, path: str | list[str], at_once: int = 16) -> list[list[str]]:
     """The files under ``path``, grouped by their first line.
 
-    One Spark job finds the first lines; only file names come to the driver.
+    Only the start of each file is read: a task stops at the first line. Files
+    without any line are left out. ``at_once`` files are looked at side by side.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value", F.monotonically_increasing_id().alias("n")
-    )
-    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [[unquote(file) for file in group["files"]] for group in groups]
+    files = sorted(unquote(file) for file in spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(at_once) as threads:
+        headers = threads.map(lambda file: spark.read.text(file).first(), files)
+    groups: dict[str, list[str]] = {}
+    for file, header in zip(files, headers):
+        if header is not None:
+            groups.setdefault(header["value"], []).append(file)
+    return [groups[header] for header in sorted(groups)]
 
 
 def read_csv_raw(

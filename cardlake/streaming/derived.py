@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cardlake.functions.money import MONEY_SUM
 from cardlake.operators import marts
-from cardlake.sources.sinks import write_parquet
+from cardlake.sources.sinks import write_parquet, write_partitioned
 from cardlake.streaming.incremental import LOAD_COLUMN, read_loads
 
 LATE_TOLERANCE_HOURS = 48
@@ -38,6 +39,13 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def load_names(spark: SparkSession, table_dir: str) -> set[str]:
+    """Names of the loads in a table, from its file names alone."""
+    table = read_if_written(spark, table_dir)
+    folders = (folder for file in (table.inputFiles() if table is not None else []) for folder in file.split("/"))
+    return {unquote(folder.removeprefix(f"{LOAD_COLUMN}=")) for folder in folders if folder.startswith(f"{LOAD_COLUMN}=")}
+
+
 def _named(totals: dict[str, str]) -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in totals.items()]
 
@@ -56,14 +64,16 @@ class PartialTotals:
     merged: dict[str, str]
 
     def refresh(self, spark: SparkSession, processed_dir: str, table_dir: str) -> None:
-        """Sum up the loads that ``table_dir`` does not hold yet."""
-        loads = read_loads(spark, processed_dir)
-        known = read_if_written(spark, table_dir)
-        if known is not None:
-            loads = loads.join(known.select(LOAD_COLUMN).distinct(), LOAD_COLUMN, "left_anti")
+        """Sum up the loads that ``table_dir`` does not hold yet; only their folders are read."""
+        new = load_names(spark, processed_dir) - load_names(spark, table_dir)
+        if not new:
+            return
+        loads = read_loads(spark, processed_dir).where(F.col(LOAD_COLUMN).isin(*new))
         partials = self.rows(loads).groupBy(LOAD_COLUMN, *self.keys).agg(*_named(self.first))
         writer = partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(LOAD_COLUMN).parquet(table_dir)
+        for load in new - load_names(spark, table_dir):  # nothing in it counts: remember that it was looked at
+            partials.where("false").drop(LOAD_COLUMN).write.mode("overwrite").parquet(f"{table_dir}/{LOAD_COLUMN}={load}")
 
     def current(self, spark: SparkSession, processed_dir: str, table_dir: str) -> DataFrame:
         """Totals over all loads summed up so far (no rows before the first)."""
@@ -126,11 +136,13 @@ HOURLY_VOLUME = PartialTotals(
 )
 
 
-def append_closed_hours(
-    spark: SparkSession, processed_dir: str, volume: DataFrame, closed_dir: str, late_hours: int = LATE_TOLERANCE_HOURS
-) -> None:
-    """Append the hours that can no longer change: records received now come too late for them."""
-    latest = read_loads(spark, processed_dir).agg(F.max("received_at")).first()[0]
+#: When the latest record of each load was received.
+LATEST_ARRIVAL = PartialTotals(keys=(), rows=lambda loads: loads, first={"latest": "max(received_at)"}, merged={"latest": "max(latest)"})
+
+
+def append_closed_hours(spark: SparkSession, volume: DataFrame, arrivals: DataFrame, closed_dir: str, late_hours: int = LATE_TOLERANCE_HOURS) -> None:
+    """Append the hours that can no longer change: records received after the ``latest`` of ``arrivals`` come too late for them."""
+    latest = arrivals.first()["latest"]
     if latest is None:
         return
     closed = volume.where(F.col("window_end") + F.expr(f"INTERVAL {late_hours} HOURS") < F.lit(latest))
@@ -161,7 +173,32 @@ CLIENT_TOTALS = PartialTotals(
 )
 
 
-def merge_customers(users: DataFrame, cards: DataFrame, totals: DataFrame, table_dir: str) -> DataFrame:
-    """The curated customer table with the clients' merged totals, written to ``table_dir``; no transaction is read again."""
-    write_parquet(marts.customer_metrics_from_totals(users, totals, cards), table_dir, "overwrite")
-    return totals.sparkSession.read.parquet(table_dir)
+CUSTOMER_PARTS = 256
+
+
+def merge_customers(spark: SparkSession, users: DataFrame, cards: DataFrame, totals_dir: str, table_dir: str, parts: int = CUSTOMER_PARTS) -> DataFrame:
+    """Merge the clients of loads that ``table_dir`` does not know yet into the curated customer table, and return it.
+
+    The table is laid out in ``parts`` by a hash of the client. Only parts with a
+    client of a new load are computed and replaced; the others are not touched.
+    A load is marked as merged after that, so a run that breaks off is made up for
+    by the next. ``users`` and ``cards`` are taken as they were at the first run.
+    """
+    merged_dir = f"{table_dir.rstrip('/')}_merged"
+    new = load_names(spark, totals_dir) - load_names(spark, merged_dir)
+    part = F.pmod(F.xxhash64("client_id"), F.lit(parts)).cast("int")
+    partials = read_if_written(spark, totals_dir)
+    if partials is None:
+        partials = spark.createDataFrame([], f"client_id long, total_transactions long, total_spent {MONEY_SUM.simpleString()}, first_transaction_date date, last_transaction_date date")
+    stored = read_if_written(spark, table_dir)
+    if new or stored is None:
+        inside = F.lit(True)
+        if stored is not None:
+            changed = partials.where(F.col(LOAD_COLUMN).isin(*new)).select(part.alias("part")).distinct().collect()
+            inside = part.isin(*[row["part"] for row in changed])
+        totals = partials.where(inside).groupBy("client_id").agg(*_named(CLIENT_TOTALS.merged))
+        customers = marts.customer_metrics_from_totals(users.where(inside), totals, cards.where(inside))
+        write_partitioned(customers.withColumn("part", part), table_dir, "part", "overwrite")
+        for load in new:
+            spark.range(1).write.mode("overwrite").parquet(f"{merged_dir}/{LOAD_COLUMN}={load}")
+    return spark.read.parquet(table_dir).drop("part")

@@ -13,12 +13,16 @@ batch ended.
 
 Deduplication across batches is global (an id can reappear years later), so
 a watermark would either forget ids or drop late records; the stored table
-itself is the memory of seen ids. The history is searched for the batch's ids,
-which are few, instead of joining the batch with the whole history.
+itself is the memory of seen ids. Loads are stored in order of their ids, and a
+batch reads only what lies in the ranges of ids that it has itself: Parquet's
+statistics skip the rest. New ids usually follow the old ones, so this is little
+more than the transactions that were sent again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +92,23 @@ def load_name(spark: SparkSession, batch_id: int) -> str:
     return f"{query}-{batch_id}"
 
 
+def id_ranges(ids: DataFrame, most: int = 200, cells: int = 4096) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that together hold every value of the one column of ``ids``, leaving out the widest gaps.
+
+    The driver sees one row for each of ``cells`` equal parts of all values at most.
+    """
+    ids = ids.toDF("id")
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return []
+    width = (high - low) / cells + 1
+    cell = F.floor((F.col("id").cast("double") - float(low)) / width)
+    parts = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high")).orderBy("low").collect()
+    gaps = sorted(range(1, len(parts)), key=lambda i: parts[i - 1]["high"] - parts[i]["low"])
+    cuts = [0, *sorted(gaps[: most - 1]), len(parts)]
+    return [(parts[a]["low"], parts[b - 1]["high"]) for a, b in zip(cuts, cuts[1:])]
+
+
 class IncrementalTransactionLoad:
     """``foreachBatch`` handler appending only unseen transaction ids to ``table_dir``."""
 
@@ -104,10 +125,12 @@ class IncrementalTransactionLoad:
         try:
             unseen, stored = new, _stored(batch.sparkSession, self.table_dir)
             if stored is not None:
-                history = stored.where(F.col(LOAD_COLUMN) != load).select("transaction_id")
+                near = [F.col("transaction_id").between(low, high) for low, high in id_ranges(new.select("transaction_id"))]
+                near = reduce(lambda a, b: a | b, near, F.lit(False))
+                history = stored.where((F.col(LOAD_COLUMN) != load) & near).select("transaction_id")
                 seen = history.join(new.select("transaction_id"), "transaction_id", "left_semi")
                 unseen = new.join(seen, "transaction_id", "left_anti")
-            unseen.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{self.table_dir}/{LOAD_COLUMN}={load}")
+            unseen.select(*STORED_COLUMNS).orderBy("transaction_id").write.mode("overwrite").parquet(f"{self.table_dir}/{LOAD_COLUMN}={load}")
         finally:
             new.unpersist()
 

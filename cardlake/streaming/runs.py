@@ -77,7 +77,9 @@ def hourly_merchant_volume(spark: SparkSession, landing_dir: str, out_dir: str)
     """Load new transactions, append closed hours (``derived/closed_merchant_hours``); return all hours, open ones too."""
     p = _paths(out_dir)
     volume = _refreshed(spark, landing_dir, out_dir, derived.HOURLY_VOLUME, "hourly_merchant_volume")
-    derived.append_closed_hours(spark, p["processed"], volume, f"{p['derived']}/closed_merchant_hours")
+    derived.LATEST_ARRIVAL.refresh(spark, p["processed"], f"{p['derived']}/latest_arrival")
+    arrivals = derived.LATEST_ARRIVAL.current(spark, p["processed"], f"{p['derived']}/latest_arrival")
+    derived.append_closed_hours(spark, volume, arrivals, f"{p['derived']}/closed_merchant_hours")
     return volume
 
 
@@ -85,5 +87,6 @@ def upsert_customer_metrics(
     spark: SparkSession, landing_dir: str, out_dir: str, users: DataFrame, cards: DataFrame
 ) -> DataFrame:
     """Load new transactions, then merge their per-client totals into the customer table; return it."""
-    totals = _refreshed(spark, landing_dir, out_dir, derived.CLIENT_TOTALS, "client_totals")
-    return derived.merge_customers(users, cards, totals, f"{_paths(out_dir)['derived']}/customer_financial_metrics")
+    p = _paths(out_dir)
+    _refreshed(spark, landing_dir, out_dir, derived.CLIENT_TOTALS, "client_totals")
+    return derived.merge_customers(spark, users, cards, f"{p['derived']}/client_totals", f"{p['derived']}/customer_financial_metrics")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cardlake.operators import behavior, cards, cleaning, customers, marts, quality, reports
+from cardlake.operators import behavior, cards, cleaning, customers, history, marts, matching, merchants, quality, reports
 from cardlake.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -63,6 +63,13 @@ CASES = {
     "conflicting_duplicates": quality.CONFLICTING_DUPLICATES_SQL,
     "late_arrivals": quality.LATE_ARRIVALS_SQL,
     "curated_spend_reconciliation": quality.CURATED_SPEND_RECONCILIATION_SQL,
+    "transaction_versions": history.TRANSACTION_VERSIONS_SQL,
+    "month_close_restatement": history.MONTH_CLOSE_RESTATEMENT_SQL,
+    "refund_matching": matching.REFUND_MATCHING_SQL,
+    "enriched_transactions": matching.ENRICHED_TRANSACTIONS_SQL,
+    "merchant_directory": merchants.MERCHANT_DIRECTORY_SQL,
+    "common_purchase_points": merchants.COMMON_PURCHASE_POINTS_SQL,
+    "impossible_travel_alerts": behavior.IMPOSSIBLE_TRAVEL_ALERTS_SQL,
     "card_running_spend": behavior.CARD_RUNNING_SPEND_SQL,
     "transaction_gaps": behavior.TRANSACTION_GAPS_SQL,
     "rolling_30day_client_spend": behavior.ROLLING_30DAY_CLIENT_SPEND_SQL,

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.operators import cleaning, marts
-from cardlake.schemas import RAW_TRANSACTIONS
+from cardlake.schemas import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS
 from cardlake.sources.tables import RawTables
-from cardlake.streaming import runs
-from cardlake.streaming.incremental import STORED_SCHEMA, IncrementalTransactionLoad, read_loads, read_processed, start_incremental_load
+from cardlake.streaming import derived, runs
+from cardlake.streaming.incremental import STORED_SCHEMA, IncrementalTransactionLoad, id_ranges, read_loads, read_processed, start_incremental_load
 
 
 def rec(i, amount, received, city="Boston", errors=None):
@@ -125,3 +125,33 @@ def test_late_records_and_closed_hours(spark, tmp_path):
     assert closed.count() == 1
     runs.hourly_merchant_volume(spark, landing, out)
     assert spark.read.parquet(f"{out}/derived/closed_merchant_hours").count() == 1
+
+
+def test_ranges_hold_all_ids_and_leave_out_wide_gaps(spark):
+    ids = [*range(1000, 1100), 5, 7, 10**12, -(2**63), 2**63 - 1]
+    assert id_ranges(spark.createDataFrame([(i,) for i in ids], "id long"), most=3) == [(-(2**63), -(2**63)), (5, 10**12), (2**63 - 1, 2**63 - 1)]
+    near = id_ranges(spark.createDataFrame([(i,) for i in ids[:102]], "id long"))
+    assert near[0] == (5, 5) and near[1] == (7, 7) and near[-1][1] == 1099
+    assert id_ranges(spark.createDataFrame([], "id long")) == []
+
+
+def test_refresh_with_nothing_new_reads_no_transactions(spark, tmp_path, monkeypatch):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "lake")
+    land(spark, landing, [rec(1, "$10.00", "2020-01-05 10:00:00")])  # no errors, so the alerts stay empty
+    assert runs.card_error_alerts(spark, landing, out).count() == 0
+    monkeypatch.setattr(derived, "read_loads", lambda *_: 1 / 0)
+    assert runs.card_error_alerts(spark, landing, out).count() == 0
+
+
+def test_only_customers_of_new_loads_are_replaced(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "lake")
+    user = lambda i: (i, 30, 65, 1990, 1, "Female", "1 Elm St", 42.3, -71.0, "$20,000", "$50,000", "$10,000", 700, 2)
+    users = cleaning.clean_users(spark.createDataFrame([user(i) for i in range(1, 30)], RAW_USERS))
+    cards = cleaning.clean_cards(spark.createDataFrame([], RAW_CARDS))
+    land(spark, landing, [rec(1, "$10.00", "2020-01-05 10:00:00")])
+    runs.upsert_customer_metrics(spark, landing, out, users, cards)
+    files = set(spark.read.parquet(f"{out}/derived/customer_financial_metrics").inputFiles())
+    land(spark, landing, [rec(2, "$5.00", "2020-01-06 10:00:00")])
+    table = runs.upsert_customer_metrics(spark, landing, out, users, cards)
+    assert len(files - set(table.inputFiles())) == 1 and table.count() == 29
+    assert table.where("client_id = 1").first()["total_spent"] == Decimal("15.00")
