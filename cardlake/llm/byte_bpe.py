@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, ragged, slices
+from cardlake.llm.common import bounded_batches, ragged, released, slices
 
 #: The pattern that the public rank files were built with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -173,12 +173,10 @@ def encode(
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>" if decoded_col else "struct<ids: array<int>>")
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(Merges(shared.value), pattern), Decoder(shared.value) if decoded_col else None
-        for column in columns:
+        for column in released(columns):
             for_each = [[ids := encoder(part.to_pylist()), *([decoder(ids)] if decoder else [])] for part in slices(column, 2_000_000)]
             parts = [pa.concat_arrays(arrays).cast(kind) for arrays, kind in zip(zip(*for_each), kinds.values())]
             yield pa.StructArray.from_arrays(parts, names=["ids", "decoded"][: len(parts)])
-            del for_each, parts
-            pa.default_memory_pool().release_unused()
 
     found = docs.withColumn("__tokens", tokens(F.col(text_col)))
     return found.withColumns(dict(zip(kinds, (F.col("__tokens.ids"), F.col("__tokens.decoded"))))).drop("__tokens")
@@ -191,7 +189,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
     @F.arrow_udf("binary")
     def text_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(shared.value)
-        for column in columns:
+        for column in released(columns):
             yield decoder(column)
 
     return encoded.withColumn(out_col, text_bytes(F.col(ids_col)))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, stored
+from cardlake.llm.common import bounded_batches, released, stored
 from cardlake.llm.suffix_dedup import merged_spans
 
 GEAR = np.random.default_rng(21).integers(0, 2**64, 256, dtype=np.uint64)
@@ -115,7 +115,7 @@ def without_repeated_chunks(
 
     @F.arrow_udf("array<struct<start: int, size: int, high: bigint, low: int>>")
     def chunks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in released(columns):
             counts, starts, stops, digests = [0], [], [], []
             for text in column:
                 data = (text.as_py() or "").encode()
@@ -138,7 +138,7 @@ def without_repeated_chunks(
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: int, stop: int>>>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, founds in columns:
+        for texts, founds in released(columns):
             out = []
             for text, found in zip(texts.to_pylist(), founds.to_pylist()):
                 gone = merged_spans(np.array([(s["start"], s["start"] + s["size"]) for s in found or []], np.int64).reshape(-1, 2))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cardlake.session import scratch_dir
 
+T = TypeVar("T")
+
 
 def lower_ascii(text: Column) -> Column:
     """A to Z in lower case; every other character stays as it is."""
@@ -29,6 +33,22 @@ def bounded_batches(spark: SparkSession, most: int = 8_000_000) -> None:
         spark.conf.set(limit, str(most))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Spark keeps Python workers alive, and each would hold on to its largest batch."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def released(batches: Iterable[T]) -> Iterator[T]:
+    """The same batches, giving back after each what it took."""
+    for batch in batches:
+        yield batch
+        del batch
+        give_back_memory()
+
+
 def slices(column: pa.Array, most: int) -> Iterator[pa.Array]:
     """Pieces of a column of texts with about ``most`` bytes or one row each."""
     start, held = 0, 0
@@ -47,17 +67,35 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later uses read the files instead of computing the rows again, and a lost
     executor costs only the tasks it was running.
     """
-    path = scratch_dir(df.sparkSession, purpose)
+    path = path or scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class TemporaryTables:
+    """Stores tables as ``stored`` does, and deletes them when the work that needs them is done."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def __call__(self, df: DataFrame, purpose: str) -> DataFrame:
+        self.paths.append(scratch_dir(self.spark, purpose))
+        return stored(df, purpose, self.paths[-1])
+
+    def delete(self) -> None:
+        """Delete what this object wrote; DataFrames that still read it fail from now on."""
+        for name in self.paths:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.paths = []
+
+
 def sample_per_label(labels: DataFrame, id_col: str, label_col: str, most: int) -> DataFrame:
     """``(id, label)`` of at most ``most`` rows of each label, chosen by a hash of the id.
 
@@ -75,7 +113,7 @@ def packed(text: str | Column) -> Column:
     @F.arrow_udf("binary")
     def pack(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for column in columns:
+        for column in released(columns):
             yield pa.array([None if t is None else squeeze(t.encode()) for t in column.to_pylist()], pa.binary())
 
     return pack(text)

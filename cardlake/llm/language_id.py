@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, sample_per_label
+from cardlake.llm.common import bounded_batches, released, sample_per_label
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -183,7 +183,7 @@ def identify_language(docs: DataFrame, languages: Languages, text_col: str = "te
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def named(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in released(columns):
             out = []
             for start in range(0, len(column), 500):
                 out += [{"lang": lang, "score": score} for lang, score in shared.value.predict(column[start : start + 500].to_pylist(), reject)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches
+from cardlake.llm.common import bounded_batches, released
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that start a line of their own.
@@ -222,7 +222,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in released(columns):
             yield pa.array([main_text(html.as_py()) for html in column], pa.string())
 
     return pages.withColumn(out_col, texts(F.col(f"`{html_col}`")))

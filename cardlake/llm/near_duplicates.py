@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, stored
+from cardlake.llm.common import TemporaryTables, bounded_batches, released, stored
 from cardlake.operators.graph import connected_components
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -115,7 +115,7 @@ def sketched(docs: DataFrame, size: int, sketch: SetSketch) -> DataFrame:
     @F.arrow_udf("struct<n: bigint, node: binary, registers: binary>")
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        for column in columns:
+        for column in released(columns):
             out = []
             for start in range(0, len(column), 250):
                 sets = [shingle_set(text, size, hashes) for text in column[start : start + 250].to_pylist()]
@@ -128,33 +128,33 @@ def sketched(docs: DataFrame, size: int, sketch: SetSketch) -> DataFrame:
     return docs.select("id", F.xxhash64("text").alias("text_hash"), describe("text").alias("s")).select("id", "text_hash", "s.*")
 
 
-def band_members(rows: DataFrame, sketch: SetSketch) -> DataFrame:
+def band_members(rows: DataFrame, sketch: SetSketch, keep: TemporaryTables) -> DataFrame:
     """``(band, node)`` for every band of registers that two or more different sets share."""
     width = 2 * sketch.rows
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("registers").alias("registers"))
     bands = f"transform(sequence(0, {sketch.registers // sketch.rows - 1}), i -> xxhash64(i, substring(registers, i * {width} + 1, {width})))"
     every = nodes.select("node", F.explode(F.expr(bands)).alias("band"))
-    shared = stored(every.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1").select("band"), "shared-bands")
-    return stored(every.join(shared, "band"), "band-members")
+    shared = keep(every.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1").select("band"), "shared-bands")
+    return keep(every.join(shared, "band"), "band-members")
 
 
-def shingle_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame, size: int, keep: TemporaryTables) -> DataFrame:
     """``(node, n, registers, shingles)`` for ``nodes``, cut again from one text of each."""
 
     @F.arrow_udf("binary")
     def shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        for column in columns:
+        for column in released(columns):
             yield pa.array([shingle_set(text, size, hashes).tobytes() for text in column.to_pylist()], pa.binary())
 
     one = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_hash", "n", "registers")).alias("one"))
-    one = stored(one.select("node", "one.*"), "compared-sets")
+    one = keep(one.select("node", "one.*"), "compared-sets")
     texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d")
     chosen = texts.join(one.alias("o"), F.expr("d.text_hash = o.text_hash AND d.id <=> o.id"))
-    return stored(chosen.select("node", "n", "registers", shingles("text").alias("shingles")), "shingle-sets").dropDuplicates(["node"])
+    return keep(chosen.select("node", "n", "registers", shingles("text").alias("shingles")), "shingle-sets").dropDuplicates(["node"])
 
 
-def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSketch) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSketch, keep: TemporaryTables) -> DataFrame:
     """Of ``pairs(src, dst)`` those whose full sets are as similar as asked.
 
     Sizes and registers rule out most pairs; full sets move for the others only.
@@ -164,7 +164,7 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSket
 
     @F.arrow_udf("boolean")
     def close(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in columns:
+        for batch in released(columns):
             out = [np.zeros(0, bool)]
             for start in range(0, len(batch[0]), 2000):
                 na, ra, nb, rb = (column.slice(start, 2000) for column in batch)
@@ -174,7 +174,7 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSket
 
     @F.arrow_udf("boolean")
     def similar(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for one, other in columns:
+        for one, other in released(columns):
             out = []
             for a, b in zip(one, other):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
@@ -185,7 +185,7 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSket
     side = lambda end, *columns: sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
     sized = pairs.join(side("src", "n", "registers"), "src").join(side("dst", "n", "registers"), "dst")
     sized = sized.where(f"100 * least(src_n, dst_n) >= {percent} * greatest(src_n, dst_n)")
-    near = stored(sized.where(close("src_n", "src_registers", "dst_n", "dst_registers")).select("src", "dst"), "near-pairs")
+    near = keep(sized.where(close("src_n", "src_registers", "dst_n", "dst_registers")).select("src", "dst"), "near-pairs")
     both = near.join(side("src", "shingles"), "src").join(side("dst", "shingles"), "dst")
     return both.where(similar("src_shingles", "dst_shingles")).select("src", "dst")
 
@@ -226,8 +226,7 @@ def near_duplicates(
     smallest id, or null. Other columns are not read.
 
     Copies share one set and are compared once. Sets in one band and different
-    groups are compared pair by pair once there are fewer such pairs than sets, or
-    once a round hardly lowers their number, since what is left is not alike enough.
+    groups are compared pair by pair once there are fewer such pairs than sets.
     Until then, and for ``rounds`` rounds at most, each set is compared with a
     few others: every band draws one of its sets anew, and a set takes the first
     drawn in its bands, or the first eight after the first round, when few sets
@@ -236,20 +235,19 @@ def near_duplicates(
     bounded_batches(docs.sparkSession)
     sketch = sketch or SetSketch()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(sketched(docs, size, sketch), "sketches")
-    members = band_members(rows, sketch)
-    sets = shingle_sets(docs, rows, members.select("node").distinct(), size)
-    sets = stored(sets, "distinct-sets")
+    rows, keep = stored(sketched(docs, size, sketch), "sketches"), TemporaryTables(docs.sparkSession)
+    members = band_members(rows, sketch, keep)
+    sets = shingle_sets(docs, rows, members.select("node").distinct(), size, keep)
+    sets = keep(sets, "distinct-sets")
 
-    labels, links, before = stored(members.select("node", F.col("node").alias("component")).distinct(), "components"), None, math.inf
+    labels, links = keep(members.select("node", F.col("node").alias("component")).distinct(), "components"), None
     count = labels.count()
     for turn in range(rounds + 1):
-        placed = stored(members.join(labels, "node"), "placed-members")
+        placed = keep(members.join(labels, "node"), "placed-members")
         apart = pairs_apart(placed)
         if not apart:
             break
-        every = turn == rounds or apart <= count or apart > 0.7 * before
-        before = apart
+        every = turn == rounds or apart <= count
         if every:
             chosen = placed.select("band", F.col("node").alias("dst"), F.col("component").alias("there"))
             pairs = placed.join(chosen, "band").where("component < there").select(F.col("node").alias("src"), "dst").distinct()
@@ -258,18 +256,19 @@ def near_duplicates(
             chosen = placed.groupBy("band").agg(F.min(order).alias("chosen"))
             drawn = placed.join(chosen, "band").where("component != chosen.there").groupBy(F.col("node").alias("src")).agg(F.sort_array(F.collect_set("chosen")).alias("all"))
             pairs = drawn.select("src", F.explode(F.slice("all", 1, 8 if turn else 1)).alias("one")).select("src", "one.dst")
-        new = stored(linked(stored(pairs, "pairs"), sets, similarity, sketch), "links")
+        new = keep(linked(keep(pairs, "pairs"), sets, similarity, sketch, keep), "links")
         links = new if links is None else links.unionByName(new)
         if every:
             break
         # Links lead to few sets, so two steps bring a group's smallest label nearly everywhere.
-        labels = stored(lowered(lowered(labels, new), new), "components")
+        labels = keep(lowered(lowered(labels, new), new), "components")
 
     labels = labels.select("node", F.col("node").alias("component")) if links is None else connected_components(links)
     first = rows.groupBy("node").agg(F.min("id").alias("first"))
     grouped = first.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = stored(grouped.join(smallest, "component").select("node", "component_id"), "named-groups")
+    keep.delete()
     alone = F.col("n") == 0
     component = F.when(alone, F.col("id")).otherwise(F.col("component_id"))
     return rows.join(named, "node").select(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, ragged, slices
+from cardlake.llm.common import bounded_batches, ragged, released, slices
 
 RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 
@@ -139,7 +139,7 @@ def periodic_runs(docs: DataFrame, least: int = 12, text_col: str = "text") -> D
 
     @F.arrow_udf("struct<n_words: bigint, runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>")
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in released(columns):
             yield pa.concat_arrays([described(part.to_pylist(), least) for part in slices(column, 1_000_000)])
 
     added = ("n_words", "runs", "collapsed")

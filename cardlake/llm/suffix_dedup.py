@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, packed, unpacked
+from cardlake.llm.common import bounded_batches, give_back_memory, packed, released, unpacked
 
 #: Bytes whose hash chooses a place; a power of two, below the passage length.
 PREFIX = 32
@@ -87,7 +87,7 @@ def place_hashes(parts: int, length: int):
     """Per part of the hash range, the hashes of chosen places and the texts they are in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             keys = batch.column(0).to_numpy()
             found = [(c["hash"], keys[begin + c["doc"]]) for begin, _, data, ends in chunks([t.encode() for t in batch.column(1).to_pylist()]) for c in [chosen_places(data, ends, length)]]
             if not found:
@@ -122,6 +122,7 @@ def repeated_hashes(parts: int):
     """For one part of the hash range, the hashes that occur more than once, for the homes of their texts."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        give_back_memory()
         hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint32)
         owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
         _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -173,7 +174,7 @@ def sorted_runs(parts: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in released(batches):
             ids, keys, texts, wanted = (batch.column(i) for i in range(4))
             ids, keys = ids.to_numpy(), keys.to_numpy()
             for begin, end, data, ends in chunks(unpacked(texts)):
@@ -319,6 +320,7 @@ def repeated_windows(parts: int, length: int):
     size = length + left + 2
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        give_back_memory()
         known = rows[rows["spans"].notna()]
         sizes = known["spans"].map(len).to_numpy(np.int64) // 8
         spans = np.frombuffer(b"".join(known["spans"]), np.int32).reshape(-1, 2).astype(np.int64)
@@ -390,7 +392,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_col: str = "doc_id"
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: int, stop: int>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for text, found_ in columns:
+        for text, found_ in released(columns):
             out = []
             for data, pieces in zip(unpacked(text), found_):
                 text_ = None if data is None else data.decode()
@@ -414,7 +416,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, id_col: str =
 
     @F.arrow_udf("string")
     def remaining(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in columns:
+        for texts, spans in released(columns):
             out = []
             for text, gone in zip(texts.to_pylist(), spans.to_pylist()):
                 if gone:

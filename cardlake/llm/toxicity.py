@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import bounded_batches, sample_per_label
+from cardlake.llm.common import bounded_batches, released, sample_per_label
 
 TOKEN = re.compile(r"\w+")
 #: Tokens in a chain. Longer texts are several chains, so that they are tagged side by side.
@@ -211,7 +211,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> D
     @F.arrow_udf("struct<toxicity: double, toxic_spans: array<struct<start: int, stop: int>>>")
     def tagged(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         evidence: dict[str, float] = {}
-        for column in columns:
+        for column in released(columns):
             out = []
             for start in range(0, len(column), 500):
                 texts = column[start : start + 500].to_pylist()
