@@ -190,11 +190,52 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSket
     return both.where(similar("src_shingles", "dst_shingles")).select("src", "dst")
 
 
-def pairs_apart(placed: DataFrame) -> int:
-    """How many pairs share a band but not yet a component."""
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    bands = parts.groupBy("band").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-    return int(bands.agg(F.sum("pairs")).first()[0] or 0)
+def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int, keep: TemporaryTables, buckets: int = 1 << 20) -> DataFrame:
+    """``(src, dst)`` for all sets of different components that can be as similar as asked.
+
+    Every set orders its shingles by how common they are. Sets that are alike
+    share one among their first few, and the places of the first one that they
+    share bound what they can have in common. The order must be the same for
+    all sets but need not be exact, so shingles are counted in a fixed number
+    of ``buckets`` and the counts fit every task.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in released(batches):
+            for one in batch.column(0):
+                np.add.at(counts, (np.frombuffer(one.as_buffer(), np.uint64) % np.uint64(buckets)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    sets = keep(sets.join(labels, "node").select("node", "component", "n", "shingles"), "sets-apart")
+    totals = sets.select("shingles").mapInArrow(counted, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(buckets, np.float32)
+    common[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in released(columns):
+            out = []
+            for one in column:
+                shingles = np.frombuffer(one.as_buffer(), np.uint64)
+                order = np.lexsort((shingles, common[(shingles % np.uint64(buckets)).astype(np.int64)]))
+                out.append(shingles[order[: len(order) - -(-percent * len(order) // 100) + 1]].view(np.int64))
+            yield pa.array(out, pa.list_(pa.int64()))
+
+    first = sets.select("node", "component", "n", F.posexplode(rarest("shingles")).alias("place", "shingle"))
+    first = keep(first.select("node", "component", "n", "shingle", (F.col("n") - F.col("place")).alias("rest")), "rare-shingles")
+    shorter = first.where(f"{100 + percent} * rest >= {2 * percent} * n")
+    # Components are matched before their sets, so that sets of one component never meet.
+    parts = lambda rows, end: rows.groupBy("shingle", F.col("component").alias(f"{end}_component")).agg(
+        F.min("n").alias(f"{end}_n"), F.max("rest").alias(f"{end}_rest")
+    )
+    enough = f"{100 + percent} * least(src_rest, dst_rest) >= {percent} * (src_n + dst_n)"
+    meeting = parts(shorter, "src").join(parts(first, "dst"), "shingle").where("src_component != dst_component").where(enough)
+    side = lambda rows, end: rows.select("shingle", *[F.col(c).alias(f"{end}_{c}") for c in ("component", "node", "n", "rest")])
+    met = meeting.select("shingle", "src_component", "dst_component").join(side(shorter, "src"), ["shingle", "src_component"])
+    pairs = met.join(side(first, "dst"), ["shingle", "dst_component"]).where("src_n <= dst_n").where(enough)
+    return pairs.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")).distinct()
 
 
 def lowered(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -204,6 +245,12 @@ def lowered(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(near, "node", "left").select("node", F.least("component", "near").alias("component"))
 
 
+def grouped_by(links: DataFrame, own: DataFrame, keep: TemporaryTables) -> DataFrame:
+    """``own(node, component)`` with the component that ``links`` give each node, or its own."""
+    found = connected_components(links).withColumnRenamed("component", "found")
+    return keep(own.join(found, "node", "left").select("node", F.coalesce("found", "component").alias("component")), "components")
+
+
 def near_duplicates(
     docs: DataFrame,
     size: int = 5,
@@ -211,7 +258,7 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     sketch: SetSketch | None = None,
-    rounds: int = 6,
+    rounds: int = 4,
     text_hashes: bool = False,
 ) -> DataFrame:
     """One row per document: ``(<id_col>, n_shingles, component_id, kept)``.
@@ -225,12 +272,12 @@ def near_duplicates(
     nothing. Repeated rows are kept; rows with a null id take the group's
     smallest id, or null. Other columns are not read.
 
-    Copies share one set and are compared once. Sets in one band and different
-    groups are compared pair by pair once there are fewer such pairs than sets.
-    Until then, and for ``rounds`` rounds at most, each set is compared with a
-    few others: every band draws one of its sets anew, and a set takes the first
-    drawn in its bands, or the first eight after the first round, when few sets
-    are left. So the cost of a large group grows with its size, not its square.
+    Copies share one set and are compared once. In each of ``rounds`` rounds a
+    set is compared with a few others: every band draws one of its sets anew,
+    and a set takes the first drawn in its bands, or the first eight after the
+    first round, when few sets are left. So the cost of a large group grows with
+    its size, not its square. Sets that still share a band with another group
+    are then compared wherever their rarest shingles allow a link.
     """
     bounded_batches(docs.sparkSession)
     sketch = sketch or SetSketch()
@@ -240,30 +287,30 @@ def near_duplicates(
     sets = shingle_sets(docs, rows, members.select("node").distinct(), size, keep)
     sets = keep(sets, "distinct-sets")
 
-    labels, links = keep(members.select("node", F.col("node").alias("component")).distinct(), "components"), None
-    count = labels.count()
-    for turn in range(rounds + 1):
+    own = keep(members.select("node", F.col("node").alias("component")).distinct(), "components")
+    labels, links = own, None
+    for turn in range(rounds):
         placed = keep(members.join(labels, "node"), "placed-members")
-        apart = pairs_apart(placed)
-        if not apart:
-            break
-        every = turn == rounds or apart <= count
-        if every:
-            chosen = placed.select("band", F.col("node").alias("dst"), F.col("component").alias("there"))
-            pairs = placed.join(chosen, "band").where("component < there").select(F.col("node").alias("src"), "dst").distinct()
-        else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("dst"), F.col("component").alias("there"))
-            chosen = placed.groupBy("band").agg(F.min(order).alias("chosen"))
-            drawn = placed.join(chosen, "band").where("component != chosen.there").groupBy(F.col("node").alias("src")).agg(F.sort_array(F.collect_set("chosen")).alias("all"))
-            pairs = drawn.select("src", F.explode(F.slice("all", 1, 8 if turn else 1)).alias("one")).select("src", "one.dst")
+        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("dst"), F.col("component").alias("there"))
+        chosen = placed.groupBy("band").agg(F.min(order).alias("chosen"))
+        drawn = placed.join(chosen, "band").where("component != chosen.there").groupBy(F.col("node").alias("src")).agg(F.sort_array(F.collect_set("chosen")).alias("all"))
+        pairs = drawn.select("src", F.explode(F.slice("all", 1, 8 if turn else 1)).alias("one")).select("src", "one.dst")
         new = keep(linked(keep(pairs, "pairs"), sets, similarity, sketch, keep), "links")
         links = new if links is None else links.unionByName(new)
-        if every:
+        if new.isEmpty():
             break
         # Links lead to few sets, so two steps bring a group's smallest label nearly everywhere.
         labels = keep(lowered(lowered(labels, new), new), "components")
 
-    labels = labels.select("node", F.col("node").alias("component")) if links is None else connected_components(links)
+    labels = grouped_by(links, own, keep)
+    placed = members.join(labels, "node")
+    mixed_bands = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    apart = keep(placed.join(mixed_bands, "band", "left_semi").select("node", "component").distinct(), "labels-apart")
+    last = rare_shingle_pairs(sets, apart, round(100 * similarity), keep)
+    last = keep(linked(keep(last, "pairs"), sets, similarity, sketch, keep), "links")
+    if not last.isEmpty():
+        labels = grouped_by(links.unionByName(last), own, keep)
+
     first = rows.groupBy("node").agg(F.min("id").alias("first"))
     grouped = first.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
