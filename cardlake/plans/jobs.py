@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import cards as card_reports
-from cardlake.operators import approx, behavior, cleaning, graph, history, marts, matching, merchants, quality, reports
+from cardlake.operators import approx, behavior, cleaning, forecast, graph, history, marts, matching, merchants, quality, reports
 from cardlake.operators import customers as customer_reports
 from cardlake.session import scratch_dir
 from cardlake.sources.sinks import write_parquet
@@ -413,6 +413,17 @@ def merchant_directory(spark: SparkSession, source_dir: Source | str) -> DataFra
     return _publish(spark, merchants.merchant_directory(inp.transactions(), inp.raw.mcc_codes), "curated-merchant-directory", source_dir)
 
 
+def merchant_monthly_performance(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """Each merchant's months against the month before and against its category."""
+    columns = ("merchant_id", "client_id", "transaction_date", "amount", "mcc", "has_error")
+    return merchants.merchant_monthly_performance(_once(spark, Inputs(spark, source_dir).transactions().select(*columns), "merchant-transactions"))
+
+
+def customer_activity_forecast(spark: SparkSession, source_dir: Source | str) -> DataFrame:
+    """How likely each customer is to use a card again within 90 days."""
+    return forecast.customer_activity_forecast(_once(spark, forecast.daily_activity(Inputs(spark, source_dir).transactions()), "daily-activity"))
+
+
 def common_purchase_points(spark: SparkSession, source_dir: Source | str) -> DataFrame:
     """Merchants where cards that are now exposed were used unusually often."""
     inp = Inputs(spark, source_dir)

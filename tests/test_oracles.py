@@ -68,6 +68,7 @@ CASES = {
     "refund_matching": matching.REFUND_MATCHING_SQL,
     "enriched_transactions": matching.ENRICHED_TRANSACTIONS_SQL,
     "merchant_directory": merchants.MERCHANT_DIRECTORY_SQL,
+    "merchant_monthly_performance": merchants.MERCHANT_MONTHLY_PERFORMANCE_SQL,
     "common_purchase_points": merchants.COMMON_PURCHASE_POINTS_SQL,
     "impossible_travel_alerts": behavior.IMPOSSIBLE_TRAVEL_ALERTS_SQL,
     "card_running_spend": behavior.CARD_RUNNING_SPEND_SQL,
