@@ -190,14 +190,13 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSket
     return both.where(similar("src_shingles", "dst_shingles")).select("src", "dst")
 
 
-def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int, keep: TemporaryTables, buckets: int = 1 << 20) -> DataFrame:
-    """``(src, dst)`` for all sets of different components that can be as similar as asked.
-
-    Every set orders its shingles by how common they are. Sets that are alike
-    share one among their first few, and the places of the first one that they
-    share bound what they can have in common. The order must be the same for
-    all sets but need not be exact, so shingles are counted in a fixed number
-    of ``buckets`` and the counts fit every task.
+def rare_shingles(sets: DataFrame, percent: int, keep: TemporaryTables, buckets: int = 1 << 20) -> DataFrame:
+    """``(node, n, shingle, rest)``: the rarest shingles of each set, and how many it has from there on.
+
+    Every set orders its shingles by how common they are; sets that are alike
+    share one among these first few. The order must be the same for all sets
+    but need not be exact, so shingles are counted in a fixed number of
+    ``buckets`` and the counts fit every task.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +207,6 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int, keep: T
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
-    sets = keep(sets.join(labels, "node").select("node", "component", "n", "shingles"), "sets-apart")
     totals = sets.select("shingles").mapInArrow(counted, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(buckets, np.float32)
     common[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
@@ -223,14 +221,31 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int, keep: T
                 out.append(shingles[order[: len(order) - -(-percent * len(order) // 100) + 1]].view(np.int64))
             yield pa.array(out, pa.list_(pa.int64()))
 
-    first = sets.select("node", "component", "n", F.posexplode(rarest("shingles")).alias("place", "shingle"))
-    first = keep(first.select("node", "component", "n", "shingle", (F.col("n") - F.col("place")).alias("rest")), "rare-shingles")
+    first = sets.select("node", "n", F.posexplode(rarest("shingles")).alias("place", "shingle"))
+    return keep(first.select("node", "n", "shingle", (F.col("n") - F.col("place")).alias("rest")), "rare-shingles")
+
+
+def rare_shingle_pairs(rare: DataFrame, labels: DataFrame, percent: int, every: bool) -> DataFrame:
+    """``(src, dst)`` for sets of different components that share a rare shingle and can be as similar as asked.
+
+    What two sets have from the first shared shingle on bounds what they can have
+    in common. Unless ``every`` such pair is asked for, each component sends one
+    set per shingle: the one with most shingles from there on, which is the most
+    like the others.
+    """
+    first = rare.join(labels, "node")
     shorter = first.where(f"{100 + percent} * rest >= {2 * percent} * n")
+    enough = f"{100 + percent} * least(src_rest, dst_rest) >= {percent} * (src_n + dst_n)"
+    if not every:
+        sent = lambda rows, end: rows.groupBy("shingle", F.col("component").alias(f"{end}_component")).agg(F.max(F.struct("rest", "node", "n")).alias(end)).select(
+            "shingle", f"{end}_component", *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for c in ("node", "n", "rest")]
+        )
+        pairs = sent(shorter, "src").join(sent(first, "dst"), "shingle").where("src_component != dst_component").where(enough)
+        return pairs.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")).distinct()
     # Components are matched before their sets, so that sets of one component never meet.
     parts = lambda rows, end: rows.groupBy("shingle", F.col("component").alias(f"{end}_component")).agg(
         F.min("n").alias(f"{end}_n"), F.max("rest").alias(f"{end}_rest")
     )
-    enough = f"{100 + percent} * least(src_rest, dst_rest) >= {percent} * (src_n + dst_n)"
     meeting = parts(shorter, "src").join(parts(first, "dst"), "shingle").where("src_component != dst_component").where(enough)
     side = lambda rows, end: rows.select("shingle", *[F.col(c).alias(f"{end}_{c}") for c in ("component", "node", "n", "rest")])
     met = meeting.select("shingle", "src_component", "dst_component").join(side(shorter, "src"), ["shingle", "src_component"])
@@ -258,7 +273,7 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     sketch: SetSketch | None = None,
-    rounds: int = 4,
+    rounds: int = 2,
     text_hashes: bool = False,
 ) -> DataFrame:
     """One row per document: ``(<id_col>, n_shingles, component_id, kept)``.
@@ -277,7 +292,8 @@ def near_duplicates(
     and a set takes the first drawn in its bands, or the first eight after the
     first round, when few sets are left. So the cost of a large group grows with
     its size, not its square. Sets that still share a band with another group
-    are then compared wherever their rarest shingles allow a link.
+    are then compared wherever their rarest shingles allow a link: first one set
+    of each group, then all of those still apart.
     """
     bounded_batches(docs.sparkSession)
     sketch = sketch or SetSketch()
@@ -305,11 +321,15 @@ def near_duplicates(
     labels = grouped_by(links, own, keep)
     placed = members.join(labels, "node")
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = keep(placed.join(mixed_bands, "band", "left_semi").select("node", "component").distinct(), "labels-apart")
-    last = rare_shingle_pairs(sets, apart, round(100 * similarity), keep)
-    last = keep(linked(keep(last, "pairs"), sets, similarity, sketch, keep), "links")
-    if not last.isEmpty():
-        labels = grouped_by(links.unionByName(last), own, keep)
+    apart = keep(placed.join(mixed_bands, "band", "left_semi").select("node").distinct(), "sets-apart")
+    percent = round(100 * similarity)
+    rare = rare_shingles(sets.join(apart, "node", "left_semi"), percent, keep)
+    for every in (False, True):
+        pairs = keep(rare_shingle_pairs(rare, labels, percent, every), "pairs")
+        new = keep(linked(pairs, sets, similarity, sketch, keep), "links")
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            labels = grouped_by(links, own, keep)
 
     first = rows.groupBy("node").agg(F.min("id").alias("first"))
     grouped = first.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
