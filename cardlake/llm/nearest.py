@@ -106,8 +106,11 @@ def _by_length(series: pd.Series, work) -> pd.Series:
     return out
 
 
-def search_shard(k: int):
-    """A function that ranks, for the queries sent to a shard, the vectors in the buckets they visit."""
+def search_shard(k: int, cells: int = 4_000_000):
+    """A function that ranks, for the queries sent to a shard, the vectors in the buckets they visit.
+
+    It takes so many queries at a time that their scores are at most about ``cells`` numbers.
+    """
 
     def run(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         nothing = pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
@@ -115,36 +118,43 @@ def search_shard(k: int):
             return nothing
         visits = pd.DataFrame({"query": range(len(queries)), "bucket": queries["buckets"]}).explode("bucket").groupby("bucket")["query"]
         visits = {bucket: q.to_numpy() for bucket, q in visits}
-        ids, query_ids, found = index["id"].to_numpy(), queries["id"].to_numpy(), []
+        ids, query_ids, lengths = index["id"].to_numpy(), queries["id"].to_numpy(), queries["vector"].map(len).to_numpy()
+        places = []
         for bucket, rows in index.groupby("bucket").indices.items():
             if bucket not in visits:
                 continue
             by_size = index["vector"].iloc[rows].map(len).to_numpy()
             for size in np.unique(by_size):
-                own = rows[by_size == size]
-                asking = np.array([q for q in visits[bucket] if len(queries["vector"].iat[q]) == size], np.int64)
+                own, asking = rows[by_size == size], visits[bucket][lengths[visits[bucket]] == size]
+                if len(asking):
+                    places.append((asking, ids[own], np.stack(index["vector"].iloc[own].to_list())))
+        best, step = [nothing], max(1, cells // len(index))
+        for start in range(0, len(queries), step):
+            found = []
+            for asking, own, there in places:
+                asking = asking[slice(*np.searchsorted(asking, [start, start + step]))]
                 if not len(asking):
                     continue
-                wanted, there = np.stack(queries["vector"].iloc[asking].to_list()), np.stack(index["vector"].iloc[own].to_list())
+                wanted = np.stack(queries["vector"].iloc[asking].to_list())
                 score = wanted @ there.T
-                score[query_ids[asking][:, None] == ids[own][None]] = -np.inf
+                score[query_ids[asking][:, None] == own[None]] = -np.inf
                 if len(own) > k:  # ties with the k-th stay until ids can decide
                     least = np.partition(score, len(own) - k, axis=1)[:, len(own) - k, None]
                     q, v = np.nonzero((score >= least - 1e-12 * np.abs(least)) & (score > -np.inf))
                 else:
                     q, v = np.nonzero(score > -np.inf)
                 exact = np.einsum("ij,ij->i", wanted[q], there[v])
-                found.append(pd.DataFrame({"query_id": query_ids[asking[q]], "vec_id": ids[own[v]], "score": exact}))
-        if not found:
-            return nothing
-        best = pd.concat(found).drop_duplicates(["query_id", "vec_id"]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return best.groupby("query_id").head(k)
+                found.append(pd.DataFrame({"query_id": query_ids[asking[q]], "vec_id": own[v], "score": exact}))
+            if found:
+                ranked = pd.concat(found).drop_duplicates(["query_id", "vec_id"]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+                best.append(ranked.groupby("query_id").head(k))
+        return pd.concat(best[1:] or best)
 
     return run
 
 
 def nearest(
-    vectors: DataFrame, queries: str, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", hashing: Hashing | None = None, shard_rows: int = 20_000
+    vectors: DataFrame, queries: str, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", hashing: Hashing | None = None, shard_rows: int = 20_000, query_rows: int = 40_000
 ) -> DataFrame:
     """The ``k`` nearest other rows found for each row that meets ``queries``, by largest inner product.
 
@@ -154,8 +164,10 @@ def nearest(
 
     Of equal vectors only the ``k + 1`` smallest ids can be among anyone's
     nearest, so the rest is not indexed. Buckets are packed into shards of about
-    ``shard_rows`` rows; a larger bucket is split over several. Queries that meet
-    fewer than ``k`` others are compared with all vectors of their length.
+    ``shard_rows`` rows; a larger bucket is split over several. A task searches one
+    shard for about ``query_rows`` queries, so its memory does not grow with the
+    table. Queries that meet fewer than ``k`` others are compared with all vectors
+    of their length.
     """
     hashing = hashing or Hashing()
     rows = stored(searchable(vectors, id_col, vector_col), "vectors")
@@ -180,13 +192,17 @@ def nearest(
 
     def search(asking: DataFrame, buckets: DataFrame) -> DataFrame:
         """The best of what the queries meet in their ``buckets(id, bucket, pieces)``."""
+        groups = max(1, math.ceil(asking.count() / query_rows))
+        group = F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group")
         visits = (
             buckets.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-            .groupBy("id", shard)
+            .groupBy("id", group, shard)
             .agg(F.collect_set("bucket").alias("buckets"))
             .join(asking, "id")
         )
-        found = placed.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(search_shard(k), "query_id long, vec_id long, score double")
+        searched = placed.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+        pairs = searched.groupBy("shard", "group").cogroup(visits.groupBy("shard", "group"))
+        found = pairs.applyInPandas(search_shard(k), "query_id long, vec_id long, score double")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             found.dropDuplicates(["query_id", "vec_id"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
-from cardlake.llm.nearest import Hashing, nearest
+from cardlake.llm.nearest import Hashing, nearest, search_shard
 
 
 def plain(rows, ids, k):
@@ -53,3 +56,22 @@ def test_odd_rows_ties_and_copies(spark):
     assert found == {0: [1, 2, 3], 20: [0, 1, 2]}
     assert nearest(df.limit(0), "true").count() == 0
     assert gathered(nearest(df.where("vec_id = 20"), "true")) == {}
+
+
+def test_queries_in_several_groups_give_the_same(spark):
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame(list(enumerate(rng.standard_normal((400, 8)).tolist())), "vec_id long, embedding array<double>")
+    once, grouped = (sorted(map(tuple, nearest(df, "id % 4 = 0", k=5, shard_rows=90, query_rows=n).collect())) for n in (1000, 30))
+    assert once == grouped and len(once) == 500
+
+
+def test_memory_of_a_shard_does_not_grow_with_its_queries():
+    rng = np.random.default_rng(4)
+    index = pd.DataFrame({"id": range(4000), "bucket": 0, "vector": list(rng.standard_normal((4000, 8)))})
+    queries = pd.DataFrame({"id": range(4000), "vector": index["vector"], "buckets": [[0]] * 4000})
+    tracemalloc.start()
+    found = search_shard(3, cells=400_000)(index, queries)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 12_000
+    assert most < 8 * 4000 * 4000 / 4  # a quarter of all scores at once
