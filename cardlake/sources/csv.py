@@ -67,10 +67,15 @@ def read_csv_raw(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write ``df`` as headered CSV with every text field quoted and nulls as empty fields."""
+def write_csv(df: DataFrame, path: str, mode: str = "error", rows_per_file: int = 500_000) -> None:
+    """Write ``df`` as headered CSV with every text field quoted and nulls as empty fields.
+
+    A task reads a file with quoted line breaks whole, so no file gets more than
+    ``rows_per_file`` rows, however many rows a task writes.
+    """
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", str(rows_per_file))
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

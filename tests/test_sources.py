@@ -95,6 +95,15 @@ def test_csv_files_with_their_own_column_orders(spark, tmp_path):
     }
 
 
+def test_written_csv_files_stay_small(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line one\n', id) AS text")
+    write_csv(rows, str(tmp_path / "t"), rows_per_file=300)
+    parts = [spark.read.csv(str(file), header=True, multiLine=True).count() for file in (tmp_path / "t").glob("*.csv")]
+    assert sorted(parts) == [100, 300, 300, 300]
+    back = read_csv_raw(spark, str(tmp_path / "t"), rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_layers_from_csv_equal_layers_from_parquet(spark, sf0001, tmp_path):
     for name in ("card_txns", "card_holders", "payment_cards"):
         write_csv(spark.read.parquet(f"{sf0001}/{name}.parquet"), f"{tmp_path}/raw/{name}.csv")
