@@ -13,9 +13,9 @@ batch ended.
 
 Deduplication across batches is global (an id can reappear years later), so
 a watermark would either forget ids or drop late records; the stored table
-itself is the memory of seen ids. Loads are stored in order of their ids, and a
+itself is the memory of seen ids. Each file of a load is in order of its ids, and a
 batch reads only what lies in the ranges of ids that it has itself: Parquet's
-statistics skip the rest. New ids usually follow the old ones, so this is little
+statistics of files and pages skip the rest. New ids usually follow the old ones, so this is little
 more than the transactions that were sent again.
 """
 
@@ -93,18 +93,21 @@ def load_name(spark: SparkSession, batch_id: int) -> str:
 
 
 def id_ranges(ids: DataFrame, most: int = 200, cells: int = 4096) -> list[tuple[int, int]]:
-    """At most ``most`` ranges that together hold every value of the one column of ``ids``, leaving out the widest gaps.
+    """At most ``most`` ranges that together hold every value of the one column of ``ids`` but null, leaving out the widest gaps.
 
     The driver sees one row for each of ``cells`` equal parts of all values at most.
+    A gap narrower than such a part is kept in: a condition more would cost every
+    stored row more than the gap saves.
     """
-    ids = ids.toDF("id")
+    ids = ids.toDF("id").where("id IS NOT NULL")
     low, high = ids.agg(F.min("id"), F.max("id")).first()
     if low is None:
         return []
     width = (high - low) / cells + 1
     cell = F.floor((F.col("id").cast("double") - float(low)) / width)
     parts = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high")).orderBy("low").collect()
-    gaps = sorted(range(1, len(parts)), key=lambda i: parts[i - 1]["high"] - parts[i]["low"])
+    gaps = [i for i in range(1, len(parts)) if parts[i]["low"] - parts[i - 1]["high"] >= width]
+    gaps.sort(key=lambda i: parts[i - 1]["high"] - parts[i]["low"])
     cuts = [0, *sorted(gaps[: most - 1]), len(parts)]
     return [(parts[a]["low"], parts[b - 1]["high"]) for a, b in zip(cuts, cuts[1:])]
 
@@ -120,19 +123,19 @@ class IncrementalTransactionLoad:
         self.store(batch, load_name(batch.sparkSession, batch_id))
 
     def store(self, batch: DataFrame, load: str) -> None:
-        """Write the batch's unseen transactions as ``load``, replacing what an earlier try wrote."""
-        new = first_arrivals(batch, self.compat).persist()
-        try:
-            unseen, stored = new, _stored(batch.sparkSession, self.table_dir)
-            if stored is not None:
-                near = [F.col("transaction_id").between(low, high) for low, high in id_ranges(new.select("transaction_id"))]
-                near = reduce(lambda a, b: a | b, near, F.lit(False))
-                history = stored.where((F.col(LOAD_COLUMN) != load) & near).select("transaction_id")
-                seen = history.join(new.select("transaction_id"), "transaction_id", "left_semi")
-                unseen = new.join(seen, "transaction_id", "left_anti")
-            unseen.select(*STORED_COLUMNS).orderBy("transaction_id").write.mode("overwrite").parquet(f"{self.table_dir}/{LOAD_COLUMN}={load}")
-        finally:
-            new.unpersist()
+        """Write the batch's unseen transactions as ``load``, replacing what an earlier try wrote.
+
+        One exchange by id serves the batch's own copies, the search in the stored
+        table and the order of the files. Only the ids are read apart from that.
+        """
+        unseen, stored = first_arrivals(batch, self.compat), _stored(batch.sparkSession, self.table_dir)
+        if stored is not None:
+            near = [F.col("transaction_id").between(low, high) for low, high in id_ranges(batch.select("id"), most=20)]
+            near = reduce(lambda a, b: a | b, near, F.lit(False))
+            history = stored.where((F.col(LOAD_COLUMN) != load) & near).select("transaction_id")
+            unseen = unseen.join(history, "transaction_id", "left_anti")
+        in_order = unseen.select(*STORED_COLUMNS).sortWithinPartitions("transaction_id")
+        in_order.write.mode("overwrite").parquet(f"{self.table_dir}/{LOAD_COLUMN}={load}")
 
 
 def start_incremental_load(

@@ -135,6 +135,13 @@ def test_ranges_hold_all_ids_and_leave_out_wide_gaps(spark):
     assert id_ranges(spark.createDataFrame([], "id long")) == []
 
 
+def test_ids_without_wide_gaps_are_one_range(spark):
+    ids = spark.range(0, 300_000, 3).union(spark.range(10**9, 10**9 + 300_000, 3))
+    assert id_ranges(ids) == [(0, 299_997), (10**9, 10**9 + 299_997)]
+    assert id_ranges(spark.range(0, 300_000, 3)) == [(0, 299_997)]
+    assert id_ranges(spark.createDataFrame([(None,), (4,)], "id long")) == [(4, 4)]
+
+
 def test_refresh_with_nothing_new_reads_no_transactions(spark, tmp_path, monkeypatch):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "lake")
     land(spark, landing, [rec(1, "$10.00", "2020-01-05 10:00:00")])  # no errors, so the alerts stay empty
