@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ LOW = np.uint64(0xFFFFFFFF)
 STEP = 0xD6E8FEB86659FD93
 #: Bytes of text that are scanned at a time (a longer text is scanned whole).
 CHUNK = 2_000_000
+#: Windows whose hashes are in memory at a time.
+BLOCK = 100_000
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
@@ -51,25 +54,39 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chosen_places(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """Chosen places of the texts that end at ``ends``: ``place``, the first and last window start that chose it, ``hash`` and ``doc``."""
-    width, count = length - PREFIX + 1, len(data) - length + 1
-    if count <= 0:
+    """Chosen places of the texts that end at ``ends``: ``place``, the first and last window start that chose it, ``hash`` and ``doc``.
+
+    Hashes take many times the memory of their bytes, so ``BLOCK`` windows are looked at together.
+    """
+    count = len(data) - length + 1
+    blocks = [places_of_block(data, ends, length, begin, min(begin + BLOCK, count)) for begin in range(0, count, BLOCK)]
+    if not blocks:
         return {k: np.zeros(0, np.uint64 if k == "hash" else np.int64) for k in ("place", "first", "last", "hash", "doc")}
-    hashes = prefix_hashes(data)
+    found = {k: np.concatenate([block[k] for block in blocks]) for k in blocks[0]}
+    # The last windows of a block and the first of the next may have chosen one place.
+    new = np.r_[True, (found["place"][1:] != found["place"][:-1]) | (found["doc"][1:] != found["doc"][:-1])][: len(found["place"])]
+    last = found["last"][np.r_[new[1:], True][: len(new)]]
+    return {k: v[new] for k, v in found.items()} | {"last": last}
+
+
+def places_of_block(data: np.ndarray, ends: np.ndarray, length: int, begin: int, end: int) -> dict[str, np.ndarray]:
+    """What the windows that start from ``begin`` to before ``end`` chose."""
+    width, count = length - PREFIX + 1, end - begin
+    hashes = prefix_hashes(data[begin : end + length - 1])
     # Half of the hash, then the place, so that the leftmost of equal ones is chosen.
     least, size = (hashes & ~LOW) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * size <= width:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     least = np.minimum(least[:count], least[width - size : width - size + count])
-    place = (least & LOW).astype(np.int64)
-    start = np.arange(count)
+    place = (least & LOW).astype(np.int64) + begin
+    start = np.arange(begin, end)
     doc = np.searchsorted(ends, start, side="right")
     inside = start + length <= ends[np.minimum(doc, len(ends) - 1)]
     start, place, doc = start[inside], place[inside], doc[inside]
     new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])]) if len(place) else np.zeros(0, np.int64)
     last = start[np.r_[new[1:], len(start)] - 1] if len(new) else new
-    return {"place": place[new], "first": start[new], "last": last, "hash": hashes[place[new]], "doc": doc[new]}
+    return {"place": place[new], "first": start[new], "last": last, "hash": hashes[place[new] - begin], "doc": doc[new]}
 
 
 def chunks(texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -188,9 +205,9 @@ def sorted_runs(parts: int, length: int):
                     continue
                 padded = np.concatenate([np.zeros(left, np.uint8), data, np.zeros(length, np.uint8)])
                 most, least = place - first, place - last
-                right = padded[place[:, None] + np.arange(left, left + length)]
+                right = sliding_window_view(padded, length)[place + left]
                 right[np.arange(length)[None] >= (length - least)[:, None]] = 0
-                before = padded[place[:, None] + np.arange(left - 1, -1, -1)]
+                before = sliding_window_view(padded, left)[place][:, ::-1]
                 before[np.arange(left)[None] >= most[:, None]] = 0
                 rows = np.concatenate([right, before, least[:, None].astype(np.uint8), most[:, None].astype(np.uint8)], axis=1)
                 id_, key, at = ids[begin + doc], keys[begin + doc], place - np.r_[0, ends][doc]

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+
+from cardlake.llm import suffix_dedup
 from cardlake.llm.suffix_dedup import merge, repeated_passages
 
 
@@ -62,3 +66,22 @@ def test_merge_shares():
         got = [strings[r][i] for r, i in order]
         assert got == sorted(x for s in strings for x in s)
         assert lengths[1:] == [shared(a, b) for a, b in zip(got, got[1:])]
+
+
+def test_places_need_little_memory():
+    data = np.random.default_rng(3).integers(97, 123, 2_000_000).astype(np.uint8)
+    tracemalloc.start()
+    suffix_dedup.chosen_places(data, np.array([len(data)]), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(data)
+
+
+def test_places_do_not_depend_on_blocks(monkeypatch):
+    texts = [(text or "").encode() for _, text in corpus(random.Random(4))]
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(text) for text in texts])
+    whole = suffix_dedup.chosen_places(data, ends, 100)
+    for block in (1, 7, 100, 1001):
+        monkeypatch.setattr(suffix_dedup, "BLOCK", block)
+        parts = suffix_dedup.chosen_places(data, ends, 100)
+        assert all(np.array_equal(whole[name], parts[name]) for name in whole)
