@@ -155,7 +155,11 @@ def card_usage_risk_metrics(cards: DataFrame, transactions: DataFrame) -> DataFr
     compat inputs ``use_chip = 'Yes'`` marks swipe and online payments, as in
     the legacy arithmetic.
     """
-    usage = transactions_by_card(transactions)
+    return card_metrics_from_totals(cards, transactions_by_card(transactions))
+
+
+def card_metrics_from_totals(cards: DataFrame, usage: DataFrame) -> DataFrame:
+    """``card_usage_risk_metrics`` from totals per card, as ``transactions_by_card`` gives them."""
     joined = cards.select("card_id", "client_id", "card_brand", "card_type", "is_expired").join(
         usage, "card_id", "left"
     )

@@ -10,7 +10,8 @@ is late.
 * running totals per city,
 * authorization errors per card and day, which become alerts at a threshold,
 * volume per merchant and hour,
-* totals per client, merged into the curated customer table.
+* totals per client, merged into the curated customer table,
+* totals per card and per merchant place and category, for the other curated tables.
 """
 
 from __future__ import annotations
@@ -172,6 +173,37 @@ CLIENT_TOTALS = PartialTotals(
     },
 )
 
+# --------------------------------------------------------------------------- curated cards and merchant places
+
+CARD_TOTALS = PartialTotals(
+    keys=("card_id",),
+    rows=lambda loads: loads.where("card_id IS NOT NULL"),
+    first={
+        "transaction_count": "count(transaction_id)",
+        "total_spend": "sum(amount)",
+        "chip_transactions": "count_if(use_chip = 'Yes')",
+        "error_transactions": "count_if(has_error)",
+    },
+    merged={
+        "transaction_count": "sum(transaction_count)",
+        "total_spend": f"CAST(sum(total_spend) AS {MONEY_SUM.simpleString()})",
+        "chip_transactions": "sum(chip_transactions)",
+        "error_transactions": "sum(error_transactions)",
+    },
+)
+
+PLACE_TOTALS = PartialTotals(
+    keys=("merchant_city", "merchant_state", "mcc"),
+    rows=lambda loads: loads,
+    first={"transaction_count": "count(*)", "total_spend": "sum(amount)", "error_count": "count_if(has_error)"},
+    merged={
+        "transaction_count": "sum(transaction_count)",
+        "total_spend": f"CAST(sum(total_spend) AS {MONEY_SUM.simpleString()})",
+        "error_count": "sum(error_count)",
+    },
+)
+
+# --------------------------------------------------------------------------- customer merge
 
 CUSTOMER_PARTS = 256
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.functions.ratios import safe_ratio
 from cardlake.operators import marts
 from cardlake.sources.sinks import write_parquet
 from cardlake.streaming import derived
@@ -36,13 +37,23 @@ def load_transactions(spark: SparkSession, landing_dir: str, out_dir: str, max_f
     return read_processed(spark, p["processed"])
 
 
+def _summed_up(spark: SparkSession, paths: dict[str, str], totals: derived.PartialTotals, name: str) -> DataFrame:
+    """The current totals, with the loads that they did not hold yet."""
+    totals.refresh(spark, paths["processed"], f"{paths['derived']}/{name}")
+    return totals.current(spark, paths["processed"], f"{paths['derived']}/{name}")
+
+
 def refresh_curated(spark: SparkSession, out_dir: str, users: DataFrame, cards: DataFrame) -> None:
-    """Rebuild the curated tables from the processed transactions (overwrite)."""
+    """Rebuild the curated tables (overwrite) from totals of each load; only new loads are read."""
     p = _paths(out_dir)
-    txns = read_processed(spark, p["processed"])
-    write_parquet(marts.customer_financial_metrics(users, txns, cards), f"{p['curated']}/customer_financial_metrics", "overwrite")
-    write_parquet(marts.card_usage_risk_metrics(cards, txns), f"{p['curated']}/card_usage_risk_metrics", "overwrite")
-    write_parquet(marts.merchant_geography_metrics(txns), f"{p['curated']}/merchant_geography_metrics", "overwrite")
+    clients, used, places = (
+        _summed_up(spark, p, totals, name)
+        for totals, name in ((derived.CLIENT_TOTALS, "client_totals"), (derived.CARD_TOTALS, "card_totals"), (derived.PLACE_TOTALS, "place_totals"))
+    )
+    write_parquet(marts.customer_metrics_from_totals(users, clients, cards), f"{p['curated']}/customer_financial_metrics", "overwrite")
+    write_parquet(marts.card_metrics_from_totals(cards, used), f"{p['curated']}/card_usage_risk_metrics", "overwrite")
+    places = places.withColumn("error_rate", safe_ratio("error_count", "transaction_count"))
+    write_parquet(places, f"{p['curated']}/merchant_geography_metrics", "overwrite")
 
 
 def incremental_transaction_load(
@@ -56,10 +67,8 @@ def incremental_transaction_load(
 
 def _refreshed(spark: SparkSession, landing_dir: str, out_dir: str, totals: derived.PartialTotals, name: str) -> DataFrame:
     """Load new transactions, sum up what was loaded and return the current totals."""
-    p = _paths(out_dir)
     load_transactions(spark, landing_dir, out_dir)
-    totals.refresh(spark, p["processed"], f"{p['derived']}/{name}")
-    return totals.current(spark, p["processed"], f"{p['derived']}/{name}")
+    return _summed_up(spark, _paths(out_dir), totals, name)
 
 
 def city_running_totals(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:

@@ -162,3 +162,25 @@ def test_only_customers_of_new_loads_are_replaced(spark, tmp_path):
     table = runs.upsert_customer_metrics(spark, landing, out, users, cards)
     assert len(files - set(table.inputFiles())) == 1 and table.count() == 29
     assert table.where("client_id = 1").first()["total_spent"] == Decimal("15.00")
+
+
+def test_curated_tables_follow_the_loads_and_read_only_new_ones(spark, tmp_path, monkeypatch):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "lake")
+    user = (1, 30, 65, 1990, 1, "Female", "1 Elm St", 42.3, -71.0, "$20,000", "$50,000", "$10,000", 700, 2)  # made-up card holder
+    users = cleaning.clean_users(spark.createDataFrame([user], RAW_USERS))
+    cards = cleaning.clean_cards(spark.createDataFrame([], RAW_CARDS))
+    for day, errors in ((5, None), (6, "Bad PIN")):
+        land(spark, landing, [rec(day, "$10.00", f"2020-01-0{day} 10:00:00", errors=errors), rec(day + 10, "$2.50", f"2020-01-0{day} 10:00:00", city=None)])
+        txns = runs.incremental_transaction_load(spark, landing, out, users, cards)
+    expected = {
+        "customer_financial_metrics": marts.customer_financial_metrics(users, txns, cards),
+        "card_usage_risk_metrics": marts.card_usage_risk_metrics(cards, txns),
+        "merchant_geography_metrics": marts.merchant_geography_metrics(txns),
+    }
+    for name, table in expected.items():
+        curated = spark.read.parquet(f"{out}/curated/{name}")
+        assert curated.dtypes == table.dtypes
+        assert sorted(map(str, curated.collect())) == sorted(map(str, table.collect()))
+    monkeypatch.setattr(derived, "read_loads", lambda *_: 1 / 0)
+    monkeypatch.setattr(runs, "read_processed", lambda *_: 1 / 0)
+    runs.refresh_curated(spark, out, users, cards)
