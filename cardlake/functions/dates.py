@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.session import session_is_utc
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 CARD_MONTH_FORMAT = "MM/yyyy"
 # Two-digit month 01-12, slash, four-digit year.
 CARD_MONTH_PATTERN = r"^(0[1-9]|1[0-2])/[0-9]{4}$"
@@ -22,18 +23,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _wall_clock(c: Column | str) -> Column:
-    return F.try_to_timestamp(_col(c), F.lit(EVENT_TIME_FORMAT))
-
-
 def parse_event_date(c: Column | str) -> Column:
     """The calendar date of ``yyyy-MM-dd HH:mm:ss`` text; unreadable text gives NULL."""
-    return F.to_date(_wall_clock(c))
+    text = _col(c)
+    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp_ntz").cast("date"))
 
 
 def event_time_utc(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as a UTC time in any session time zone; unreadable text gives NULL."""
-    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +00:00")), F.lit(EVENT_TIME_FORMAT + " xxx"))
+    text = _col(c)
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def _card_month(c: Column | str) -> Column:

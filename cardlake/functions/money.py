@@ -27,14 +27,10 @@ def parse_money(c: Column | str, compat: bool = False) -> Column:
     the legacy arithmetic.
     """
     text = _col(c)
-    digits = F.regexp_replace(text, r"[^0-9.]", "")
+    digits = F.regexp_replace(text, r"[^0-9.]+", "")
     if compat:
         return digits.try_cast(MONEY)
-    well_formed = (
-        digits.rlike(r"^[0-9]*\.?[0-9]*$")
-        & digits.rlike(r"[0-9]")
-        & (F.length(F.substring_index(digits, ".", 1)) <= MAX_INTEGER_DIGITS)
-    )
-    magnitude = F.when(well_formed, digits.try_cast(MONEY))
+    # Each step is used once: a filter on the amount would compute a repeated one again. Other text gives "", which is no number.
+    magnitude = F.regexp_extract(digits, rf"^[0-9]{{0,{MAX_INTEGER_DIGITS}}}(\.[0-9]*)?$", 0).try_cast(MONEY)
     negative = text.contains("-") | text.contains("(")
     return F.when(negative, -magnitude).otherwise(magnitude)

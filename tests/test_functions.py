@@ -18,6 +18,7 @@ from cardlake.functions import (
     parse_yes_no,
     postal_code,
 )
+from cardlake.functions.dates import parse_event_date
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -45,6 +46,21 @@ def test_money_default(spark, ansi):
     ]
 
 
+def test_money_reads_its_text_once_for_each_sign(spark, ansi):
+    texts = spark.createDataFrame([("$5.",), ("-",), (".",), ("",), ("00000000012.50",), ("9999999999.99",)], "v string")
+    positive = texts.select(parse_money("v").alias("amount")).where("amount > 0")
+    condition = positive._jdf.queryExecution().optimizedPlan().toString().split("Filter")[-1].split("\n")[0]
+    assert condition.count("regexp_replace") <= 2
+    assert [r[0] for r in positive.collect()] == [Decimal("5.00"), Decimal("9999999999.99")]
+
+
+def test_event_date_takes_one_format_only(spark, ansi):
+    texts = ["2020-02-29 23:59:59", "2020-02-30 10:00:00", "2020-01-05 24:00:00", "2020-01-05T10:00:00", "2020-01-05", "2020-1-5 1:00:00", "2020-01-05 10:00:00\n", "n/a", None]
+    assert values(spark, texts, parse_event_date) == [dt.date(2020, 2, 29), *[None] * 8]
+    plan = spark.range(1).select(parse_event_date(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower()  # a formatter for each row is slow
+
+
 def test_money_compat_drops_sign(spark, ansi):
     got = values(spark, ["$-7.50", "-$7.50", "($7.50)", "n/a", "$1,603.30"], lambda c: parse_money(c, compat=True))
     assert got == [Decimal("7.50"), Decimal("7.50"), Decimal("7.50"), None, Decimal("1603.30")]
