@@ -130,7 +130,9 @@ class IncrementalTransactionLoad:
         """
         unseen, stored = first_arrivals(batch, self.compat), _stored(batch.sparkSession, self.table_dir)
         if stored is not None:
-            near = [F.col("transaction_id").between(low, high) for low, high in id_ranges(batch.select("id"), most=20)]
+            ids = batch.select("id").persist()  # a batch is read with all its columns each time
+            near = [F.col("transaction_id").between(low, high) for low, high in id_ranges(ids, most=20)]
+            ids.unpersist()
             near = reduce(lambda a, b: a | b, near, F.lit(False))
             history = stored.where((F.col(LOAD_COLUMN) != load) & near).select("transaction_id")
             unseen = unseen.join(history, "transaction_id", "left_anti")
