@@ -156,6 +156,17 @@ class Decoder:
         return pa.array(out, pa.binary())
 
 
+def encoded_parts(texts: pa.Array, encoder: Encoder, decoder: Decoder | None, most: int = 500_000) -> Iterator[pa.Array]:
+    """Structs of ``ids`` and, with a decoder, ``decoded`` bytes, for about ``most`` bytes of texts at a time.
+
+    While a text is split into pieces it takes many times its size.
+    """
+    for part in slices(texts, most):
+        ids = encoder(part.to_pylist())
+        columns = {"ids": ids} | ({"decoded": decoder(ids)} if decoder else {})
+        yield pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
+
+
 def encode(
     docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out_col: str = "token_ids", pattern: str = PATTERN, decoded_col: str | None = None
 ) -> DataFrame:
@@ -168,18 +179,16 @@ def encode(
     """
     bounded_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    kinds = {out_col: pa.list_(pa.int32())} | ({decoded_col: pa.binary()} if decoded_col else {})
 
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>" if decoded_col else "struct<ids: array<int>>")
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(Merges(shared.value), pattern), Decoder(shared.value) if decoded_col else None
         for column in released(columns):
-            for_each = [[ids := encoder(part.to_pylist()), *([decoder(ids)] if decoder else [])] for part in slices(column, 2_000_000)]
-            parts = [pa.concat_arrays(arrays).cast(kind) for arrays, kind in zip(zip(*for_each), kinds.values())]
-            yield pa.StructArray.from_arrays(parts, names=["ids", "decoded"][: len(parts)])
+            yield from encoded_parts(column, encoder, decoder)
 
     found = docs.withColumn("__tokens", tokens(F.col(text_col)))
-    return found.withColumns(dict(zip(kinds, (F.col("__tokens.ids"), F.col("__tokens.decoded"))))).drop("__tokens")
+    new = {out_col: F.col("__tokens.ids")} | ({decoded_col: F.col("__tokens.decoded")} if decoded_col else {})
+    return found.withColumns(new).drop("__tokens")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:

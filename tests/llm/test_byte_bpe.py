@@ -6,10 +6,11 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from cardlake.llm.byte_bpe import Encoder, Merges, decode, encode, read_ranks
+from cardlake.llm.byte_bpe import PATTERN, Decoder, Encoder, Merges, decode, encode, encoded_parts, read_ranks
 
 TEXTS = [
     "Hello world, it's 2024!", "  two  spaces \n\n\tend  ", "", None, "<|endoftext|>", "naïve Straße ñandú 東京 🙂🙂", "a" * 3000, "ab" * 2000 + " ",
@@ -36,6 +37,14 @@ def test_same_ids_as_the_library_and_round_trip(spark, documents, ranks):
     assert encode(docs.limit(0), ranks).count() == 0
 
 
+def test_a_large_batch_is_handed_on_in_parts():
+    ranks = {bytes([b]): b for b in range(256)}
+    texts = ["ab " * 100] * 10 + [None, ""]
+    parts = list(encoded_parts(pa.array(texts), Encoder(Merges(ranks), PATTERN), Decoder(ranks), most=700))
+    assert max(map(len, parts[:-1])) == 2
+    assert [row["decoded"] for part in parts for row in part.to_pylist()] == [(t or "").encode() for t in texts]
+
+
 def test_any_merge_order():
     """Made-up vocabularies in which a later merge can allow an earlier one."""
     rng = random.Random(3)
