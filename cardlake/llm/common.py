@@ -96,6 +96,21 @@ class TemporaryTables:
         self.paths = []
 
 
+def perhaps_known(rows: DataFrame, known: DataFrame, keys: list[str], cells: int = 1 << 25) -> DataFrame:
+    """``rows`` whose ``keys`` may be among those of ``known``: all that are, and few others.
+
+    Keep the rest out of a join that would shuffle large rows only to drop them.
+    Each known key marks one of ``cells`` bits by its hash, so every task gets
+    4 MB at most, however many keys there are.
+    """
+    cell = F.pmod(F.xxhash64(*keys), F.lit(cells)) + 1
+    bits = known.select(cell.alias("__cell")).groupBy(F.bitmap_bucket_number("__cell").alias("__bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("__cell")).alias("__bits"))
+    placed = rows.withColumns({"__bucket": F.bitmap_bucket_number(cell), "__bit": F.bitmap_bit_position(cell)})
+    marked = "getbit(CAST(conv(hex(substring(__bits, CAST(__bit div 8 AS int) + 1, 1)), 16, 10) AS int), CAST(__bit % 8 AS int)) = 1"
+    return placed.join(F.broadcast(bits), "__bucket").where(marked).select(*[f"`{c}`" for c in rows.columns])
+
+
 def sample_per_label(labels: DataFrame, id_col: str, label_col: str, most: int) -> DataFrame:
     """``(id, label)`` of at most ``most`` rows of each label, chosen by a hash of the id.
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import TemporaryTables, bounded_batches, released, stored
+from cardlake.llm.common import TemporaryTables, bounded_batches, perhaps_known, released, stored
 from cardlake.operators.graph import connected_components
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -139,7 +139,7 @@ def band_members(rows: DataFrame, sketch: SetSketch, keep: TemporaryTables) -> D
 
 
 def shingle_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame, size: int, keep: TemporaryTables) -> DataFrame:
-    """``(node, n, registers, shingles)`` for ``nodes``, cut again from one text of each."""
+    """``(node, n, registers, shingles)``, stored, for ``nodes``, cut again from one text of each."""
 
     @F.arrow_udf("binary")
     def shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -149,9 +149,10 @@ def shingle_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame, size: int,
 
     one = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_hash", "n", "registers")).alias("one"))
     one = keep(one.select("node", "one.*"), "compared-sets")
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d")
-    chosen = texts.join(one.alias("o"), F.expr("d.text_hash = o.text_hash AND d.id <=> o.id"))
-    return keep(chosen.select("node", "n", "registers", shingles("text").alias("shingles")), "shingle-sets").dropDuplicates(["node"])
+    texts = perhaps_known(docs.withColumn("text_hash", F.xxhash64("text")), one, ["id", "text_hash"])
+    chosen = texts.alias("d").join(one.alias("o"), F.expr("d.text_hash = o.text_hash AND d.id <=> o.id"))
+    chosen = chosen.select("node", "n", "registers", "text").dropDuplicates(["node"])  # texts are smaller than their sets
+    return keep(chosen.select("node", "n", "registers", shingles("text").alias("shingles")), "distinct-sets")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similarity: float, sketch: SetSketch, keep: TemporaryTables) -> DataFrame:
@@ -301,7 +302,6 @@ def near_duplicates(
     rows, keep = stored(sketched(docs, size, sketch), "sketches"), TemporaryTables(docs.sparkSession)
     members = band_members(rows, sketch, keep)
     sets = shingle_sets(docs, rows, members.select("node").distinct(), size, keep)
-    sets = keep(sets, "distinct-sets")
 
     own = keep(members.select("node", F.col("node").alias("component")).distinct(), "components")
     labels, links = own, None

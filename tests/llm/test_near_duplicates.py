@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from cardlake.llm.common import perhaps_known
 from cardlake.llm.near_duplicates import SetSketch, WordHashes, near_duplicates, one_of_each_group, shingle_set
 
 
@@ -70,3 +71,20 @@ def test_registers_merge_and_estimate():
     ra, rb, both = sketch.of([a, b, np.union1d(a, b)])
     assert (np.maximum(ra, rb) == both).mean() > 0.99
     assert abs(sketch.likeliest(ra[None], rb[None], np.array([len(a)]), np.array([len(b)]))[0] - 0.8) < 0.1
+
+
+def test_texts_that_are_like_no_other_stay_out_of_joins(monkeypatch, documents):
+    """Only texts that may be near-duplicates are fetched again; the rest would be shuffled to be dropped."""
+    joined = []
+
+    def counted(rows, known, keys):
+        kept = perhaps_known(rows, known, keys)
+        joined.append(kept.count())
+        return kept
+
+    monkeypatch.setattr("cardlake.llm.near_duplicates.perhaps_known", counted)
+    alone = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(300)]
+    alike = [(i, " ".join(f"same{k}" for k in range(60)) + f" end{i}") for i in range(300, 304)]
+    out = near_duplicates(documents(alone + alike))
+    assert out.where("NOT kept").count() == 3
+    assert len(joined) == 1 and 4 <= joined[0] < 10
