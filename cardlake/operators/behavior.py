Join card sessions day by day in card_usage_sessions

Symptom: card_usage_sessions shuffled more than ten times the size of its input and needed more than seven times its size on disk.
Evidence: Each transaction was dealt out by card and day several times, once for every column set that a later join needed, and removing repeated records ran once for each of them. Over 4,056,000 transactions (0.10 GB) it had written 739 MB and read 1,153 MB of shuffle when it was stopped for using more than 0.71 GB of disk.
Fix: Transactions are joined to sessions within a card's day, without joining tables. Only sessions close to midnight can go on in the next day, so only these are brought together by card.
Effect: at 1 GB of input CPU 1243 -> 715 s, shuffle 8.69 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 705 -> 1208 MB; at 6 GB of input CPU 6256 -> 3519 s, shuffle 53.20 -> 21.39 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 705 -> 973 MB; with hot keys, at 1 GB of input CPU 1224 -> 748 s, shuffle 7.90 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 705 -> 1141 MB.

@@ -21,6 +21,7 @@ from cardlake.operators.sequences import previous_in_sequence, running_totals
 from cardlake.session import checkpoint_root
 
 SESSION_GAP_SECONDS = 30 * 60
+DAY_SECONDS = 24 * 60 * 60
 
 
 def card_running_spend(transactions: DataFrame) -> DataFrame:
@@ -109,22 +110,44 @@ def card_velocity_alerts(transactions_with_date: DataFrame, threshold: int = 3)
 
 
 def card_usage_sessions(transactions_with_date: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Bursts of a card's use: a new session starts more than ``gap_seconds`` after the previous transaction."""
+    """Bursts of a card's use: a new session starts more than ``gap_seconds`` after the previous transaction.
+
+    A card's transactions are joined day by day first, so that a busy card is spread
+    over many tasks. Only sessions close to midnight can go on in another day, so
+    only these are brought together by card.
+    """
     timed = timed_transactions(transactions_with_date).select(
-        "transaction_id", "card_id", "amount", "event_time", utc_date("event_time").alias("__day")
-    )
-    order = ["event_time", "transaction_id"]
-    with_prev = previous_in_sequence(timed, "card_id", "__day", order, ["event_time"])
-    gap = F.col("event_time").cast("long") - F.col("previous_event_time").cast("long")
-    starts = with_prev.withColumn(
-        "__start", F.when(F.col("previous_event_time").isNull() | (gap > gap_seconds), 1).otherwise(0)
+        "card_id",
+        utc_date("event_time").alias("__day"),
+        F.col("event_time").alias("session_start"),
+        F.lit(1).cast("bigint").alias("transactions"),
+        F.col("amount").alias("spend"),
     )
-    numbered = running_totals(starts, "card_id", "__day", order, {"__session": F.col("__start")})
-    return numbered.groupBy("card_id", "__session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("transactions"),
-        F.sum("amount").cast(MONEY_SUM).alias("spend"),
+    by_day = _joined_sessions(timed, ["card_id", "__day"], gap_seconds, end="session_start").drop("__day")
+    begins, ends = (F.pmod(F.unix_seconds(c), F.lit(DAY_SECONDS)) for c in ("session_start", "session_end"))
+    near_midnight = (begins <= gap_seconds) | (ends >= DAY_SECONDS - gap_seconds)
+    across_days = _joined_sessions(by_day.where(near_midnight), ["card_id"], gap_seconds)
+    # With a key column of its own, this part has the same plan below as the other, so Spark shuffles the transactions once for both.
+    within_days = by_day.where(~near_midnight).withColumn("card_id", F.col("card_id"))
+    return within_days.unionByName(across_days)
+
+
+def _joined_sessions(sessions: DataFrame, keys: list[str], gap_seconds: int, end: str = "session_end") -> DataFrame:
+    """Join sessions of the same ``keys`` that begin at most ``gap_seconds`` after the end of the one before.
+
+    ``end`` names the column with their end; a single transaction ends as it starts.
+    Those that begin at the same time are never apart, so their order does not matter.
+    """
+    with_prev = previous_in_sequence(sessions, keys, None, ["session_start"], [end])
+    before = F.col(f"previous_{end}")
+    gap = F.col("session_start").cast("long") - before.cast("long")
+    starts = with_prev.withColumn("__start", F.when(before.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    numbered = running_totals(starts, keys, None, ["session_start"], {"__session": F.col("__start")})
+    return numbered.groupBy(*keys, "__session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max(end).alias("session_end"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("spend").cast(MONEY_SUM).alias("spend"),
     ).drop("__session")
 
 

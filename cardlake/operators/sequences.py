@@ -7,6 +7,10 @@ contiguous in the sort order (a day, when the order starts with the date or
 time), work inside each (key, chunk) window, and stitch chunks together with
 a second window over one row per chunk, whose size is bounded by the
 calendar rather than by traffic.
+
+Where every key has few rows by itself (a card on one day, or a card's sessions
+instead of its transactions), ``chunk=None`` puts them in one window: that takes
+a single exchange and no join. ``key`` may then be several columns.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 
 def running_totals(
-    df: DataFrame, key: str, chunk: str, order: Sequence[str], sums: Mapping[str, Column]
+    df: DataFrame, key: str | Sequence[str], chunk: str | None, order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` per ``key`` in ``order``.
 
@@ -26,6 +30,9 @@ def running_totals(
     the date when ``order`` starts with the date). Keys and chunks must be
     non-NULL.
     """
+    if chunk is None:
+        so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select("*", *[F.sum(e).over(so_far).alias(n) for n, e in sums.items()])
     inside = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select("*", *[F.sum(e).over(inside).alias(f"__local_{n}") for n, e in sums.items()])
     per_chunk = df.groupBy(key, chunk).agg(*[F.sum(e).alias(f"__chunk_{n}") for n, e in sums.items()])
@@ -41,13 +48,16 @@ def running_totals(
 
 
 def previous_in_sequence(
-    df: DataFrame, key: str, chunk: str, order: Sequence[str], carry: Sequence[str], prefix: str = "previous_"
+    df: DataFrame, key: str | Sequence[str], chunk: str | None, order: Sequence[str], carry: Sequence[str], prefix: str = "previous_"
 ) -> DataFrame:
     """Add ``<prefix><col>`` for each ``carry`` column: its value on the key's previous row in ``order``.
 
     The first row of a key gets NULLs. The same chunking rule as
     ``running_totals`` applies.
     """
+    if chunk is None:
+        before = Window.partitionBy(key).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(before).alias(f"{prefix}{c}") for c in carry])
     inside = Window.partitionBy(key, chunk).orderBy(*order)
     local = df.select(
         "*",

@@ -60,6 +60,23 @@ def test_sessions_match_scan(txns, pdf):
     assert math.isclose(got["spend"].astype(float).sum(), want["s"].sum(), rel_tol=1e-9)
 
 
+def test_sessions_go_on_after_midnight(spark):
+    # made-up card uses: (card, time)
+    uses = [
+        (1, "2020-01-01 23:10:00"), (1, "2020-01-01 23:40:00"), (1, "2020-01-02 00:10:00"), (1, "2020-01-02 00:10:00"), (1, "2020-01-02 00:40:01"),
+        (1, "2020-01-02 12:00:00"), (2, "2020-01-01 23:59:59"), (2, "2020-01-02 00:30:00"), (2, "2020-01-05 00:00:00"),
+        (3, "2020-01-01 12:00:00"), (3, "2020-01-01 12:30:00"), (3, "no time"), (3, None), (None, "2020-01-01 12:00:00"),
+    ]
+    df = spark.createDataFrame([(i, card, 1.0, time) for i, (card, time) in enumerate(uses)], "transaction_id long, card_id long, amount double, raw_date string")
+    got = behavior.card_usage_sessions(df.withColumn("amount", F.col("amount").cast("decimal(12,2)")))
+    found = {(r["card_id"], f"{r['session_start']:%d %H:%M:%S}", f"{r['session_end']:%d %H:%M:%S}", r["transactions"], int(r["spend"])) for r in got.collect()}
+    assert found == {
+        (1, "01 23:10:00", "02 00:10:00", 4, 4), (1, "02 00:40:01", "02 00:40:01", 1, 1), (1, "02 12:00:00", "02 12:00:00", 1, 1),
+        (2, "01 23:59:59", "01 23:59:59", 1, 1), (2, "02 00:30:00", "02 00:30:00", 1, 1), (2, "05 00:00:00", "05 00:00:00", 1, 1),
+        (3, "01 12:00:00", "01 12:30:00", 2, 2),
+    }
+
+
 def test_rolling_window(txns, pdf):
     got = behavior.rolling_30day_client_spend(txns).toPandas()
     base = pdf.dropna(subset=["transaction_date"])

@@ -65,3 +65,14 @@ def test_marts_join_aggregates_not_rows(spark, sf001):
     text = plan(marts.customer_financial_metrics(inp.users(), inp.transactions(), inp.cards()))
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
     assert "HashAggregate" in text
+
+
+def test_sessions_shuffle_transactions_once_by_id_and_once_by_card_and_day(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(jobs.card_usage_sessions(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan") == 1
+    assert "Join" not in text
+    assert text.count("- Exchange hashpartitioning(") == 3  # the third has only sessions close to midnight
